@@ -53,8 +53,10 @@ def calibration_by_decile(scored: DataFrame, label: str = LABEL, parts: int | No
     Rows are ordered by (probability, id, label).  Global positions come from
     a range-partitioned sort: each partition's rows are numbered locally, and
     per-partition counts (one row per partition) give the offsets, so no
-    window runs over the whole table.  The sorted frame is checkpointed to
-    the cluster's checkpoint folder, so both passes see the same partitions.
+    window runs over the whole table.  When the cluster names a checkpoint
+    folder the sorted frame is checkpointed there, so both passes read the
+    same materialised partitions; otherwise both passes recompute the same
+    deterministic range partitioning.
     """
     keys = ["probability", "id", label]
     spark = scored.sparkSession
@@ -65,8 +67,11 @@ def calibration_by_decile(scored: DataFrame, label: str = LABEL, parts: int | No
         .sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint()
     )
+    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+        ordered = ordered.checkpoint()
     per_part = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
     # One row per partition: a bounded table, safe to window and broadcast.
     offsets = per_part.select(

@@ -110,3 +110,64 @@ def feature_standardization_stats(training_rows: DataFrame) -> DataFrame:
             F.max("value").alias("max"),
         )
     )
+
+
+def _casts_sql(fill_zero: bool) -> list[str]:
+    from loanscope.operators.sql_text import decimal_int
+
+    out = []
+    for source, (target, kind) in FEATURE_CASTS.items():
+        if kind == "double":
+            expr = f"TRY_CAST(trim(CAST({source} AS VARCHAR)) AS DOUBLE)"
+        else:
+            expr = decimal_int(f"trim(CAST({source} AS VARCHAR))")
+        out.append((f"coalesce({expr}, 0)" if fill_zero else expr) + f" AS {target}")
+    return out
+
+
+MODEL_FEATURE_CASTS_SQL = (
+    "SELECT id, "
+    + ", ".join(_casts_sql(False))
+    + ", TRY_CAST(trunc(TRY_CAST(trim(insurance_percentage) AS DOUBLE)) AS INT) AS insurance_percentage_int"
+    + " FROM acquisition"
+)
+
+
+def _training_rows_sql() -> str:
+    from loanscope.operators.labels import annotate_training_table_sql
+    from loanscope.operators.sql_text import train_flag
+
+    return f"SELECT * FROM ({annotate_training_table_sql()}) t WHERE {train_flag()}"
+
+
+CATEGORY_VOCABULARY_SQL = f"""
+WITH t AS ({_training_rows_sql()}),
+c AS (""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, count(*)::BIGINT AS frequency FROM t GROUP BY {c}"
+    for c in CATEGORICAL_FEATURES
+) + """)
+SELECT column_name, value, frequency,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY frequency DESC, value) - 1 AS INT) AS level_index
+FROM c
+"""
+
+
+def _numeric_long_sql() -> str:
+    return f"""
+WITH t AS (SELECT {', '.join(_casts_sql(True))} FROM ({_training_rows_sql()}) r),
+v AS (""" + "\nUNION ALL\n".join(
+        f"SELECT '{src}' AS feature, CAST({FEATURE_CASTS[src][0]} AS DOUBLE) AS value FROM t"
+        for src in NUMERIC_FEATURES
+    ) + ")"
+
+
+DETECT_CATEGORICAL_FEATURES_SQL = f"""{_numeric_long_sql()}
+SELECT feature, count(DISTINCT value)::BIGINT AS distinct_values, count(DISTINCT value) <= 20 AS is_categorical
+FROM v GROUP BY feature
+"""
+
+FEATURE_STANDARDIZATION_STATS_SQL = f"""{_numeric_long_sql()}
+SELECT feature, count(*)::BIGINT AS n, avg(value) AS mean, stddev_samp(value) AS stddev,
+       min(value) AS min, max(value) AS max
+FROM v GROUP BY feature
+"""

@@ -145,3 +145,68 @@ def annotate_with_event_fanout(
         "*", F.explode(F.array_repeat(F.col("_p.s"), F.col("_p.r").cast("int"))).alias(LABEL)
     )
     return fill_missing(expanded.select(*ACQUISITION_COLUMNS, *DATE_PART_COLUMNS, LABEL))
+
+
+def _date_parts_sql() -> str:
+    from loanscope.operators.sql_text import date_part
+
+    return (
+        f"{date_part('first_payment_date', 0)} AS first_payment_month, "
+        f"{date_part('first_payment_date', 1)} AS first_payment_year, "
+        f"{date_part('origination_date', 0)} AS origination_month, "
+        f"{date_part('origination_date', 1)} AS origination_year"
+    )
+
+
+def _zero_fill_sql(status: str) -> str:
+    from loanscope.schemas import ACQUISITION_FIELDS
+
+    cols = []
+    for name, kind in ACQUISITION_FIELDS:
+        fill = "'0'" if kind == "string" else "0"
+        cols.append(f"coalesce(a.{name}, {fill}) AS {name}")
+    cols += [f"coalesce(a.{c}, 0) AS {c}" for c in DATE_PART_COLUMNS]
+    cols.append(f"{status} AS {LABEL}")
+    return ", ".join(cols)
+
+
+def annotate_training_table_sql(acquisition: str = "acquisition", performance: str = "performance") -> str:
+    """DuckDB statement of the training table over the named relations."""
+    from loanscope.operators.sql_text import is_foreclosure as fc
+
+    return f"""
+WITH a AS (SELECT *, {_date_parts_sql()} FROM {acquisition}),
+f AS (SELECT DISTINCT id FROM {performance} WHERE {fc()})
+SELECT {_zero_fill_sql('CASE WHEN f.id IS NULL THEN 0 ELSE 1 END')}
+FROM a LEFT JOIN f ON a.id = f.id
+"""
+
+
+ANNOTATE_TRAINING_TABLE_SQL = annotate_training_table_sql()
+
+
+def _fanout_sql() -> str:
+    from loanscope.operators.sql_text import is_foreclosure as fc
+
+    return f"""
+WITH a AS (SELECT *, {_date_parts_sql()} FROM acquisition),
+e AS (SELECT id, foreclosure_date FROM performance WHERE foreclosure_date IS NOT NULL)
+SELECT {_zero_fill_sql(f"CASE WHEN e.id IS NOT NULL AND {fc('e.foreclosure_date')} THEN 1 ELSE 0 END")}
+FROM a LEFT JOIN e ON a.id = e.id
+"""
+
+
+ANNOTATE_WITH_EVENT_FANOUT_SQL = _fanout_sql()
+
+LOAN_FORECLOSURE_LABELS_SQL = """
+SELECT id, CASE WHEN sum(f) > 0 THEN 1 ELSE 0 END AS foreclosure_status, sum(f)::BIGINT AS events
+FROM (SELECT id, CASE WHEN foreclosure_date IS NOT NULL AND trim(foreclosure_date) <> ''
+                      THEN 1 ELSE 0 END AS f FROM performance) t
+GROUP BY id
+"""
+
+EXTRACT_FORECLOSURE_EVENTS_SQL = """
+SELECT id, foreclosure_date FROM performance WHERE foreclosure_date IS NOT NULL
+"""
+
+ACQUISITION_DATE_PARTS_SQL = f"SELECT id, {_date_parts_sql()} FROM acquisition"

@@ -201,3 +201,26 @@ def train_test_membership(acquisition: DataFrame) -> DataFrame:
 
 
 TRAIN_TEST_MEMBERSHIP_SQL = f"SELECT DISTINCT id, {q.train_flag()} AS is_train FROM acquisition"
+
+
+def _null_profile_sql() -> str:
+    from loanscope.schemas import ACQUISITION_FIELDS, PERFORMANCE_FIELDS
+
+    return column_null_profile_sql(
+        {
+            "acquisition": ACQUISITION_FIELDS + [("source_file", "string")],
+            "performance": PERFORMANCE_FIELDS + [("source_file", "string")],
+        }
+    )
+
+
+COLUMN_NULL_PROFILE_SQL = _null_profile_sql()
+
+
+def _preview_sql() -> str:
+    from loanscope.schemas import ACQUISITION_COLUMNS
+
+    return preview_loans_sql(ACQUISITION_COLUMNS + ["source_file"])
+
+
+PREVIEW_LOANS_SQL = _preview_sql()

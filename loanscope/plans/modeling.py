@@ -18,7 +18,6 @@ from pyspark.sql.types import (
 from loanscope.model import evaluation, features, pipeline
 from loanscope.operators import labels
 from loanscope.schemas import DATE_PART_COLUMNS, LABEL
-from loanscope.session import checkpoint_root
 from loanscope.sources.tables import load_tables
 
 METRICS_SCHEMA = StructType(
@@ -143,7 +142,6 @@ def run_date_parts_auc_comparison(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def run_model_calibration_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
-    checkpoint_root(spark)
     frame, model = fitted(spark, training_table(spark, data_dir))
     return evaluation.calibration_by_decile(predict(frame, model))
 
