@@ -95,12 +95,18 @@ def _any_bad_sql(layout: list[tuple[str, str]]) -> str:
     return "(" + " OR ".join(terms) + ")"
 
 
-def checked_lines_sql(latest_only: bool = True) -> str:
-    """DuckDB CTEs `l` (lines) and `c` (lines with kind, fields and reason)."""
+def checked_lines_sql(deliveries: str = "latest") -> str:
+    """DuckDB CTEs `l` (lines) and `c` (lines with kind, fields and reason).
+
+    `deliveries` picks the lines: of the 'latest' or 'first' delivery of each
+    file, or 'all'.
+    """
+    pick = {"latest": "max", "first": "min"}.get(deliveries)
     source = (
-        "SELECT d.* FROM delivery_lines d JOIN (SELECT source_file, max(delivered_at) AS delivered_at "
+        "SELECT d.* FROM delivery_lines d JOIN (SELECT source_file, "
+        f"{pick}(delivered_at) AS delivered_at "
         "FROM delivery_lines GROUP BY source_file) m USING (source_file, delivered_at)"
-        if latest_only
+        if pick
         else "SELECT * FROM delivery_lines"
     )
     return f"""
@@ -146,7 +152,7 @@ FROM c WHERE reason IS NULL AND kind = 'acquisition'
 """
 
 DELIVERY_FILE_REPORT_SQL = f"""
-WITH {checked_lines_sql(latest_only=False)},
+WITH {checked_lines_sql('all')},
 g AS (SELECT source_file, delivered_at, kind, reason IS NULL AS good,
              CASE WHEN reason IS NULL THEN TRY_CAST(f[1] AS BIGINT) END AS lid FROM c)
 SELECT source_file, delivered_at, any_value(kind) AS kind, count(*)::BIGINT AS lines,
