@@ -10,6 +10,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _digits(x: Column) -> Column:
+    """True for a non-empty text of ASCII digits only."""
+    return (F.length(x) > 0) & (F.translate(x, "0123456789", "") == "")
+
+
 def read_double(c: Column | str) -> Column:
     """Text or number read as a double; unreadable text gives null."""
     return _col(c).cast("string").try_cast("double")
@@ -36,29 +41,37 @@ def date_part(c: Column | str, index: int) -> Column:
 def vintage_year(c: Column | str) -> Column:
     """Origination year: the second '/'-separated item read as int, or null."""
     item = F.trim(F.get(F.split(_col(c), "/"), F.lit(1)))
-    return F.when(item.rlike("^[0-9]+$"), item.try_cast("int"))
+    return F.when(_digits(item), item.try_cast("int"))
 
 
 def period_month(c: Column | str) -> tuple[Column, Column]:
     """(month, year) of a period whose first '/' item is the month and last the year.
 
     Both 'MM/YYYY' and 'MM/01/YYYY' read; a value without at least two items,
-    with non-digit items or a month outside 1..12 gives nulls.
+    with non-digit items, a month outside 1..12 or a year outside 1..9999
+    gives nulls.  Built from plain string functions, so the expression stays
+    cheap even where the optimizer copies it into filters.
     """
-    parts = F.split(_col(c), "/")
-    first = F.trim(F.get(parts, F.lit(0)))
-    last = F.trim(F.get(parts, F.size(parts) - 1))
-    ok = (F.size(parts) >= 2) & first.rlike("^[0-9]+$") & last.rlike("^[0-9]+$")
+    col = _col(c)
+    first = F.trim(F.substring_index(col, "/", 1))
+    last = F.trim(F.substring_index(col, "/", -1))
+    ok = (F.instr(col, "/") > 0) & _digits(first) & _digits(last)
     month = F.when(ok, first.try_cast("int"))
     year = F.when(ok, last.try_cast("int"))
-    valid = (month >= 1) & (month <= 12) & (year >= 1) & (year <= 9999)
+    valid = month.between(1, 12) & year.between(1, 9999)
     return F.when(valid, month), F.when(valid, year)
 
 
 def month_start(c: Column | str) -> Column:
     """First day of the month a period names, as a date; null when unreadable."""
-    month, year = period_month(c)
-    return F.make_date(year, month, F.lit(1))
+    col = _col(c)
+    first = F.trim(F.substring_index(col, "/", 1))
+    last = F.trim(F.substring_index(col, "/", -1))
+    ok = (F.instr(col, "/") > 0) & _digits(first) & _digits(last)
+    month = first.try_cast("int")
+    year = last.try_cast("int")
+    valid = ok & month.between(1, 12) & year.between(1, 9999)
+    return F.when(valid, F.make_date(year, month, F.lit(1)))
 
 
 def months_between_starts(later: Column, earlier: Column) -> Column:
@@ -85,7 +98,7 @@ def whole_number(c: Column | str) -> Column:
     Used for delinquency status, where 'X' means unknown.
     """
     t = F.trim(_col(c))
-    return F.when(t.rlike("^[0-9]+$"), t.try_cast("int"))
+    return F.when(_digits(t), t.try_cast("int"))
 
 
 def trimmed_upper(c: Column | str) -> Column:

@@ -82,26 +82,30 @@ def upsert_acquisition(acquisition: DataFrame, delivery_lines: DataFrame) -> Dat
 def merge_performance_history(performance: DataFrame, delivery_lines: DataFrame) -> DataFrame:
     """Consolidated history with delivered loan-months replacing restated ones.
 
-    For each (id, month) with a delivered row, the latest delivered row
-    replaces every consolidated row of that loan-month; the anti-join is
-    hash-partitioned on (id, month), so even the hot id spreads over its
-    months.  Rows without a readable month are kept once, unmatched.
+    Delivered rows are reduced in one aggregation: rows with a readable
+    month compete per (id, month) and the latest arrival wins; a row without
+    one forms its own group (keyed by its file and line) and stays.  The
+    winners' loan-months then remove the consolidated rows they restate
+    through an anti-join hash-partitioned on (id, month), so even the hot id
+    spreads over its months.  Exact repeats of consolidated rows count once.
     """
     cols = PERFORMANCE_COLUMNS + ["source_file"]
     delivered = delivered_history(delivery_lines).withColumn("month", month_start("reporting_period"))
-    dated = delivered.where(F.col("month").isNotNull())
+    own_group = F.when(
+        F.col("month").isNull(), F.struct("source_file", "line_no", "delivered_at")
+    ).alias("_own")
     winners = _winner(
-        dated,
-        ["id", "month"],
+        delivered.withColumn("_own", own_group),
+        ["id", "month", "_own"],
         [F.col("delivered_at"), F.col("line_no")],
         cols + ["month"],
     )
-    undated_delivered = delivered.where(F.col("month").isNull()).select(*cols)
+    replaced = winners.where(F.col("month").isNotNull()).select("id", "month")
     consolidated = performance.select(*cols).dropDuplicates().withColumn(
         "month", month_start("reporting_period")
     )
-    kept = consolidated.join(winners.select("id", "month"), ["id", "month"], "left_anti")
-    return kept.select(*cols).unionByName(winners.select(*cols)).unionByName(undated_delivered)
+    kept = consolidated.join(replaced, ["id", "month"], "left_anti")
+    return kept.select(*cols).unionByName(winners.select(*cols))
 
 
 def newly_foreclosed_loans(

@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
@@ -107,9 +108,13 @@ def evaluate(spark: SparkSession, frame: DataFrame, model: PipelineModel) -> Dat
     ).first()
     n_test, pos = int(sizes["n_test"]), int(sizes["pos"])
     counts = (pos, n_test - pos)
-    scored = predict(frame, model)
-    auc_hard = evaluation.roc_auc(scored, "prediction", counts=counts)
-    auc_score = evaluation.roc_auc(scored, "probability", counts=counts)
+    # Scored once, read by both evaluations.
+    scored = predict(frame, model).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        auc_hard = evaluation.roc_auc(scored, "prediction", counts=counts)
+        auc_score = evaluation.roc_auc(scored, "probability", counts=counts)
+    finally:
+        scored.unpersist()
     return spark.createDataFrame(
         [(int(sizes["n_train"]), n_test, pos, auc_hard, auc_score)], METRICS_SCHEMA
     )

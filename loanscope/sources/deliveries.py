@@ -22,9 +22,44 @@ LAYOUTS = {
     "performance": PERFORMANCE_FIELDS,
 }
 
-_INT_RANGE = {"int": (-(2**31), 2**31 - 1)}
-_INTEGER_TEXT = "^-?[0-9]+$"
-_DOUBLE_TEXT = "^([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+
+def at_most(limit: int) -> str:
+    """Regular expression for the decimal digits of an integer 0..limit (no sign).
+
+    Leading zeros are allowed.  Built digit by digit: any shorter number, or
+    the same number of digits with a smaller digit at the first position
+    where it differs from `limit`.
+    """
+    digits = str(limit)
+    n = len(digits)
+    options = [f"[0-9]{{1,{n - 1}}}"] if n > 1 else []
+    for i, d in enumerate(digits):
+        if d != "0":
+            rest = n - i - 1
+            tail = f"[0-9]{{{rest}}}" if rest else ""
+            options.append(f"{digits[:i]}[0-{int(d) - 1}]{tail}")
+    options.append(digits)
+    return "0*(?:" + "|".join(options) + ")"
+
+
+def integer_text(bits: int) -> str:
+    """A plain decimal integer that fits in a signed `bits`-bit integer."""
+    top = 2 ** (bits - 1)
+    return f"(?:{at_most(top - 1)}|-{at_most(top)})"
+
+
+# Field patterns by type: a null token (NA or empty) or a plain number.
+_FIELD_TEXT = {
+    "string": "[^|]*",
+    "bigint": f"(?:NA|{integer_text(64)})?",
+    "int": f"(?:NA|{integer_text(32)})?",
+    "double": "(?:NA|[0-9]+[.]?[0-9]*|[.][0-9]+)?",
+}
+
+
+def layout_pattern(layout: list[tuple[str, str]]) -> str:
+    """One expression matching a whole line whose fields all fit `layout`."""
+    return "^" + "[|]".join(_FIELD_TEXT[kind] for _, kind in layout) + "$"
 
 
 def file_kind(source_file: Column | str = "source_file") -> Column:
@@ -48,35 +83,15 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
 
 def _fields(line: Column) -> Column:
     """The line without one trailing carriage return, split on '|'."""
-    return F.split(F.regexp_replace(line, "\r$", ""), "[|]", -1)
+    return F.split(_text(line), "[|]", -1)
 
 
-def _is_null_token(v: Column) -> Column:
-    return v.isNull() | (v == "NA") | (v == "")
-
-
-def _bad_number(v: Column, kind: Column) -> Column:
-    """True when a numeric field is present but not a plain number of its type."""
-    ok = (
-        F.when(kind == "double", v.rlike(_DOUBLE_TEXT))
-        .when(kind == "bigint", v.rlike(_INTEGER_TEXT) & v.try_cast("bigint").isNotNull())
-        .when(kind == "int", v.rlike(_INTEGER_TEXT) & v.try_cast("int").isNotNull())
-        .otherwise(F.lit(True))
-    )
-    return ~_is_null_token(v) & ~F.coalesce(ok, F.lit(False))
+def _text(line: Column) -> Column:
+    return F.regexp_replace(line, "\r$", "")
 
 
-def _layout_checks(fields: Column, layout: list[tuple[str, str]]) -> tuple[Column, Column]:
-    """(wrong field count, some numeric field malformed) for one layout.
-
-    The per-field test is one higher-order `exists` over (field, type)
-    pairs, so the expression stays small whatever the layout's width.
-    """
-    wrong_count = F.size(fields) != len(layout)
-    kinds = F.array(*[F.lit(kind) for _, kind in layout])
-    pairs = F.arrays_zip(fields.alias("v"), kinds.alias("k"))
-    bad = F.exists(pairs, lambda p: _bad_number(p["v"], p["k"]))
-    return wrong_count, bad
+def _is_null_token(v: Column) -> Column:
+    return v.isNull() | (v == "NA") | (v == "")
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -84,22 +99,22 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
     The reason is the first that applies: 'blank', 'field_count',
     'bad_number'; lines of a file with an unknown name get 'unknown_layout'.
-    A header line fails as a wrong count or a non-numeric id.
+    A header line fails as a wrong count or a non-numeric id.  Each layout
+    is checked by one regular expression over the whole line, so a line
+    costs one match rather than a test per field.
     """
-    fields = F.col("fields")
-    kind = F.col("kind")
-    acq_count, acq_bad = _layout_checks(fields, ACQUISITION_FIELDS)
-    perf_count, perf_bad = _layout_checks(fields, PERFORMANCE_FIELDS)
+    text = _text(F.col("line"))
+    kind = file_kind("source_file")
+    count = F.size(F.split(text, "[|]", -1))
     reason = (
-        F.when(F.trim(F.regexp_replace(F.col("line"), "\r$", "")) == "", "blank")
+        F.when(F.trim(text) == "", "blank")
         .when(kind.isNull(), "unknown_layout")
-        .when((kind == "acquisition") & acq_count, "field_count")
-        .when((kind == "performance") & perf_count, "field_count")
-        .when((kind == "acquisition") & acq_bad, "bad_number")
-        .when((kind == "performance") & perf_bad, "bad_number")
+        .when((kind == "acquisition") & (count != len(ACQUISITION_FIELDS)), "field_count")
+        .when((kind == "performance") & (count != len(PERFORMANCE_FIELDS)), "field_count")
+        .when((kind == "acquisition") & ~text.rlike(layout_pattern(ACQUISITION_FIELDS)), "bad_number")
+        .when((kind == "performance") & ~text.rlike(layout_pattern(PERFORMANCE_FIELDS)), "bad_number")
     )
-    split = lines.withColumns({"kind": file_kind("source_file"), "fields": _fields(F.col("line"))})
-    return split.withColumn("reason", reason)
+    return lines.withColumns({"kind": kind, "reason": reason}).withColumn("fields", _fields(F.col("line")))
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:
@@ -119,17 +134,24 @@ def bind_layout(checked: DataFrame, layout: list[tuple[str, str]]) -> list[Colum
     return cols
 
 
+def _bind(good: DataFrame, layout: list[tuple[str, str]]) -> DataFrame:
+    """Good lines as typed rows plus file, line number and arrival.
+
+    The typed row is emitted through `inline`, a generator: the optimizer
+    cannot copy the field parsing into later filters or aggregates, so each
+    line is split and typed exactly once however many columns are used.
+    """
+    row = F.struct(*bind_layout(good, layout), "source_file", "line_no", "delivered_at")
+    return good.select(F.inline(F.array(row)))
+
+
 def parse_acquisition_lines(checked: DataFrame) -> DataFrame:
     """Good acquisition lines as the 23 typed fields plus file, line number and arrival."""
     good = checked.where(F.col("reason").isNull() & (F.col("kind") == "acquisition"))
-    return good.select(
-        *bind_layout(good, ACQUISITION_FIELDS), "source_file", "line_no", "delivered_at"
-    )
+    return _bind(good, ACQUISITION_FIELDS)
 
 
 def parse_history_lines(checked: DataFrame) -> DataFrame:
     """Good history lines as the 26 typed fields plus file, line number and arrival."""
     good = checked.where(F.col("reason").isNull() & (F.col("kind") == "performance"))
-    return good.select(
-        *bind_layout(good, PERFORMANCE_FIELDS), "source_file", "line_no", "delivered_at"
-    )
+    return _bind(good, PERFORMANCE_FIELDS)
