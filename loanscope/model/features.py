@@ -49,6 +49,24 @@ def with_split(df: DataFrame) -> DataFrame:
     return df.withColumn("is_train", train_flag("id"))
 
 
+def random_split(df: DataFrame, train_share: float = 0.7, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """The original row-level random split, seeded.
+
+    Kept as an option: its membership changes with the input partitioning
+    and two rows of one loan can fall on different sides, which the id-hash
+    split of `with_split` avoids.
+    """
+    train, test = df.randomSplit([train_share, 1.0 - train_share], seed)
+    return train, test
+
+
+def model_columns(training_table: DataFrame) -> DataFrame:
+    """The 18 model inputs and the label, in feature order."""
+    from loanscope.schemas import FEATURE_ORDER, LABEL
+
+    return training_table.select(*FEATURE_ORDER, LABEL)
+
+
 def _long_categories(df: DataFrame) -> DataFrame:
     entries = F.array(
         *[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in CATEGORICAL_FEATURES]

@@ -118,7 +118,7 @@ def newly_foreclosed_loans(
     first = delivered.groupBy("id").agg(
         F.min(F.struct("delivered_at", "source_file", "line_no", "foreclosure_date")).alias("f")
     )
-    known = performance.where(is_foreclosure("foreclosure_date")).select("id")
+    known = performance.where(is_foreclosure("foreclosure_date")).select("id").distinct()
     acquired = acquisition.select("id").distinct().withColumn("_in", F.lit(True))
     return (
         first.join(known, "id", "left_anti")

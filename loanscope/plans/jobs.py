@@ -95,6 +95,27 @@ def annotate_job(
     )
 
 
+def predict_job(
+    spark: SparkSession,
+    training_table_path: str,
+    output: str | None = None,
+    mode: str = "errorifexists",
+) -> DataFrame:
+    """Stored training table to held-out predictions, optionally written as Parquet."""
+    frame, model = modeling.fitted(spark, spark.read.parquet(training_table_path))
+    predictions = modeling.predict(frame, model)
+    if output:
+        write_parquet(predictions, output, mode=mode)
+        return spark.read.parquet(output)
+    return predictions
+
+
+def train_evaluate_job(spark: SparkSession, training_table_path: str) -> DataFrame:
+    """Stored training table to the one-row held-out metrics."""
+    frame, model = modeling.fitted(spark, spark.read.parquet(training_table_path))
+    return modeling.evaluate(spark, frame, model)
+
+
 def refresh_training_job(
     acquisition: DataFrame, performance: DataFrame, delivery_lines: DataFrame, base: str
 ) -> str:
@@ -189,6 +210,13 @@ def end_to_end_job(
     return spark.read.parquet(paths["metrics"])
 
 
+def run_job_annotate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The annotate job writing the training table to the shared folder, read back."""
+    t = load_tables(spark, data_dir)
+    path = annotate_job(t.acquisition, t.performance, f"{scratch_folder(spark, 'annotate')}/training_table")
+    return spark.read.parquet(path)
+
+
 def run_end_to_end_foreclosure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain over a data folder, with work files in the shared checkpoint folder."""
     t = load_tables(spark, data_dir)

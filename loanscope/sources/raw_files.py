@@ -56,7 +56,7 @@ def scan_performance(spark: SparkSession, paths: str | Sequence[str], **options)
 
 
 def scan_header_csv(
-    spark: SparkSession, paths: str | Sequence[str], schema: StructType | None = None
+    spark: SparkSession, paths: str | Sequence[str], schema: StructType | str | None = None
 ) -> DataFrame:
     """Comma-separated files with a header.  Without a schema every column is text."""
     reader = spark.read.option("header", "true")

@@ -38,5 +38,36 @@ def write_csv(
     sep: str = ",",
     files: int | None = None,
 ) -> str:
-    compact(df, files).write.mode(mode).option("header", header).option("sep", sep).csv(path)
+    (
+        compact(df, files)
+        .write.mode(mode)
+        .option("header", header)
+        .option("sep", sep)
+        # Keep text exactly: the CSV writer trims blanks unless told not to.
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    return path
+
+
+def write_delimited(
+    df: DataFrame,
+    path: str,
+    mode: str = "errorifexists",
+    sep: str = "|",
+    null_value: str = "NA",
+    files: int | None = None,
+) -> str:
+    """Headerless delimited text in the raw delivery format (`NA` for null)."""
+    (
+        compact(df, files)
+        .write.mode(mode)
+        .option("header", False)
+        .option("sep", sep)
+        .option("nullValue", null_value)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     return path
