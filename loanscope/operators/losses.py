@@ -75,11 +75,21 @@ FROM l
 
 
 def loss_severity_by_vintage(acquisition: DataFrame, performance: DataFrame) -> DataFrame:
-    """Liquidation losses of acquired loans summed by origination year."""
-    rows = disposition_rows(performance).join(loan_vintages(acquisition), "id")
+    """Liquidation losses of acquired loans summed by origination year.
+
+    Disposition rows are folded to one row per loan before the join with
+    the loans' vintages, so a loan with very many rows never meets the join
+    as raw rows.
+    """
+    per_loan = disposition_rows(performance).groupBy("id").agg(
+        F.sum(F.col("balance").cast("decimal(30,6)")).alias("balance"),
+        F.sum("costs").alias("costs"),
+        F.sum("proceeds").alias("proceeds"),
+    )
+    rows = per_loan.join(loan_vintages(acquisition), "id")
     per_vintage = rows.groupBy("vintage").agg(
-        F.count_distinct("id").cast("bigint").alias("loans"),
-        exact_sum("balance").alias("default_balance"),
+        F.count(F.lit(1)).cast("bigint").alias("loans"),
+        F.sum("balance").cast("double").alias("default_balance"),
         F.sum("costs").cast("decimal(22,2)").alias("costs"),
         F.sum("proceeds").cast("decimal(22,2)").alias("proceeds"),
     )
@@ -98,3 +108,47 @@ SELECT *, CASE WHEN default_balance <> 0 THEN
   (default_balance + CAST(costs AS DOUBLE) - CAST(proceeds AS DOUBLE)) / default_balance END AS severity
 FROM l
 """
+
+
+def loss_severity_by_state(acquisition: DataFrame, performance: DataFrame) -> DataFrame:
+    """Liquidation losses by property state (trimmed, upper case).
+
+    A loan counts in every state its acquisition rows name; loans without a
+    state are left out.  Disposition rows are folded per loan first.
+    """
+    from loanscope.functions.columns import trimmed_upper
+
+    per_loan = disposition_rows(performance).groupBy("id").agg(
+        F.sum(F.col("balance").cast("decimal(30,6)")).alias("balance"),
+        F.sum("costs").alias("costs"),
+        F.sum("proceeds").alias("proceeds"),
+    )
+    states = (
+        acquisition.select("id", trimmed_upper("property_state").alias("property_state"))
+        .where(F.col("property_state").isNotNull())
+        .distinct()
+    )
+    per_state = per_loan.join(states, "id").groupBy("property_state").agg(
+        F.count(F.lit(1)).cast("bigint").alias("loans"),
+        F.sum("balance").cast("double").alias("default_balance"),
+        F.sum("costs").cast("decimal(22,2)").alias("costs"),
+        F.sum("proceeds").cast("decimal(22,2)").alias("proceeds"),
+    )
+    return per_state.withColumn(
+        "severity", _severity(F.col("default_balance"), F.col("costs"), F.col("proceeds"))
+    )
+
+
+LOSS_SEVERITY_BY_STATE_SQL = f"""
+WITH d AS ({_disposition_sql()}),
+s AS (SELECT DISTINCT id, upper(trim(property_state)) AS property_state FROM acquisition
+      WHERE property_state IS NOT NULL),
+p AS (SELECT id, sum(CAST(balance AS DECIMAL(30,6))) AS balance, sum(costs) AS costs,
+             sum(proceeds) AS proceeds FROM d GROUP BY id),
+l AS (SELECT s.property_state, count(*)::BIGINT AS loans, CAST(sum(p.balance) AS DOUBLE) AS default_balance,
+             CAST(sum(p.costs) AS DECIMAL(22,2)) AS costs, CAST(sum(p.proceeds) AS DECIMAL(22,2)) AS proceeds
+      FROM p JOIN s ON p.id = s.id GROUP BY s.property_state)
+SELECT *, CASE WHEN default_balance <> 0 THEN
+  (default_balance + CAST(costs AS DOUBLE) - CAST(proceeds AS DOUBLE)) / default_balance END AS severity
+FROM l
+"""

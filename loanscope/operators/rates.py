@@ -403,3 +403,43 @@ SELECT v.vintage, d.month, count(DISTINCT d.id)::BIGINT AS loans, {q.exact_sum('
 FROM d JOIN v ON d.id = v.id
 WHERE v.vintage IS NOT NULL AND d.month IS NOT NULL GROUP BY v.vintage, d.month
 """
+
+
+def early_payment_defaults_by_vintage(
+    acquisition: DataFrame, performance: DataFrame, months: int = 12
+) -> DataFrame:
+    """Share of each vintage 60+ days delinquent within its first `months` months.
+
+    A loan is an early payment default when a history row with loan_age from
+    0 to `months` has a whole-number delinquency status of 2 or more.  Loans
+    without a readable vintage are left out.
+    """
+    epd = (
+        performance.where(
+            F.col("loan_age").between(0, months) & (whole_number("delinquency_status") >= 2)
+        )
+        .select("id")
+        .distinct()
+        .withColumn("_e", F.lit(1))
+    )
+    return (
+        loan_vintages(acquisition)
+        .where(F.col("vintage").isNotNull())
+        .join(epd, "id", "left")
+        .groupBy("vintage")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("loans"),
+            F.count("_e").cast("bigint").alias("early_defaults"),
+        )
+        .withColumn("rate", F.col("early_defaults") / F.col("loans"))
+    )
+
+
+EARLY_PAYMENT_DEFAULTS_BY_VINTAGE_SQL = f"""
+WITH v AS ({_VINTAGES_SQL}),
+e AS (SELECT DISTINCT id FROM performance
+      WHERE loan_age BETWEEN 0 AND 12 AND {q.whole_number('delinquency_status')} >= 2)
+SELECT vintage, count(*)::BIGINT AS loans, count(e.id)::BIGINT AS early_defaults,
+       count(e.id) / count(*) AS rate
+FROM v LEFT JOIN e ON v.id = e.id WHERE vintage IS NOT NULL GROUP BY vintage
+"""

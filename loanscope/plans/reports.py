@@ -164,3 +164,13 @@ def run_approx_credit_score_quantiles(spark: SparkSession, data_dir: str) -> Dat
 
 def run_approx_balance_quantiles_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_balance_quantiles_by_state(load_tables(spark, data_dir).acquisition)
+
+
+def run_loss_severity_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return losses.loss_severity_by_state(t.acquisition, t.performance)
+
+
+def run_early_payment_defaults_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return rates.early_payment_defaults_by_vintage(t.acquisition, t.performance)

@@ -33,6 +33,8 @@ CASES = {
     "balance_runoff_by_vintage": (reports, rates.BALANCE_RUNOFF_BY_VINTAGE_SQL),
     "loss_severity_per_loan": (reports, losses.LOSS_SEVERITY_PER_LOAN_SQL),
     "loss_severity_by_vintage": (reports, losses.LOSS_SEVERITY_BY_VINTAGE_SQL),
+    "loss_severity_by_state": (reports, losses.LOSS_SEVERITY_BY_STATE_SQL),
+    "early_payment_defaults_by_vintage": (reports, rates.EARLY_PAYMENT_DEFAULTS_BY_VINTAGE_SQL),
     "duplicate_acquisition_ids": (reports, quality.DUPLICATE_ACQUISITION_IDS_SQL),
     "orphan_history_ids": (reports, quality.ORPHAN_HISTORY_IDS_SQL),
     "loans_without_history": (reports, quality.LOANS_WITHOUT_HISTORY_SQL),
