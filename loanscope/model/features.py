@@ -189,3 +189,32 @@ SELECT feature, count(*)::BIGINT AS n, avg(value) AS mean, stddev_samp(value) AS
        min(value) AS min, max(value) AS max
 FROM v GROUP BY feature
 """
+
+
+def _one_hot_vectors_sql() -> str:
+    from loanscope.operators.labels import annotate_training_table_sql
+    from loanscope.operators.sql_text import train_flag
+    from loanscope.schemas import FEATURE_ORDER
+
+    vocab = f"({CATEGORY_VOCABULARY_SQL})"
+    parts = []
+    for c in FEATURE_ORDER:
+        if c in CATEGORICAL_FEATURES:
+            levels = (
+                f"(SELECT list(value ORDER BY level_index) FROM {vocab} v WHERE column_name = '{c}')"
+            )
+            parts.append(f"list_transform({levels}, lambda x: CASE WHEN x = t.{c} THEN 1.0 ELSE 0.0 END)")
+        else:
+            parts.append(f"[CAST(n.{FEATURE_CASTS[c][0]} AS DOUBLE)]")
+    features = parts[0]
+    for p in parts[1:]:
+        features = f"list_concat({features}, {p})"
+    return f"""
+WITH t AS (SELECT row_number() OVER () AS _r, * FROM ({annotate_training_table_sql()}) a),
+n AS (SELECT _r, {', '.join(_casts_sql(True))} FROM t)
+SELECT t.id, {train_flag('t.id')} AS is_train, {features} AS features
+FROM t JOIN n ON t._r = n._r
+"""
+
+
+ONE_HOT_FEATURE_VECTORS_SQL = _one_hot_vectors_sql()

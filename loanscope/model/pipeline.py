@@ -98,11 +98,3 @@ def score(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
         vector_to_array("probability")[1].alias("probability"),
         F.col("prediction").cast("double").alias("prediction"),
     )
-
-
-def feature_names(model: PipelineModel) -> list[str]:
-    """Names of the assembled vector's positions, from its ML attributes."""
-    from pyspark.ml.feature import VectorAssembler as _VA
-
-    assembler = next(s for s in model.stages if isinstance(s, _VA))
-    return list(assembler.getInputCols())

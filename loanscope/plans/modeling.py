@@ -163,12 +163,10 @@ def run_one_hot_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame
 def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """Fitted coefficients by vector position with their input names, plus the intercept."""
     lr = model.stages[-1]
-    featurized = model.stages[-2]
     names = _position_names(model)
     coefs = lr.coefficients.toArray().tolist()
     rows = [("intercept", -1, float(lr.intercept))]
     rows += [(names[i] if i < len(names) else f"f{i}", i, float(v)) for i, v in enumerate(coefs)]
-    del featurized
     schema = StructType(
         [
             StructField("term", StringType()),

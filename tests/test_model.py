@@ -65,7 +65,7 @@ def test_vocabulary_ranks_by_frequency_then_value(spark):
 
 
 def _numpy_logistic(x, y, iters=50):
-    """Unregularised logistic regression by Newton's method (brute-force reference)."""
+    """Unregularised logistic regression by Newton's method, as an independent check."""
     xb = np.hstack([np.ones((x.shape[0], 1)), x])
     w = np.zeros(xb.shape[1])
     for _ in range(iters):

@@ -52,6 +52,7 @@ CASES = {
     "category_vocabulary": (modeling, features.CATEGORY_VOCABULARY_SQL),
     "detect_categorical_features": (modeling, features.DETECT_CATEGORICAL_FEATURES_SQL),
     "feature_standardization_stats": (modeling, features.FEATURE_STANDARDIZATION_STATS_SQL),
+    "one_hot_feature_vectors": (modeling, features.ONE_HOT_FEATURE_VECTORS_SQL),
     "reject_malformed_lines": (delivery_jobs, deliveries.REJECT_MALFORMED_LINES_SQL),
     "parse_performance_lines": (delivery_jobs, deliveries.PARSE_PERFORMANCE_LINES_SQL),
     "assemble_raw_deliveries": (delivery_jobs, deliveries.ASSEMBLE_RAW_DELIVERIES_SQL),
