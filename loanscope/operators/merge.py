@@ -100,7 +100,9 @@ def merge_performance_history(performance: DataFrame, delivery_lines: DataFrame)
         [F.col("delivered_at"), F.col("line_no")],
         cols + ["month"],
     )
-    replaced = winners.where(F.col("month").isNotNull()).select("id", "month")
+    # The restated loan-months, straight from the delivered rows: a narrow
+    # distinct instead of a second pass of the wide winner aggregate.
+    replaced = delivered.where(F.col("month").isNotNull()).select("id", "month").distinct()
     consolidated = performance.select(*cols).dropDuplicates().withColumn(
         "month", month_start("reporting_period")
     )
