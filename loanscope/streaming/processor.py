@@ -90,16 +90,21 @@ class DeliveryProcessor:
             .load(self.landing_dir)
         )
 
-    def run_available(self) -> None:
-        """Process every file that has landed, then stop (restartable)."""
-        query = (
+    def _writer(self):
+        return (
             self.stream()
-            .writeStream.foreachBatch(self.process_batch)
+            .writeStream.queryName(f"deliveries-{abs(hash(self.state_dir)) % 10**8}")
+            .foreachBatch(self.process_batch)
             .option("checkpointLocation", f"{self.state_dir}/_checkpoint")
-            .trigger(availableNow=True)
-            .start()
         )
-        query.awaitTermination()
+
+    def run_available(self) -> None:
+        """Process every file that has landed, then stop (restartable)."""
+        self._writer().trigger(availableNow=True).start().awaitTermination()
+
+    def start(self, every: str = "5 minutes"):
+        """Run continuously, checking the landing folder every `every`; returns the query."""
+        return self._writer().trigger(processingTime=every).start()
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark, root = self.spark, self.state_dir

@@ -1,5 +1,6 @@
 """Output jobs: write modes, raw file scans and restartable runs."""
 
+import datetime
 import os
 import tempfile
 
@@ -61,3 +62,51 @@ def test_end_to_end_resumes_after_a_stop(spark, sf001):
     assert abs(again.auc_score - first.auc_score) < 1e-12
     with pytest.raises(AnalysisException):
         jobs.end_to_end_job(spark, t.acquisition, t.performance, t.delivery_lines, work, resume=False)
+
+
+def test_assemble_deliveries_writes_loans_events_and_quarantine(spark, sf001):
+    from loanscope.operators import deliveries
+
+    lines = load_tables(spark, sf001).delivery_lines
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/assembled"
+    paths = jobs.assemble_deliveries_job(lines, out)
+    assert spark.read.parquet(paths["loans"]).count() == deliveries.assemble_raw_deliveries(lines).count()
+    assert spark.read.parquet(paths["quarantine"]).count() == deliveries.reject_malformed_lines(lines).count()
+    events = spark.read.parquet(paths["foreclosure_events"])
+    assert events.columns == ["id", "foreclosure_date"]
+    assert events.count() == deliveries.delivered_foreclosure_events(lines).count()
+    with pytest.raises(AnalysisException):
+        jobs.assemble_deliveries_job(lines, out)
+
+
+def test_refresh_publishes_the_merged_training_table(spark, sf001):
+    from loanscope.plans import deliveries as delivery_jobs
+
+    t = load_tables(spark, sf001)
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/training"
+    jobs.refresh_training_job(t.acquisition, t.performance, t.delivery_lines, base)
+    current = read_current(spark, base)
+    expected = delivery_jobs.run_refresh_training_table(spark, sf001)
+    assert current.count() == expected.count()
+    assert current.exceptAll(expected).count() == 0
+
+
+def test_stream_processor_runs_continuously(spark):
+    import time
+
+    from loanscope.streaming import DeliveryProcessor
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # A made-up one-line delivery for the test.
+    line = "7|01/2017|NA|3.5|1000|1|359|31080|0|N|" + "|".join(["NA"] * 16)
+    spark.createDataFrame(
+        [("Performance_201701_000.txt", 1, line, datetime.datetime(2017, 2, 1))],
+        "source_file string, line_no bigint, line string, delivered_at timestamp",
+    ).write.parquet(f"{root}/landing")
+    query = DeliveryProcessor(spark, f"{root}/landing", f"{root}/state").start(every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    time.sleep(0.1)
+    assert spark.read.parquet(f"{root}/state/history").count() == 1
