@@ -46,12 +46,11 @@ def _empty(spark: SparkSession, ddl: str) -> DataFrame:
 
 def _prior(spark: SparkSession, root: str, table: str, batch_id: int, ddl: str) -> DataFrame:
     """Rows of `table` written by batches before `batch_id` (empty when none)."""
+    schema = ddl + ", batch_id int"
     try:
-        df = spark.read.option("basePath", f"{root}/{table}").parquet(f"{root}/{table}")
+        df = spark.read.schema(schema).option("basePath", f"{root}/{table}").parquet(f"{root}/{table}")
     except AnalysisException:
-        return _empty(spark, ddl + ", batch_id int")
-    if "batch_id" not in df.columns:
-        return _empty(spark, ddl + ", batch_id int")
+        return _empty(spark, schema)
     return df.where(F.col("batch_id") < batch_id)
 
 
@@ -61,8 +60,11 @@ def _latest_snapshot(df: DataFrame) -> DataFrame:
     return df.join(top, "batch_id", "left_semi").drop("batch_id")
 
 
-def _write(df: DataFrame, root: str, table: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root}/{table}/batch_id={batch_id}")
+def _write(df: DataFrame, root: str, table: str, batch_id: int, partition_by: str | None = None) -> None:
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{root}/{table}/batch_id={batch_id}")
 
 
 _DELIVERY_DDL = "source_file string, delivered_at timestamp, max_month date"
@@ -192,8 +194,12 @@ class DeliveryProcessor:
         pairs = kept.groupBy("month", "id").agg(
             F.max(F.coalesce(whole_number("delinquency_status") >= 2, F.lit(False)).cast("int")).alias("d60")
         )
-        _write(pairs, root, "pairs", batch_id)
-        pairs = spark.read.parquet(f"{root}/pairs/batch_id={batch_id}")
+        # Partitioned by month: later batches read only months still open
+        # (at or after their watermark), so closed months are never scanned.
+        _write(pairs, root, "pairs", batch_id, partition_by="month")
+        pairs = spark.read.schema(_PAIR_DDL).parquet(f"{root}/pairs/batch_id={batch_id}").select(
+            "month", "id", "d60"
+        )
 
         # Only months at or after the batch's lowest watermark can gain pairs.
         low = marks.agg(F.min("watermark")).first()[0]
