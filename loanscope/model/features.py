@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
+from pyspark.sql.window import Window
 
 from loanscope.functions.split import train_flag
-from loanscope.schemas import CATEGORICAL_FEATURES, FEATURE_CASTS, NUMERIC_FEATURES
+from loanscope.operators.labels import annotate_training_table_sql
+from loanscope.operators.sql_text import decimal_int
+from loanscope.operators.sql_text import train_flag as train_flag_sql
+from loanscope.schemas import CATEGORICAL_FEATURES, FEATURE_CASTS, FEATURE_ORDER, LABEL, NUMERIC_FEATURES
 
 
 def _as_number(df: DataFrame, name: str, kind: str):
@@ -62,7 +66,6 @@ def random_split(df: DataFrame, train_share: float = 0.7, seed: int = 42) -> tup
 
 def model_columns(training_table: DataFrame) -> DataFrame:
     """The 18 model inputs and the label, in feature order."""
-    from loanscope.schemas import FEATURE_ORDER, LABEL
 
     return training_table.select(*FEATURE_ORDER, LABEL)
 
@@ -81,7 +84,6 @@ def category_vocabulary(training_rows: DataFrame) -> DataFrame:
     map-side combined aggregate and the ranking window only sees one row per
     (column, level).
     """
-    from pyspark.sql.window import Window
 
     counts = (
         _long_categories(training_rows)
@@ -131,7 +133,6 @@ def feature_standardization_stats(training_rows: DataFrame) -> DataFrame:
 
 
 def _casts_sql(fill_zero: bool) -> list[str]:
-    from loanscope.operators.sql_text import decimal_int
 
     out = []
     for source, (target, kind) in FEATURE_CASTS.items():
@@ -152,10 +153,8 @@ MODEL_FEATURE_CASTS_SQL = (
 
 
 def _training_rows_sql() -> str:
-    from loanscope.operators.labels import annotate_training_table_sql
-    from loanscope.operators.sql_text import train_flag
 
-    return f"SELECT * FROM ({annotate_training_table_sql()}) t WHERE {train_flag()}"
+    return f"SELECT * FROM ({annotate_training_table_sql()}) t WHERE {train_flag_sql()}"
 
 
 CATEGORY_VOCABULARY_SQL = f"""
@@ -192,9 +191,6 @@ FROM v GROUP BY feature
 
 
 def _one_hot_vectors_sql() -> str:
-    from loanscope.operators.labels import annotate_training_table_sql
-    from loanscope.operators.sql_text import train_flag
-    from loanscope.schemas import FEATURE_ORDER
 
     vocab = f"({CATEGORY_VOCABULARY_SQL})"
     parts = []
@@ -212,7 +208,7 @@ def _one_hot_vectors_sql() -> str:
     return f"""
 WITH t AS (SELECT row_number() OVER () AS _r, * FROM ({annotate_training_table_sql()}) a),
 n AS (SELECT _r, {', '.join(_casts_sql(True))} FROM t)
-SELECT t.id, {train_flag('t.id')} AS is_train, {features} AS features
+SELECT t.id, {train_flag_sql('t.id')} AS is_train, {features} AS features
 FROM t JOIN n ON t._r = n._r
 """
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from loanscope.functions.columns import date_part, foreclosure_flag, is_foreclosure
-from loanscope.schemas import ACQUISITION_COLUMNS, DATE_PART_COLUMNS, LABEL
+from loanscope.operators import sql_text
+from loanscope.schemas import ACQUISITION_COLUMNS, ACQUISITION_FIELDS, DATE_PART_COLUMNS, LABEL
 
 
 def foreclosure_events(performance: DataFrame) -> DataFrame:
@@ -148,18 +149,16 @@ def annotate_with_event_fanout(
 
 
 def _date_parts_sql() -> str:
-    from loanscope.operators.sql_text import date_part
 
     return (
-        f"{date_part('first_payment_date', 0)} AS first_payment_month, "
-        f"{date_part('first_payment_date', 1)} AS first_payment_year, "
-        f"{date_part('origination_date', 0)} AS origination_month, "
-        f"{date_part('origination_date', 1)} AS origination_year"
+        f"{sql_text.date_part('first_payment_date', 0)} AS first_payment_month, "
+        f"{sql_text.date_part('first_payment_date', 1)} AS first_payment_year, "
+        f"{sql_text.date_part('origination_date', 0)} AS origination_month, "
+        f"{sql_text.date_part('origination_date', 1)} AS origination_year"
     )
 
 
 def _zero_fill_sql(status: str) -> str:
-    from loanscope.schemas import ACQUISITION_FIELDS
 
     cols = []
     for name, kind in ACQUISITION_FIELDS:
@@ -172,11 +171,10 @@ def _zero_fill_sql(status: str) -> str:
 
 def annotate_training_table_sql(acquisition: str = "acquisition", performance: str = "performance") -> str:
     """DuckDB statement of the training table over the named relations."""
-    from loanscope.operators.sql_text import is_foreclosure as fc
 
     return f"""
 WITH a AS (SELECT *, {_date_parts_sql()} FROM {acquisition}),
-f AS (SELECT DISTINCT id FROM {performance} WHERE {fc()})
+f AS (SELECT DISTINCT id FROM {performance} WHERE {sql_text.is_foreclosure()})
 SELECT {_zero_fill_sql('CASE WHEN f.id IS NULL THEN 0 ELSE 1 END')}
 FROM a LEFT JOIN f ON a.id = f.id
 """
@@ -186,12 +184,11 @@ ANNOTATE_TRAINING_TABLE_SQL = annotate_training_table_sql()
 
 
 def _fanout_sql() -> str:
-    from loanscope.operators.sql_text import is_foreclosure as fc
 
     return f"""
 WITH a AS (SELECT *, {_date_parts_sql()} FROM acquisition),
 e AS (SELECT id, foreclosure_date FROM performance WHERE foreclosure_date IS NOT NULL)
-SELECT {_zero_fill_sql(f"CASE WHEN e.id IS NOT NULL AND {fc('e.foreclosure_date')} THEN 1 ELSE 0 END")}
+SELECT {_zero_fill_sql(f"CASE WHEN e.id IS NOT NULL AND {sql_text.is_foreclosure('e.foreclosure_date')} THEN 1 ELSE 0 END")}
 FROM a LEFT JOIN e ON a.id = e.id
 """
 

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanscope.functions.columns import exact_sum, read_money
+from loanscope.functions.columns import exact_sum, read_money, trimmed_upper
 from loanscope.operators import sql_text as q
 from loanscope.operators.rates import loan_vintages
 from loanscope.schemas import COST_COLUMNS, DISPOSITION_CODES, PROCEEDS_COLUMNS
@@ -116,7 +116,6 @@ def loss_severity_by_state(acquisition: DataFrame, performance: DataFrame) -> Da
     A loan counts in every state its acquisition rows name; loans without a
     state are left out.  Disposition rows are folded per loan first.
     """
-    from loanscope.functions.columns import trimmed_upper
 
     per_loan = disposition_rows(performance).groupBy("id").agg(
         F.sum(F.col("balance").cast("decimal(30,6)")).alias("balance"),

@@ -12,7 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanscope.functions.columns import is_foreclosure, month_start
-from loanscope.schemas import ACQUISITION_COLUMNS, ACQUISITION_FIELDS, PERFORMANCE_COLUMNS
+from loanscope.operators.deliveries import bound_fields_sql, checked_lines_sql
+from loanscope.operators.labels import annotate_training_table_sql
+from loanscope.operators.sql_text import month_start as ms
+from loanscope.schemas import (
+    ACQUISITION_COLUMNS,
+    ACQUISITION_FIELDS,
+    PERFORMANCE_COLUMNS,
+    PERFORMANCE_FIELDS,
+)
 from loanscope.sources.deliveries import (
     check_lines,
     latest_deliveries,
@@ -183,7 +191,6 @@ _PERF_COLS = PERFORMANCE_COLUMNS + ["source_file"]
 
 def _winners_sql() -> str:
     """DuckDB CTEs `dw` (delivered winners) and `cw` (consolidated winners)."""
-    from loanscope.operators.deliveries import bound_fields_sql, checked_lines_sql
 
     return f"""{checked_lines_sql()},
 d AS (SELECT {bound_fields_sql(ACQUISITION_FIELDS)}, source_file, line_no, delivered_at
@@ -218,10 +225,7 @@ WITH {_winners_sql()}
 
 
 def _delivered_history_sql() -> str:
-    from loanscope.operators.deliveries import bound_fields_sql, checked_lines_sql
-    from loanscope.operators.sql_text import month_start as ms
 
-    from loanscope.schemas import PERFORMANCE_FIELDS
 
     return f"""{checked_lines_sql()},
 d AS (SELECT {bound_fields_sql(PERFORMANCE_FIELDS)}, source_file, line_no, delivered_at,
@@ -230,7 +234,6 @@ d AS (SELECT {bound_fields_sql(PERFORMANCE_FIELDS)}, source_file, line_no, deliv
 
 
 def _merge_history_sql() -> str:
-    from loanscope.operators.sql_text import month_start as ms
 
     return f"""
 WITH {_delivered_history_sql()},
@@ -260,7 +263,6 @@ FROM r WHERE rn = 1 AND id NOT IN (
 
 
 def _refresh_sql() -> str:
-    from loanscope.operators.labels import annotate_training_table_sql
 
     return f"""
 WITH merged_loans AS ({UPSERT_ACQUISITION_SQL}),

@@ -10,6 +10,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType
 from loanscope.functions.columns import normalize_name
 from loanscope.functions.split import train_flag
 from loanscope.operators import sql_text as q
+from loanscope.schemas import ACQUISITION_COLUMNS, ACQUISITION_FIELDS, PERFORMANCE_FIELDS
 
 
 def duplicate_acquisition_ids(acquisition: DataFrame) -> DataFrame:
@@ -205,7 +206,6 @@ TRAIN_TEST_MEMBERSHIP_SQL = f"SELECT DISTINCT id, {q.train_flag()} AS is_train F
 
 
 def _null_profile_sql() -> str:
-    from loanscope.schemas import ACQUISITION_FIELDS, PERFORMANCE_FIELDS
 
     return column_null_profile_sql(
         {
@@ -219,7 +219,6 @@ COLUMN_NULL_PROFILE_SQL = _null_profile_sql()
 
 
 def _preview_sql() -> str:
-    from loanscope.schemas import ACQUISITION_COLUMNS
 
     return preview_loans_sql(ACQUISITION_COLUMNS + ["source_file"])
 

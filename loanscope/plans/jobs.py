@@ -18,12 +18,19 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from loanscope.model import pipeline
+from loanscope.model.features import numeric_inputs
 from loanscope.operators import deliveries, labels, merge
 from loanscope.operators.labels import fill_missing
 from loanscope.plans import modeling
 from loanscope.schemas import ACQUISITION_COLUMNS
 from loanscope.session import scratch_folder
-from loanscope.sources.deliveries import bad_lines, check_lines, latest_deliveries, parse_acquisition_lines
+from loanscope.sources.deliveries import (
+    bad_lines,
+    check_lines,
+    latest_deliveries,
+    parse_acquisition_lines,
+    parse_history_lines,
+)
 from loanscope.sources.raw_files import scan_acquisition, scan_performance
 from loanscope.sources.sinks import write_csv, write_parquet
 from loanscope.sources.storage import is_complete, publish
@@ -57,7 +64,6 @@ def assemble_deliveries_job(
     checked = check_lines(latest_deliveries(delivery_lines)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         loans = parse_acquisition_lines(checked).drop("delivered_at")
-        from loanscope.sources.deliveries import parse_history_lines
 
         events = (
             parse_history_lines(checked)
@@ -131,7 +137,6 @@ def refresh_training_job(
 def score_loans(model: PipelineModel, loans: DataFrame, keep: list[str]) -> DataFrame:
     """Score loan records with a fitted model: nulls as 0 or '0', unseen levels all zero."""
     rows = fill_missing(loans.select(*keep, *[c for c in ACQUISITION_COLUMNS if c not in keep]))
-    from loanscope.model.features import numeric_inputs
 
     return pipeline.score(model, numeric_inputs(rows), keep)
 
