@@ -16,6 +16,7 @@ from loanscope.functions.columns import (
     is_foreclosure,
     month_start,
     months_between_starts,
+    vintage_year,
     whole_number,
 )
 from loanscope.operators import sql_text as q
@@ -218,6 +219,59 @@ FROM t
 """
 
 
+def delinquency_roll_rates_by_vintage(acquisition: DataFrame, performance: DataFrame) -> DataFrame:
+    """The roll-rate matrix per origination year, to compare cohorts.
+
+    A loan's vintage is its largest readable origination year; loans without
+    one are left out.  Transitions are found as in `delinquency_roll_rates`
+    and joined to the one-row-per-loan vintage table before counting.
+    """
+    vint = (
+        acquisition.groupBy("id")
+        .agg(F.max(vintage_year("origination_date")).alias("vintage"))
+        .where(F.col("vintage").isNotNull())
+    )
+    s = loan_month_status(performance)
+    a = s.select("id", F.col("month").alias("m0"), _bucket(F.col("status")).alias("from_bucket"))
+    b = s.select(
+        "id",
+        F.add_months(F.col("month"), -1).alias("m0"),
+        _bucket(F.col("status")).alias("to_bucket"),
+    )
+    counts = (
+        a.join(b, ["id", "m0"])
+        .groupBy("id", "from_bucket", "to_bucket")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(vint, "id")
+        .groupBy("vintage", "from_bucket", "to_bucket")
+        .agg(F.sum("n").cast("bigint").alias("transitions"))
+    )
+    total = F.sum("transitions").over(Window.partitionBy("vintage", "from_bucket"))
+    return counts.withColumn("share", F.col("transitions") / total)
+
+
+DELINQUENCY_ROLL_RATES_BY_VINTAGE_SQL = f"""
+WITH s AS (
+  SELECT id, month, max(st) AS status FROM (
+    SELECT id, {q.month_start('reporting_period')} AS month,
+           {q.whole_number('delinquency_status')} AS st FROM performance) x
+  WHERE month IS NOT NULL GROUP BY id, month HAVING max(st) IS NOT NULL
+), b AS (
+  SELECT id, month, CASE WHEN status >= 6 THEN '6+' ELSE CAST(status AS VARCHAR) END AS bucket FROM s
+), v AS (
+  SELECT id, max({q.vintage_year()}) AS vintage FROM acquisition GROUP BY id
+), t AS (
+  SELECT v.vintage, a.bucket AS from_bucket, c.bucket AS to_bucket, count(*)::BIGINT AS transitions
+  FROM b a JOIN b c ON a.id = c.id AND c.month = a.month + INTERVAL 1 MONTH
+  JOIN v ON a.id = v.id WHERE v.vintage IS NOT NULL
+  GROUP BY 1, 2, 3
+)
+SELECT vintage, from_bucket, to_bucket, transitions,
+       transitions / sum(transitions) OVER (PARTITION BY vintage, from_bucket) AS share
+FROM t
+"""
+
+
 def delinquency_to_foreclosure_lag(performance: DataFrame) -> DataFrame:
     """Months from a loan's first 60+ day delinquency to its foreclosure date."""
     m = with_month(performance)

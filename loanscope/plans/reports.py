@@ -174,3 +174,8 @@ def run_loss_severity_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_early_payment_defaults_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return rates.early_payment_defaults_by_vintage(t.acquisition, t.performance)
+
+
+def run_delinquency_roll_rates_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return history.delinquency_roll_rates_by_vintage(t.acquisition, t.performance)

@@ -14,6 +14,7 @@ CASES = {
     "latest_loan_status": (reports, history.LATEST_LOAN_STATUS_SQL),
     "monthly_portfolio_summary": (reports, history.MONTHLY_PORTFOLIO_SUMMARY_SQL),
     "delinquency_roll_rates": (reports, history.DELINQUENCY_ROLL_RATES_SQL),
+    "delinquency_roll_rates_by_vintage": (reports, history.DELINQUENCY_ROLL_RATES_BY_VINTAGE_SQL),
     "delinquency_to_foreclosure_lag": (reports, history.DELINQUENCY_TO_FORECLOSURE_LAG_SQL),
     "duplicate_history_keys": (reports, history.DUPLICATE_HISTORY_KEYS_SQL),
     "top_history_ids": (reports, history.TOP_HISTORY_IDS_SQL),
