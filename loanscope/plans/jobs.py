@@ -10,7 +10,6 @@ parallel; `files` optionally compacts an output to that many files.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -64,7 +63,6 @@ def assemble_deliveries_job(
     checked = check_lines(latest_deliveries(delivery_lines)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         loans = parse_acquisition_lines(checked).drop("delivered_at")
-
         events = (
             parse_history_lines(checked)
             .where(F.col("foreclosure_date").isNotNull())
@@ -158,12 +156,6 @@ def score_new_deliveries_job(
     return score_loans(saved, new_loans, ["source_file", "line_no", "id"])
 
 
-@dataclass
-class Stage:
-    name: str
-    build: Callable[[], None]
-
-
 def end_to_end_job(
     spark: SparkSession,
     acquisition: DataFrame,
