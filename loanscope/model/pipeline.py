@@ -74,10 +74,13 @@ def logistic_regression() -> LogisticRegression:
 def fit_model(frame: DataFrame, extra_numeric: list[str] | None = None) -> PipelineModel:
     """Fit indexer, encoder, assembler and classifier on the training rows only.
 
-    Training rows are persisted for the fit, which reads them once for the
-    vocabulary and once per optimiser pass, and released afterwards.
+    Training rows, narrowed to the model's inputs, are persisted for the
+    fit, which reads them once for the vocabulary and once per optimiser
+    pass, and released afterwards.
     """
-    train = frame.where(F.col("is_train")).persist(StorageLevel.MEMORY_AND_DISK)
+    inputs = CATEGORICAL_FEATURES + [FEATURE_CASTS[c][0] for c in FEATURE_ORDER if c in FEATURE_CASTS]
+    keep = list(dict.fromkeys(inputs + list(extra_numeric or []) + [LABEL_DOUBLE]))
+    train = frame.where(F.col("is_train")).select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stages = feature_stages(extra_numeric) + [logistic_regression()]
         return Pipeline(stages=stages).fit(train)

@@ -19,6 +19,7 @@ from pyspark.sql.types import (
 from loanscope.model import evaluation, features, pipeline
 from loanscope.operators import labels
 from loanscope.schemas import DATE_PART_COLUMNS, LABEL
+from loanscope.session import materialize
 from loanscope.sources.tables import load_tables
 
 METRICS_SCHEMA = StructType(
@@ -84,7 +85,12 @@ def run_chi_square_category_tests(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def fitted(spark: SparkSession, table: DataFrame) -> tuple[DataFrame, PipelineModel]:
-    frame = pipeline.model_frame(table)
+    """The model frame, computed once, and the model fitted on its training rows.
+
+    The frame is materialised because the fit, the split sizes and the
+    scoring all read it; recomputing it would rescan the whole history.
+    """
+    frame = materialize(pipeline.model_frame(table))
     return frame, pipeline.fit_model(frame)
 
 
@@ -127,8 +133,10 @@ def run_train_evaluate_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_date_parts_auc_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out score AUC with and without the four date parts as inputs."""
-    frame = pipeline.model_frame(training_table(spark, data_dir)).withColumns(
-        {c: F.col(c).cast("double") for c in DATE_PART_COLUMNS}
+    frame = materialize(
+        pipeline.model_frame(training_table(spark, data_dir)).withColumns(
+            {c: F.col(c).cast("double") for c in DATE_PART_COLUMNS}
+        )
     )
     base = pipeline.fit_model(frame)
     dated = pipeline.fit_model(frame, extra_numeric=DATE_PART_COLUMNS)
@@ -153,7 +161,7 @@ def run_model_calibration_by_decile(spark: SparkSession, data_dir: str) -> DataF
 
 def run_one_hot_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training-table row as the model's dense feature array."""
-    frame = pipeline.model_frame(training_table(spark, data_dir))
+    frame = materialize(pipeline.model_frame(training_table(spark, data_dir)))
     model = pipeline.fit_features(frame)
     return model.transform(frame).select(
         "id", "is_train", vector_to_array("features").alias("features")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.storagelevel import StorageLevel
 
 
 def build_session(
@@ -55,6 +56,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once and cut its lineage for the reads that follow.
+
+    With a cluster checkpoint folder the rows are checkpointed there, so a
+    lost executor costs a re-read, not a recomputation; otherwise they are
+    persisted in memory and on local disk.
+    """
+    spark = df.sparkSession
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if path:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(path)
+        return df.checkpoint()
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the shared checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
