@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.storagelevel import StorageLevel
 
 
 def build_session(
@@ -41,35 +42,35 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from `spark.checkpoint.dir`.
+    """The shared folder for restartable progress and intermediate tables.
 
-    Restartable jobs keep their progress and intermediate tables below it, so
-    it must be storage every executor and a restarted driver can reach.
+    On a cluster `spark.checkpoint.dir` must name storage that every executor
+    and a restarted driver can reach.  A session that runs in one process may
+    leave it unset and gets a new temporary folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an object-store or HDFS folder)"
-        )
-    spark.sparkContext.setCheckpointDir(path)
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "(for example an object-store or HDFS folder)"
+            )
+        path = tempfile.mkdtemp(prefix="run-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once and cut its lineage for the reads that follow.
 
-    With a cluster checkpoint folder the rows are checkpointed there, so a
-    lost executor costs a re-read, not a recomputation; otherwise they are
-    persisted in memory and on local disk.
+    The rows are written to the shared folder, so a lost executor costs a
+    re-read, not a recomputation.
     """
-    spark = df.sparkSession
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if path:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(path)
-        return df.checkpoint()
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    folder = scratch_folder(df.sparkSession, "materialized")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
