@@ -63,10 +63,11 @@ class TextEncoder:
     def _encode_batch(self, texts: list[str]) -> Iterator[bytes]:
         cut = [_cut(t) for t in texts]
         heads = [pieces.pop(0) for pieces in cut]  # no space stands before the first piece
-        new = set().union(*cut).difference(self._known)
+        new = set().union(*cut)
         if len(self._known) + len(new) > REMEMBERED:
-            self._known.clear()
-            new = set().union(*cut)
+            # Pieces that this batch has as well are the common ones.
+            self._known = {piece: self._known[piece] for piece in new & self._known.keys()}
+        new.difference_update(self._known)
         for piece in new:
             self._known[piece] = self._piece_ids(piece)
         known = self._known
