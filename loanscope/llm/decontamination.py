@@ -22,7 +22,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanscope.llm.words import PUNCTUATION, WHITE_SPACE, byte_values, prefix_hashes, run_hashes, word_hashes
@@ -151,17 +152,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     return found
 
 
+def has_no_leak(text: Column, block: Broadcast, coverage: float) -> Column:
+    @F.pandas_udf("boolean")
+    def clean(texts: pd.Series) -> pd.Series:
+        words = text_words(pa.array(texts, pa.string(), from_pandas=True))
+        return pd.Series([next(block.value.leaks(w, coverage), None) is None for w in words], dtype=bool)
+
+    return clean(text)
+
+
 def clean_documents(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """The documents, unchanged, that contain no benchmark item."""
     for block in benchmark_blocks(benchmark):
-        shared = docs.sparkSession.sparkContext.broadcast(block)
-
-        @F.pandas_udf("boolean")
-        def clean(texts: pd.Series, shared=shared) -> pd.Series:
-            words = text_words(pa.array(texts, pa.string(), from_pandas=True))
-            return pd.Series([next(shared.value.leaks(w, coverage), None) is None for w in words])
-
-        docs = docs.where(clean("text"))
+        docs = docs.where(has_no_leak(F.col("text"), docs.sparkSession.sparkContext.broadcast(block), coverage))
     return docs
 
 

@@ -118,7 +118,7 @@ def id_filter(ids: DataFrame) -> np.ndarray:
 
 
 def chosen_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
-    """key and tokens of the sets in `chosen`, read from the one document each names.
+    """key and sorted tokens of the sets in `chosen`, read from the one document each names.
 
     A bit table keeps most other texts from being hashed again; the join
     removes those that slip through it.
@@ -130,7 +130,7 @@ def chosen_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
             bit = batch.column(2).to_numpy()
             named = table.value[bit // 64] >> (bit % 64).astype(np.uint64) & np.uint64(1)
             batch = batch.filter(pa.array(named.astype(bool)))
-            sets = [t.view(np.int64) for t in document_sets(batch, words)]
+            sets = [np.sort(t.view(np.int64)) for t in document_sets(batch, words)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "tokens"])
 
     found = docs.withColumn("bit", _bit(F.col("doc_id"))).mapInArrow(read, "doc_id long, tokens array<long>")
