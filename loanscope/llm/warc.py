@@ -72,14 +72,12 @@ def record(page_id: int, url: str, payload: bytes, refers_to: int | None, date:
 
 
 def revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """page_id and refers_to of the pages whose payload another page stores."""
-    html = F.coalesce("html", F.lit(""))
-    digests = stored(
-        pages.where(F.octet_length(html) >= least_bytes).select("page_id", F.unhex(F.sha1(html.cast("binary"))).alias("digest")),
-        "page-digests",
-    )
+    """page_id, digest and refers_to of the payloads that a page with a larger id stores."""
+    html = F.coalesce("html", F.lit("")).cast("binary")
+    digests = pages.where(F.octet_length(html) >= least_bytes).select("page_id", F.unhex(F.sha1(html)).alias("digest"))
+    digests = stored(digests, "page-digests")
     repeated = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return digests.join(repeated, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    return digests.join(repeated, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to")
 
 
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, roll_bytes: int = ROLL_BYTES) -> dict:
@@ -91,15 +89,22 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, roll_byt
     part = F.size(F.filter(F.array(*map(F.lit, bounds.tolist())), lambda bound: bound < F.col("page_id")))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file, records = None, 0
+        file, records, marked, stored_by = None, 0, None, {}
         for batch in batches:
-            for number, page, url, html, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
+            for number, page, url, html, digest, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
+                if page != marked:
+                    marked, stored_by = page, {}
+                if html is None:
+                    stored_by[digest] = refers_to
+                    continue
                 if file is None:
-                    # Named by the first page and its place, so a repeated task writes the same names.
+                    # Named by its first page, so a repeated task writes the same names.
                     name, records = f"pages-{number:05d}-{page}.warc.gz", 0
                     file = CommittedFile(folder, name)
+                payload = html.encode()
+                refers_to = stored_by.get(hashlib.sha1(payload).digest()) if stored_by else None
                 packer = zlib.compressobj(6, zlib.DEFLATED, 31)
-                file.write(packer.compress(record(page, url, html.encode(), refers_to, DATE)) + packer.flush())
+                file.write(packer.compress(record(page, url, payload, refers_to, DATE)) + packer.flush())
                 records += 1
                 if file.size >= roll_bytes:
                     file.commit()
@@ -109,11 +114,12 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, roll_byt
             file.commit()
             yield pa.RecordBatch.from_pylist([{"name": name, "records": records, "bytes": file.size}], FILES)
 
+    # What a page revisits travels as a row of its own, sorted before the page, so html moves only once.
     written = (
-        pages.join(revisits(pages, least_bytes), "page_id", "left")
-        .select(part.alias("part"), "page_id", "url", "html", "refers_to")
+        pages.unionByName(revisits(pages, least_bytes), allowMissingColumns=True)
+        .select(part.alias("part"), "page_id", "url", "html", "digest", "refers_to")
         .repartitionById(len(bounds) + 1, "part")
-        .sortWithinPartitions("page_id", "url", "html")
+        .sortWithinPartitions("page_id", "html", "url")
         .mapInArrow(write, "name string, records long, bytes long")
     )
     manifest = {"files": [r.asDict() for r in sorted(stored(written, "archive-files").collect())]}
