@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanscope.llm import decontamination, exact_dedup, jaccard_join, packing, quality
-from loanscope.llm.storage import stored
+from loanscope.llm.storage import stored, without
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -23,13 +23,12 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each text, white space aside."""
-    return docs.join(exact_dedup.deduplicate(docs).where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti")
+    return without(docs, exact_dedup.deduplicate(docs).where(~F.col("kept")))
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first document of each component of near copies."""
-    copies = jaccard_join.jaccard_components(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    return without(docs, jaccard_join.jaccard_components(docs).where("doc_id != component_id"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

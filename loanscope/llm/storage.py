@@ -6,9 +6,12 @@ import uuid
 
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanscope.session import scratch_folder
 
+BROADCAST_IDS = 1_000_000
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write `df` to the shared folder and return a scan of what was written.
@@ -21,6 +24,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def without(docs: DataFrame, removed: DataFrame) -> DataFrame:
+    """The documents whose doc_id is not in `removed`.
+
+    A counted list of ids that is short enough goes to every executor, so the
+    texts stay where they are; a longer one is joined by a shuffle.
+    """
+    removed = stored(removed.select("doc_id"), "removed-ids")
+    few = removed.count() <= BROADCAST_IDS
+    return docs.join(F.broadcast(removed) if few else removed, "doc_id", "left_anti")
+
+
 def shared_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder for plain files, as a URI that every executor can open."""
     folder = scratch_folder(spark, purpose)

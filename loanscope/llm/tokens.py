@@ -18,8 +18,8 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks are th
 
 from tokenizers import Tokenizer
 
-REMEMBERED = 900_000
-BATCH_CHARS = 4_000_000
+REMEMBERED = 600_000
+BATCH_CHARS = 2_000_000
 
 _BREAK = re.compile(r"(?<=\S) ")
 _ASCII_SPACES = [c + " " for c in " \n\t\r\v\f\x1c\x1d\x1e\x1f"]
