@@ -16,8 +16,13 @@ def _digits(x: Column) -> Column:
 
 
 def read_double(c: Column | str) -> Column:
-    """Text or number read as a double; unreadable text gives null."""
-    return _col(c).cast("string").try_cast("double")
+    """Text read as a double: an optional sign, digits and at most one point.
+
+    Anything else gives null, also what Java reads as a number, such as
+    '3f', '12d', '0x1p3' or 'NaN'.
+    """
+    text = F.trim(_col(c))
+    return F.when(text.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"), text.try_cast("double"))
 
 
 def read_decimal_int(c: Column | str) -> Column:

@@ -106,19 +106,18 @@ def _chi2_sf(x: float, k: int) -> float:
     if z < a + 1:
         term = total = 1.0 / a
         ap = a
-        for _ in range(10_000):
+        while abs(term) >= abs(total) * 1e-15:
             ap += 1
             term *= z / ap
             total += term
-            if abs(term) < abs(total) * 1e-15:
-                break
         return max(0.0, 1.0 - total * math.exp(-z + a * math.log(z) - gln))
     tiny = 1e-300
     b = z + 1 - a
     c = 1 / tiny
     d = 1 / b
     h = d
-    for i in range(1, 10_000):
+    # Near x = k the fraction needs some multiple of sqrt(k) steps.
+    for i in range(1, 10_000 + 100 * math.isqrt(k)):
         an = -i * (i - a)
         b += 2
         d = an * d + b
@@ -130,6 +129,8 @@ def _chi2_sf(x: float, k: int) -> float:
         h *= delta
         if abs(delta - 1) < 1e-15:
             break
+    else:
+        raise ArithmeticError(f"no chi-square tail for {x} with {k} degrees of freedom")
     return math.exp(-z + a * math.log(z) - gln) * h
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 from pyspark.sql.window import Window
 
+from loanscope.functions.columns import read_double
 from loanscope.functions.split import train_flag
 from loanscope.operators.labels import annotate_training_table_sql
 from loanscope.operators.sql_text import decimal_int
@@ -18,7 +19,7 @@ def _as_number(df: DataFrame, name: str, kind: str):
     """Column `name` read as a decimal number, as double or truncated int."""
     c = F.col(name)
     if not isinstance(df.schema[name].dataType, NumericType):
-        c = F.trim(c).try_cast("double")
+        c = read_double(c)
     return c.try_cast(kind) if kind != "double" else c.cast("double")
 
 
@@ -53,17 +54,6 @@ def with_split(df: DataFrame) -> DataFrame:
     return df.withColumn("is_train", train_flag("id"))
 
 
-def random_split(df: DataFrame, train_share: float = 0.7, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """The original row-level random split, seeded.
-
-    Kept as an option: its membership changes with the input partitioning
-    and two rows of one loan can fall on different sides, which the id-hash
-    split of `with_split` avoids.
-    """
-    train, test = df.randomSplit([train_share, 1.0 - train_share], seed)
-    return train, test
-
-
 def model_columns(training_table: DataFrame) -> DataFrame:
     """The 18 model inputs and the label, in feature order."""
 

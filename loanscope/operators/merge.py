@@ -92,7 +92,7 @@ def merge_performance_history(performance: DataFrame, delivery_lines: DataFrame)
 
     Delivered rows are reduced in one aggregation: rows with a readable
     month compete per (id, month) and the latest arrival wins; a row without
-    one forms its own group (keyed by its file and line) and stays.  The
+    one, or without an id, forms its own group (its file and line) and stays.  The
     winners' loan-months then remove the consolidated rows they restate
     through an anti-join hash-partitioned on (id, month), so even the hot id
     spreads over its months.  Exact repeats of consolidated rows count once.
@@ -100,7 +100,7 @@ def merge_performance_history(performance: DataFrame, delivery_lines: DataFrame)
     cols = PERFORMANCE_COLUMNS + ["source_file"]
     delivered = delivered_history(delivery_lines).withColumn("month", month_start("reporting_period"))
     own_group = F.when(
-        F.col("month").isNull(), F.struct("source_file", "line_no", "delivered_at")
+        F.col("month").isNull() | F.col("id").isNull(), F.struct("source_file", "line_no", "delivered_at")
     ).alias("_own")
     winners = _winner(
         delivered.withColumn("_own", own_group),

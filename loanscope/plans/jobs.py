@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from loanscope.model import pipeline
-from loanscope.model.features import numeric_inputs
+from loanscope.model.features import model_columns, numeric_inputs
 from loanscope.operators import deliveries, labels, merge
 from loanscope.operators.labels import fill_missing
 from loanscope.plans import modeling
@@ -30,9 +30,9 @@ from loanscope.sources.deliveries import (
     parse_acquisition_lines,
     parse_history_lines,
 )
-from loanscope.sources.raw_files import scan_acquisition, scan_performance
+from loanscope.sources.raw_files import scan_acquisition, scan_parquet, scan_performance
 from loanscope.sources.sinks import write_csv, write_parquet
-from loanscope.sources.storage import is_complete, publish
+from loanscope.sources.storage import exists, is_complete, publish, read_current
 from loanscope.sources.tables import load_tables
 
 
@@ -156,6 +156,15 @@ def score_new_deliveries_job(
     return score_loans(saved, new_loans, ["source_file", "line_no", "id"])
 
 
+def input_fingerprint(*inputs: DataFrame) -> str:
+    """Row counts and order-free hashes of the inputs' whole contents."""
+    found = []
+    for df in inputs:
+        rows = df.agg(F.count("*").alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
+        found.append(f"{rows.n}:{rows.h}")
+    return " ".join(found)
+
+
 def end_to_end_job(
     spark: SparkSession,
     acquisition: DataFrame,
@@ -167,25 +176,33 @@ def end_to_end_job(
 ) -> DataFrame:
     """Merge deliveries, build the training table, fit, score and evaluate.
 
-    Stages write to `work_dir/<stage>`.  With `resume`, a stage whose output
-    is completely written is skipped, so a rerun after a stop continues at
-    the first stage without complete output; a stage left incomplete by the
-    stopped run is rewritten.  Without `resume`, existing targets fail unless
-    mode is "overwrite".  Each stage reads its inputs back from storage,
-    which also cuts the lineage between stages.
+    Stages write to `work_dir/<stage>`, after a record of the inputs.  With
+    `resume`, a rerun on the same inputs continues at the first stage without
+    complete output and redoes all that follow.  Otherwise an existing
+    `work_dir` fails, unless mode is "overwrite", which redoes everything.
+    Each stage reads its inputs back from storage, which also cuts the
+    lineage between stages.
     """
     root = work_dir.rstrip("/")
     paths = {n: f"{root}/{n}" for n in ("merged_loans", "merged_history", "training_table", "model", "predictions", "metrics")}
-
-    def target_mode(name: str, marker: str = "_SUCCESS") -> str | None:
-        if resume and is_complete(spark, paths[name], marker):
-            return None
-        return "overwrite" if (resume or mode == "overwrite") else mode
+    fingerprint = input_fingerprint(acquisition, performance, delivery_lines)
+    recorded = f"{root}/inputs"
+    same = is_complete(spark, recorded) and spark.read.parquet(recorded).first()[0] == fingerprint
+    redo = not (resume and same) or mode == "overwrite"
+    if redo:
+        if mode != "overwrite" and exists(spark, root):
+            raise FileExistsError(f"{root} holds another run; pass mode='overwrite' to replace it")
+        write_parquet(spark.createDataFrame([(fingerprint,)], "fingerprint string"), recorded, mode=mode)
+
+    def due(name: str, marker: str = "_SUCCESS") -> bool:
+        nonlocal redo
+        redo = redo or not is_complete(spark, paths[name], marker)
+        return redo
 
     def write(name: str, df_fn: Callable[[], DataFrame]) -> None:
-        m = target_mode(name)
-        if m is not None:
-            write_parquet(df_fn(), paths[name], mode=m)
+        # What is replaced here is this run's own, or was asked to be.
+        if due(name):
+            write_parquet(df_fn(), paths[name], mode="overwrite")
 
     write("merged_loans", lambda: merge.upsert_acquisition(acquisition, delivery_lines))
     write("merged_history", lambda: merge.merge_performance_history(performance, delivery_lines))
@@ -196,17 +213,73 @@ def end_to_end_job(
         ),
     )
     frame = pipeline.model_frame(spark.read.parquet(paths["training_table"]))
-    m = target_mode("model", "metadata/_SUCCESS")
-    if m is not None:
-        model = pipeline.fit_model(frame)
-        writer = model.write()
-        (writer.overwrite() if m == "overwrite" else writer).save(paths["model"])
+    if due("model", "metadata/_SUCCESS"):
+        pipeline.fit_model(frame).write().overwrite().save(paths["model"])
     model = PipelineModel.load(paths["model"])
     write("predictions", lambda: modeling.predict(frame, model))
     write("metrics", lambda: modeling.evaluate(spark, frame, model))
     return spark.read.parquet(paths["metrics"])
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The rows of `df` as a job stores them: in a new shared folder, read back."""
+    return df.sparkSession.read.parquet(write_parquet(df, f"{scratch_folder(df.sparkSession, name)}/{name}"))
+
+
+def run_extract_foreclosure_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Foreclosure events stored as Parquet."""
+    target = f"{scratch_folder(spark, 'extract')}/foreclosure_events"
+    return spark.read.parquet(extract_foreclosures_job(load_tables(spark, data_dir).performance, target))
+
+
+def run_upsert_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans merged with their deliveries and stored."""
+    t = load_tables(spark, data_dir)
+    return written(merge.upsert_acquisition(t.acquisition, t.delivery_lines), "merged_loans")
+
+
+def run_merge_performance_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History merged with its deliveries and stored."""
+    t = load_tables(spark, data_dir)
+    return written(merge.merge_performance_history(t.performance, t.delivery_lines), "merged_history")
+
+
+def run_refresh_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table rebuilt from merged tables, published and read as current."""
+    t, base = load_tables(spark, data_dir), scratch_folder(spark, "training-table")
+    refresh_training_job(t.acquisition, t.performance, t.delivery_lines, base)
+    return read_current(spark, base).drop("version")
+
+
+def run_reject_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed delivered lines with their reasons, stored as a quarantine."""
+    return written(deliveries.reject_malformed_lines(load_tables(spark, data_dir).delivery_lines), "quarantine")
+
+
+def run_scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table stored as several files and loaded by a path pattern."""
+    t, target = load_tables(spark, data_dir), f"{scratch_folder(spark, 'annotate')}/training_table"
+    return scan_parquet(spark, f"{annotate_job(t.acquisition, t.performance, target, files=4)}/*.parquet")
+
+
+def compact_job(spark: SparkSession, source: str, target: str, mode: str = "errorifexists") -> str:
+    """Rewrite the Parquet files below `source` as one file in `target`."""
+    return write_parquet(spark.read.parquet(source), target, mode=mode, files=1)
+
+
+def run_compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan records stored by delivery file, then rewritten as one file."""
+    root = scratch_folder(spark, "compact")
+    loans = load_tables(spark, data_dir).acquisition.withColumn("delivery", F.col("source_file"))
+    write_parquet(loans, f"{root}/many", partition_by=["delivery"])
+    return spark.read.parquet(compact_job(spark, f"{root}/many", f"{root}/one")).drop("delivery")
+
+
+def run_project_model_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's inputs and label for every training-table row."""
+    return model_columns(modeling.training_table(spark, data_dir))
+
+
 def run_job_annotate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The annotate job writing the training table to the shared folder, read back."""
     t = load_tables(spark, data_dir)

@@ -5,7 +5,6 @@ from loanscope.sources.raw_files import (
     scan_header_csv,
     scan_parquet,
     scan_performance,
-    union_frames,
 )
 from loanscope.sources.sinks import compact, write_csv, write_parquet
 from loanscope.sources.tables import LoanTables, load_tables
@@ -18,7 +17,6 @@ __all__ = [
     "scan_header_csv",
     "scan_parquet",
     "scan_performance",
-    "union_frames",
     "write_csv",
     "write_parquet",
 ]

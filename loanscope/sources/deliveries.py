@@ -87,7 +87,7 @@ def _fields(line: Column) -> Column:
 
 
 def _text(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, "\r\\z", "")
 
 
 def _is_null_token(v: Column) -> Column:

@@ -8,7 +8,6 @@ a glob or a list: one scan reads all matching files as a UNION ALL.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -56,10 +55,16 @@ def scan_performance(spark: SparkSession, paths: str | Sequence[str], **options)
 
 
 def scan_header_csv(
-    spark: SparkSession, paths: str | Sequence[str], schema: StructType | str | None = None
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    schema: StructType | str | None = None,
+    null_value: str = "NA",
 ) -> DataFrame:
-    """Comma-separated files with a header.  Without a schema every column is text."""
-    reader = spark.read.option("header", "true")
+    """Comma-separated files with a header.  Without a schema every column is text.
+
+    `null_value` marks nulls; with an empty one, empty text reads as null too.
+    """
+    reader = spark.read.option("header", "true").option("nullValue", null_value)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(_paths(paths))
@@ -68,8 +73,3 @@ def scan_header_csv(
 def scan_parquet(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Parquet files by path or glob."""
     return spark.read.parquet(*_paths(paths))
-
-
-def union_frames(frames: Sequence[DataFrame]) -> DataFrame:
-    """UNION ALL by column name; duplicates stay."""
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -36,13 +36,16 @@ def write_csv(
     mode: str = "errorifexists",
     header: bool = True,
     sep: str = ",",
+    null_value: str = "NA",
     files: int | None = None,
 ) -> str:
+    """Text with a header; nulls are written as `null_value`, so empty text stays apart."""
     (
         compact(df, files)
         .write.mode(mode)
         .option("header", header)
         .option("sep", sep)
+        .option("nullValue", null_value)
         # Keep text exactly: the CSV writer trims blanks unless told not to.
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -25,7 +25,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -33,6 +32,7 @@ from pyspark.sql.window import Window
 from loanscope.functions.columns import is_foreclosure, month_start, whole_number
 from loanscope.schemas import DELIVERY_LINES_SCHEMA
 from loanscope.sources.deliveries import bad_lines, check_lines, parse_history_lines
+from loanscope.sources.storage import exists
 
 # Lines older than the latest month seen, less this many months, are late.
 WATERMARK_MONTHS = 2
@@ -47,10 +47,9 @@ def _empty(spark: SparkSession, ddl: str) -> DataFrame:
 def _prior(spark: SparkSession, root: str, table: str, batch_id: int, ddl: str) -> DataFrame:
     """Rows of `table` written by batches before `batch_id` (empty when none)."""
     schema = ddl + ", batch_id int"
-    try:
-        df = spark.read.schema(schema).option("basePath", f"{root}/{table}").parquet(f"{root}/{table}")
-    except AnalysisException:
+    if not exists(spark, f"{root}/{table}"):
         return _empty(spark, schema)
+    df = spark.read.schema(schema).option("basePath", f"{root}/{table}").parquet(f"{root}/{table}")
     return df.where(F.col("batch_id") < batch_id)
 
 

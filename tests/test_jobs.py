@@ -60,8 +60,42 @@ def test_end_to_end_resumes_after_a_stop(spark, sf001):
     assert os.path.getmtime(f"{work}/training_table/_SUCCESS") == mtime
     assert (again.n_train, again.n_test, again.test_positives) == (first.n_train, first.n_test, first.test_positives)
     assert abs(again.auc_score - first.auc_score) < 1e-12
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileExistsError):
         jobs.end_to_end_job(spark, t.acquisition, t.performance, t.delivery_lines, work, resume=False)
+    # Other inputs never give the stored results.
+    half = t.acquisition.where("id % 2 = 0")
+    with pytest.raises(FileExistsError):
+        jobs.end_to_end_job(spark, half, t.performance, t.delivery_lines, work)
+    changed = jobs.end_to_end_job(spark, half, t.performance, t.delivery_lines, work, mode="overwrite").first()
+    assert changed.n_train < first.n_train
+
+
+def test_compacting_keeps_rows_in_one_file(spark, sf001):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.createDataFrame([(1, ""), (2, None), (2, None), (3, " É ")], "id long, v string")
+    rows.repartition(3).write.parquet(f"{work}/many")
+    target = jobs.compact_job(spark, f"{work}/many", f"{work}/one")
+    assert len([f for f in os.listdir(target) if f.endswith(".parquet")]) == 1
+    assert sorted(map(str, spark.read.parquet(target).collect())) == sorted(map(str, rows.collect()))
+    with pytest.raises(AnalysisException):
+        jobs.compact_job(spark, f"{work}/many", target)
+    loans = jobs.run_compact_files(spark, sf001)
+    assert loans.exceptAll(load_tables(spark, sf001).acquisition).isEmpty()
+    assert jobs.run_scan_parquet(spark, sf001).count() == jobs.run_project_model_columns(spark, sf001).count()
+
+
+def test_numbers_are_read_strictly(spark):
+    from loanscope.functions import date_part
+
+    rows = spark.createDataFrame([(t,) for t in ("03/2012", "3f/2012", "12d/1", "0x1p3/1", "NaN/1", "1.5/1")], "t string")
+    assert [r[0] for r in rows.select(date_part("t", 0)).collect()] == [3, None, None, None, None, 1]
+
+
+def test_one_carriage_return_is_removed(spark):
+    from loanscope.sources.deliveries import _text
+
+    rows = spark.createDataFrame([("a\r",), ("a\r\r",), ("a",)], "t string")
+    assert [r[0] for r in rows.select(_text(rows.t)).collect()] == ["a", "a\r", "a"]
 
 
 def test_assemble_deliveries_writes_loans_events_and_quarantine(spark, sf001):
