@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from loanscope.llm.components import connected_components
 from loanscope.llm.storage import stored
-from loanscope.llm.words import byte_values, mixed, shingles, word_hashes
+from loanscope.llm.words import byte_values, in_slices, mixed, shingles, word_hashes
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -57,7 +57,7 @@ def shingle_counts(docs: DataFrame, words: int) -> DataFrame:
     """doc_id, n_shingles and the set's key, null where there are no shingles."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = [(len(t), set_key(t) if len(t) else None) for t in document_sets(batch, words)]
             sizes, keys = zip(*rows) if rows else ((), ())
             yield pa.RecordBatch.from_arrays(
@@ -71,7 +71,7 @@ def shingle_rows(docs: DataFrame, words: int, one_in: int) -> DataFrame:
     """A row (token, key) for each shingle of each document whose hash is divisible by `one_in`."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             tokens, keys = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
             for found in document_sets(batch, words):
                 chosen = found[found % np.uint64(one_in) == 0]
@@ -126,7 +126,7 @@ def chosen_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
     table = docs.sparkSession.sparkContext.broadcast(id_filter(chosen))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             bit = batch.column(2).to_numpy()
             named = table.value[bit // 64] >> (bit % 64).astype(np.uint64) & np.uint64(1)
             batch = batch.filter(pa.array(named.astype(bool)))
