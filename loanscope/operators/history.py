@@ -176,22 +176,31 @@ def _bucket(c):
     return F.when(c >= 6, F.lit("6+")).otherwise(c.cast("string"))
 
 
-def delinquency_roll_rates(performance: DataFrame) -> DataFrame:
-    """Month-to-month transitions between delinquency buckets and their shares.
+def _transitions(performance: DataFrame) -> DataFrame:
+    """(id, from_bucket, to_bucket) for every two consecutive months of a loan.
 
-    Consecutive months pair up through an equi-join on (id, month + 1),
-    which hash-partitions on both keys, so even a loan with a very long or
-    duplicated history is spread over many tasks.
+    History is read and folded once; the window then sees one row per month
+    of a loan, which is few even for an id with a large share of all rows.
     """
-    s = loan_month_status(performance)
-    a = s.select("id", F.col("month").alias("m0"), _bucket(F.col("status")).alias("from_bucket"))
-    b = s.select(
-        "id",
-        F.add_months(F.col("month"), -1).alias("m0"),
-        _bucket(F.col("status")).alias("to_bucket"),
+    by_loan = Window.partitionBy("id").orderBy("month")
+    return (
+        loan_month_status(performance)
+        .where(F.col("id").isNotNull())
+        .select(
+            "id",
+            _bucket(F.col("status")).alias("from_bucket"),
+            _bucket(F.lead("status").over(by_loan)).alias("to_bucket"),
+            (F.lead("month").over(by_loan) == F.add_months("month", 1)).alias("consecutive"),
+        )
+        .where("consecutive")
+        .drop("consecutive")
     )
+
+
+def delinquency_roll_rates(performance: DataFrame) -> DataFrame:
+    """Month-to-month transitions between delinquency buckets and their shares."""
     counts = (
-        a.join(b, ["id", "m0"])
+        _transitions(performance)
         .groupBy("from_bucket", "to_bucket")
         .agg(F.count(F.lit(1)).cast("bigint").alias("transitions"))
     )
@@ -231,15 +240,8 @@ def delinquency_roll_rates_by_vintage(acquisition: DataFrame, performance: DataF
         .agg(F.max(vintage_year("origination_date")).alias("vintage"))
         .where(F.col("vintage").isNotNull())
     )
-    s = loan_month_status(performance)
-    a = s.select("id", F.col("month").alias("m0"), _bucket(F.col("status")).alias("from_bucket"))
-    b = s.select(
-        "id",
-        F.add_months(F.col("month"), -1).alias("m0"),
-        _bucket(F.col("status")).alias("to_bucket"),
-    )
     counts = (
-        a.join(b, ["id", "m0"])
+        _transitions(performance)
         .groupBy("id", "from_bucket", "to_bucket")
         .agg(F.count(F.lit(1)).alias("n"))
         .join(vint, "id")

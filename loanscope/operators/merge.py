@@ -189,6 +189,11 @@ _ACQ_COLS = ACQUISITION_COLUMNS + ["source_file"]
 _PERF_COLS = PERFORMANCE_COLUMNS + ["source_file"]
 
 
+def consolidated_winners_sql() -> str:
+    return f"""SELECT {', '.join(_ACQ_COLS)} FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY
+         {_quarter_key_sql()} DESC NULLS LAST, {_desc(_ACQ_COLS)}) AS rn FROM acquisition) WHERE rn = 1"""
+
+
 def _winners_sql() -> str:
     """DuckDB CTEs `dw` (delivered winners) and `cw` (consolidated winners)."""
 
@@ -197,8 +202,7 @@ d AS (SELECT {bound_fields_sql(ACQUISITION_FIELDS)}, source_file, line_no, deliv
       FROM c WHERE reason IS NULL AND kind = 'acquisition'),
 dw AS (SELECT {', '.join(_ACQ_COLS)} FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY
          {_desc(['delivered_at', 'line_no'] + _ACQ_COLS)}) AS rn FROM d WHERE id IS NOT NULL) WHERE rn = 1),
-cw AS (SELECT {', '.join(_ACQ_COLS)} FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY
-         {_quarter_key_sql()} DESC NULLS LAST, {_desc(_ACQ_COLS)}) AS rn FROM acquisition) WHERE rn = 1)"""
+cw AS ({consolidated_winners_sql()})"""
 
 
 UPSERT_ACQUISITION_SQL = f"""

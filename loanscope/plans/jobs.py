@@ -18,7 +18,7 @@ from pyspark.storagelevel import StorageLevel
 
 from loanscope.model import pipeline
 from loanscope.model.features import model_columns, numeric_inputs
-from loanscope.operators import deliveries, labels, merge
+from loanscope.operators import deliveries, labels, loan_months, merge
 from loanscope.operators.labels import fill_missing
 from loanscope.plans import modeling
 from loanscope.schemas import ACQUISITION_COLUMNS
@@ -79,6 +79,19 @@ def assemble_deliveries_job(
         checked.unpersist()
 
 
+def parse_history_job(delivery_lines: DataFrame, output_dir: str, mode: str = "errorifexists") -> dict[str, str]:
+    """Delivered history lines to typed rows and a quarantine (Parquet).
+
+    Each output appears only once completely written, so a run that was
+    stopped is repeated with mode="overwrite" and neither loses nor repeats lines.
+    """
+    checked = check_lines(latest_deliveries(delivery_lines))
+    return {
+        "history": write_parquet(parse_history_lines(checked), f"{output_dir}/history", mode=mode),
+        "quarantine": write_parquet(bad_lines(checked), f"{output_dir}/quarantine", mode=mode),
+    }
+
+
 def extract_foreclosures_job(
     performance: DataFrame, path: str, mode: str = "errorifexists", files: int | None = None
 ) -> str:
@@ -251,6 +264,24 @@ def run_refresh_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current(spark, base).drop("version")
 
 
+def run_early_warning_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loan-month table of an early-warning model, stored."""
+    t = load_tables(spark, data_dir)
+    return written(loan_months.early_warning_panel(t.acquisition, t.performance), "early_warning_panel")
+
+
+def run_assemble_raw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered loans, stored beside their foreclosure events and the quarantine."""
+    lines, target = load_tables(spark, data_dir).delivery_lines, f"{scratch_folder(spark, 'assemble')}/assembled"
+    return spark.read.parquet(assemble_deliveries_job(lines, target)["loans"])
+
+
+def run_parse_performance_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered history rows, stored beside the quarantine."""
+    lines, target = load_tables(spark, data_dir).delivery_lines, f"{scratch_folder(spark, 'parse')}/parsed"
+    return spark.read.parquet(parse_history_job(lines, target)["history"])
+
+
 def run_reject_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed delivered lines with their reasons, stored as a quarantine."""
     return written(deliveries.reject_malformed_lines(load_tables(spark, data_dir).delivery_lines), "quarantine")

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanscope.operators import approx, history, losses, quality, rates
+from loanscope.operators import approx, history, loan_months, losses, quality, rates
 from loanscope.sources.tables import load_tables
 
 
@@ -179,3 +179,12 @@ def run_early_payment_defaults_by_vintage(spark: SparkSession, data_dir: str) ->
 def run_delinquency_roll_rates_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return history.delinquency_roll_rates_by_vintage(t.acquisition, t.performance)
+
+
+def run_delinquency_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loan_months.delinquency_spells(load_tables(spark, data_dir).performance)
+
+
+def run_missing_history_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return loan_months.missing_history_months(t.performance, t.delivery_lines)

@@ -144,3 +144,14 @@ def test_stream_processor_runs_continuously(spark):
         query.stop()
     time.sleep(0.1)
     assert spark.read.parquet(f"{root}/state/history").count() == 1
+
+
+def test_parsed_history_fails_on_an_existing_target_and_reruns_whole(spark, sf001, scratch):
+    lines = load_tables(spark, sf001).delivery_lines
+    target = f"{scratch}/parsed-history"
+    count = spark.read.parquet(jobs.parse_history_job(lines, target)["history"]).count()
+    with pytest.raises(AnalysisException):
+        jobs.parse_history_job(lines, target)
+    again = jobs.parse_history_job(lines, target, mode="overwrite")
+    assert spark.read.parquet(again["history"]).count() == count > 0
+    assert spark.read.parquet(again["quarantine"]).count() > 0

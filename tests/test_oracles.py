@@ -4,9 +4,9 @@ import pytest
 
 from helpers import assert_same
 from loanscope.model import features
-from loanscope.operators import deliveries, history, labels, losses, merge, quality, rates
+from loanscope.operators import deliveries, history, labels, loan_months, losses, merge, quality, rates
 from loanscope.plans import deliveries as delivery_jobs
-from loanscope.plans import modeling, reports
+from loanscope.plans import jobs, modeling, reports
 
 CASES = {
     "history_rows_per_loan": (reports, history.HISTORY_ROWS_PER_LOAN_SQL),
@@ -15,6 +15,9 @@ CASES = {
     "monthly_portfolio_summary": (reports, history.MONTHLY_PORTFOLIO_SUMMARY_SQL),
     "delinquency_roll_rates": (reports, history.DELINQUENCY_ROLL_RATES_SQL),
     "delinquency_roll_rates_by_vintage": (reports, history.DELINQUENCY_ROLL_RATES_BY_VINTAGE_SQL),
+    "delinquency_spells": (reports, loan_months.DELINQUENCY_SPELLS_SQL),
+    "missing_history_months": (reports, loan_months.MISSING_HISTORY_MONTHS_SQL),
+    "early_warning_panel": (jobs, loan_months.EARLY_WARNING_PANEL_SQL),
     "delinquency_to_foreclosure_lag": (reports, history.DELINQUENCY_TO_FORECLOSURE_LAG_SQL),
     "duplicate_history_keys": (reports, history.DUPLICATE_HISTORY_KEYS_SQL),
     "top_history_ids": (reports, history.TOP_HISTORY_IDS_SQL),

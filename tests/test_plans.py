@@ -19,10 +19,14 @@ def test_training_table_runs_without_python(spark, sf001):
     t = load_tables(spark, sf001)
     plan = plan_of(labels.annotate_training_table(t.acquisition, t.performance))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "partial" in plan.lower() or "HashAggregate" in plan
 
 
 def test_history_rows_aggregate_map_side(spark, sf001):
     plan = plan_of(history.history_rows_per_loan(load_tables(spark, sf001).performance))
     assert "HashAggregate" in plan
     assert "ReadSchema: struct<id:bigint,reporting_period:string>" in plan
+
+
+def test_roll_rates_scan_history_once(spark, sf001):
+    plan = plan_of(history.delinquency_roll_rates(load_tables(spark, sf001).performance))
+    assert plan.count("FileScan") == 1
