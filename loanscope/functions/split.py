@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from loanscope.schemas import SPLIT_SALT, TRAIN_PERCENT
 
 
-def hash_bucket(id_col: Column | str = "id", salt: str = SPLIT_SALT) -> Column:
-    """0..99: the first 8 hex digits of md5('<salt>:<id>') as an unsigned int, mod 100."""
+def hash_bucket(id_col: Column | str = "id", salt: str = SPLIT_SALT, buckets: int = 100) -> Column:
+    """The first 8 hex digits of md5('<salt>:<id>') as an unsigned int, modulo `buckets`."""
     c = F.col(id_col) if isinstance(id_col, str) else id_col
     digest = F.md5(F.concat(F.lit(f"{salt}:"), c.cast("string")))
-    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100).cast("int")
+    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % buckets).cast("int")
 
 
 def train_flag(

@@ -27,7 +27,7 @@ def model_feature_casts(acquisition: DataFrame) -> DataFrame:
     """Numeric copies of the eleven numeric inputs; nothing is filled.
 
     insurance_percentage gets both the double the model uses and the
-    truncated integer the original jobs used.
+    truncated integer, for models that were fitted on it.
     """
     cols = [F.col("id")]
     for source, (target, kind) in FEATURE_CASTS.items():

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from loanscope.model.features import numeric_inputs, with_split
-from loanscope.schemas import CATEGORICAL_FEATURES, FEATURE_CASTS, FEATURE_ORDER, LABEL
+from loanscope.schemas import CATEGORICAL_FEATURES, FEATURE_CASTS, FEATURE_ORDER, LABEL, NUMERIC_FEATURES
 
 LABEL_DOUBLE = "label"
+MODEL_INPUTS = CATEGORICAL_FEATURES + [FEATURE_CASTS[c][0] for c in NUMERIC_FEATURES]
 
 
 def _index_col(c: str) -> str:
@@ -51,20 +52,22 @@ def feature_stages(extra_numeric: list[str] | None = None) -> list:
     return [indexer, encoder, assembler]
 
 
-def model_frame(training_table: DataFrame) -> DataFrame:
-    """Training-table rows with numeric inputs, the double label and the split."""
-    return with_split(numeric_inputs(training_table)).withColumn(
-        LABEL_DOUBLE, F.col(LABEL).cast("double")
-    )
+def model_frame(training_table: DataFrame, more: list[str] | None = None) -> DataFrame:
+    """What the model reads of each training-table row, and the columns named in `more`.
+
+    That is the id, the label (also as a double), the split and the 18 inputs.
+    """
+    frame = with_split(numeric_inputs(training_table)).withColumn(LABEL_DOUBLE, F.col(LABEL).cast("double"))
+    return frame.select("id", LABEL, LABEL_DOUBLE, "is_train", *MODEL_INPUTS, *(more or []))
 
 
-def logistic_regression() -> LogisticRegression:
+def logistic_regression(reg_param: float = 0.0) -> LogisticRegression:
     return LogisticRegression(
         featuresCol="features",
         labelCol=LABEL_DOUBLE,
         fitIntercept=True,
         standardization=True,
-        regParam=0.0,
+        regParam=reg_param,
         elasticNetParam=0.0,
         maxIter=100,
         tol=1e-6,
@@ -78,8 +81,7 @@ def fit_model(frame: DataFrame, extra_numeric: list[str] | None = None) -> Pipel
     fit, which reads them once for the vocabulary and once per optimiser
     pass, and released afterwards.
     """
-    inputs = CATEGORICAL_FEATURES + [FEATURE_CASTS[c][0] for c in FEATURE_ORDER if c in FEATURE_CASTS]
-    keep = list(dict.fromkeys(inputs + list(extra_numeric or []) + [LABEL_DOUBLE]))
+    keep = MODEL_INPUTS + list(extra_numeric or []) + [LABEL_DOUBLE]
     train = frame.where(F.col("is_train")).select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stages = feature_stages(extra_numeric) + [logistic_regression()]

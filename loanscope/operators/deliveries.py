@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from loanscope.schemas import ACQUISITION_FIELDS, PERFORMANCE_FIELDS
 from loanscope.sources.deliveries import (
@@ -43,36 +44,31 @@ def delivered_foreclosure_events(delivery_lines: DataFrame) -> DataFrame:
 
 
 def delivery_file_report(delivery_lines: DataFrame) -> DataFrame:
-    """Per delivery: kind, line counts, distinct loans among good lines, re-delivery flag."""
-    checked = check_lines(delivery_lines)
+    """Per delivery: kind, line counts, distinct loans among good lines, re-delivery flag.
+
+    Lines are read and checked once: counted per delivery and loan, then
+    summed per delivery.  The window runs over one row per delivery.
+    """
     good = F.col("reason").isNull()
-    ident = F.when(good, F.get(F.col("fields"), F.lit(0)).try_cast("bigint"))
-    per_line = checked.select("source_file", "delivered_at", good.alias("good"), ident.alias("lid"))
-    loans = (
-        per_line.where(F.col("lid").isNotNull())
-        .select("source_file", "delivered_at", "lid")
-        .distinct()
-        .groupBy("source_file", "delivered_at")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("loans"))
-    )
-    counts = per_line.groupBy("source_file", "delivered_at").agg(
-        F.count(F.lit(1)).cast("bigint").alias("lines"),
-        F.count_if(F.col("good")).cast("bigint").alias("good_lines"),
-        F.count_if(~F.col("good")).cast("bigint").alias("bad_lines"),
+    loan = F.when(good, F.get(F.col("fields"), F.lit(0)).try_cast("bigint"))
+    per_loan = (
+        check_lines(delivery_lines)
+        .groupBy("source_file", "delivered_at", loan.alias("loan"))
+        .agg(F.count("*").alias("lines"), F.count_if(good).alias("good_lines"))
     )
-    first = delivery_lines.groupBy("source_file").agg(F.min("delivered_at").alias("_first"))
+    first = F.min("delivered_at").over(Window.partitionBy("source_file"))
     return (
-        counts.join(loans, ["source_file", "delivered_at"], "left")
-        .join(first, "source_file")
+        per_loan.groupBy("source_file", "delivered_at")
+        .agg(F.sum("lines").alias("lines"), F.sum("good_lines").alias("good_lines"), F.count("loan").alias("loans"))
         .select(
             "source_file",
             "delivered_at",
             file_kind("source_file").alias("kind"),
             "lines",
             "good_lines",
-            "bad_lines",
-            F.coalesce(F.col("loans"), F.lit(0).cast("bigint")).alias("loans"),
-            (F.col("delivered_at") > F.col("_first")).alias("redelivered"),
+            (F.col("lines") - F.col("good_lines")).alias("bad_lines"),
+            "loans",
+            (F.col("delivered_at") > first).alias("redelivered"),
         )
     )
 

@@ -22,8 +22,8 @@ def foreclosure_events(performance: DataFrame) -> DataFrame:
     """History narrowed to (id, foreclosure_date) where a date is present.
 
     Keeps every non-null value, empty and blank strings included, and every
-    repeat: the filter of the original assemble job.  Catalyst pushes the
-    null test into the Parquet scan and reads only the two columns.
+    repeat.  Catalyst pushes the null test into the Parquet scan and reads only
+    the two columns.
     """
     return performance.select("id", "foreclosure_date").where(
         F.col("foreclosure_date").isNotNull()
@@ -95,7 +95,7 @@ def annotate_training_table(acquisition: DataFrame, performance: DataFrame) -> D
 def annotate_with_event_fanout(
     acquisition: DataFrame, performance: DataFrame, chunk_rows: int = 100_000
 ) -> DataFrame:
-    """The original labelling: one output row per (acquisition row, event), or
+    """Labelling by event: one output row per (acquisition row, event), or
     one row when the loan has no event.
 
     Rather than joining against every raw event, which would send all events

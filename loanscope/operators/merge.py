@@ -21,6 +21,7 @@ from loanscope.schemas import (
     PERFORMANCE_COLUMNS,
     PERFORMANCE_FIELDS,
 )
+from loanscope.session import materialize
 from loanscope.sources.deliveries import (
     check_lines,
     latest_deliveries,
@@ -78,19 +79,23 @@ def delivered_winners(delivered: DataFrame) -> DataFrame:
 
 
 def upsert_acquisition(acquisition: DataFrame, delivery_lines: DataFrame) -> DataFrame:
-    """One current record per loan: a delivered line beats any consolidated row."""
+    """One current record per loan: a delivered line beats any consolidated row.
+
+    Both sides compete in one aggregation.  Delivered lines have an arrival
+    time, which any value beats null on; consolidated rows have a quarter.
+    """
     cols = ACQUISITION_COLUMNS + ["source_file"]
-    old = consolidated_winners(acquisition).select(F.lit(0).alias("_src"), *cols)
-    new = delivered_winners(delivered_acquisition(delivery_lines).where(F.col("id").isNotNull()))
-    new = new.select(F.lit(1).alias("_src"), *cols)
-    both = old.unionByName(new)
-    return _winner(both, ["id"], [F.col("_src")], cols)
+    new = delivered_acquisition(delivery_lines).where(F.col("id").isNotNull())
+    both = acquisition.select(*cols).unionByName(new, allowMissingColumns=True)
+    quarter = F.when(F.col("delivered_at").isNull(), quarter_key(F.col("source_file")))
+    return _winner(both, ["id"], [F.col("delivered_at"), F.col("line_no"), quarter] + [F.col(c) for c in cols], cols)
 
 
 def merge_performance_history(performance: DataFrame, delivery_lines: DataFrame) -> DataFrame:
     """Consolidated history with delivered loan-months replacing restated ones.
 
-    Delivered rows are reduced in one aggregation: rows with a readable
+    Delivered lines are checked and typed once, into a stored table that both
+    steps read.  They are reduced in one aggregation: rows with a readable
     month compete per (id, month) and the latest arrival wins; a row without
     one, or without an id, forms its own group (its file and line) and stays.  The
     winners' loan-months then remove the consolidated rows they restate
@@ -98,7 +103,7 @@ def merge_performance_history(performance: DataFrame, delivery_lines: DataFrame)
     spreads over its months.  Exact repeats of consolidated rows count once.
     """
     cols = PERFORMANCE_COLUMNS + ["source_file"]
-    delivered = delivered_history(delivery_lines).withColumn("month", month_start("reporting_period"))
+    delivered = materialize(delivered_history(delivery_lines).withColumn("month", month_start("reporting_period")))
     own_group = F.when(
         F.col("month").isNull() | F.col("id").isNull(), F.struct("source_file", "line_no", "delivered_at")
     ).alias("_own")

@@ -16,8 +16,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from loanscope.model import evaluation, features, pipeline
-from loanscope.operators import labels
+from loanscope.model import evaluation, features, pipeline, validation
+from loanscope.operators import deliveries, labels
 from loanscope.schemas import DATE_PART_COLUMNS, LABEL
 from loanscope.session import materialize
 from loanscope.sources.tables import load_tables
@@ -134,7 +134,7 @@ def run_train_evaluate_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_date_parts_auc_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out score AUC with and without the four date parts as inputs."""
     frame = materialize(
-        pipeline.model_frame(training_table(spark, data_dir)).withColumns(
+        pipeline.model_frame(training_table(spark, data_dir), DATE_PART_COLUMNS).withColumns(
             {c: F.col(c).cast("double") for c in DATE_PART_COLUMNS}
         )
     )
@@ -203,3 +203,17 @@ def _position_names(model: PipelineModel) -> list[str]:
 def run_fit_foreclosure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     _, model = fitted(spark, training_table(spark, data_dir))
     return coefficients(spark, model)
+
+
+def run_new_delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far delivered loans differ from the training table, per model input."""
+    delivered = deliveries.assemble_raw_deliveries(load_tables(spark, data_dir).delivery_lines)
+    return validation.input_drift(training_table(spark, data_dir), labels.fill_missing(delivered))
+
+
+def run_out_of_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.out_of_time(training_table(spark, data_dir))
+
+
+def run_tune_foreclosure_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.tune(training_table(spark, data_dir))

@@ -167,8 +167,8 @@ FEATURE_ORDER = [
 ]
 
 # Numeric copies made for the model: source column -> (new column, type).
-# insurance_percentage is read as double by default; the original jobs cast it
-# to an integer, which stays available as insurance_percentage_int.
+# insurance_percentage is read as double by default; its truncated integer
+# is available as insurance_percentage_int.
 FEATURE_CASTS: dict[str, tuple[str, str]] = {
     "interest_rate": ("interest_rate_double", "double"),
     "balance": ("balance_double", "double"),

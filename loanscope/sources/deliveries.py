@@ -117,10 +117,10 @@ def check_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"kind": kind, "reason": reason}).withColumn("fields", _fields(F.col("line")))
 
 
-def bad_lines(checked: DataFrame) -> DataFrame:
-    """The quarantine: every bad line with its reason."""
+def bad_lines(checked: DataFrame, *more: str) -> DataFrame:
+    """The quarantine: every bad line with its reason and the columns named in `more`."""
     return checked.where(F.col("reason").isNotNull()).select(
-        "source_file", "line_no", "line", "reason"
+        "source_file", "line_no", "line", "reason", *more
     )
 
 

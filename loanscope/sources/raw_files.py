@@ -30,7 +30,7 @@ def scan_delimited(
     """Headerless delimited files bound by position to `schema`.
 
     PERMISSIVE (the default) pads short rows with nulls and truncates long
-    ones, as the original jobs did; use `reject_malformed_lines` on the raw
+    ones; use `reject_malformed_lines` on the raw
     lines for a strict check, since column pruning hides malformed rows from
     the CSV reader.
     """

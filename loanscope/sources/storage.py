@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder; none when it does not exist."""
+    fs, p = _fs_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def is_complete(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> bool:
     """True when a Spark write to `path` committed (its success marker exists)."""
     return exists(spark, f"{path.rstrip('/')}/{marker}")

@@ -32,7 +32,7 @@ from pyspark.sql.window import Window
 from loanscope.functions.columns import is_foreclosure, month_start, whole_number
 from loanscope.schemas import DELIVERY_LINES_SCHEMA
 from loanscope.sources.deliveries import bad_lines, check_lines, parse_history_lines
-from loanscope.sources.storage import exists
+from loanscope.sources.storage import exists, folder_names, is_complete
 
 # Lines older than the latest month seen, less this many months, are late.
 WATERMARK_MONTHS = 2
@@ -53,10 +53,20 @@ def _prior(spark: SparkSession, root: str, table: str, batch_id: int, ddl: str)
     return df.where(F.col("batch_id") < batch_id)
 
 
-def _latest_snapshot(df: DataFrame) -> DataFrame:
-    """Rows of the highest batch_id present (a full snapshot table)."""
-    top = df.agg(F.max("batch_id").alias("batch_id"))
-    return df.join(top, "batch_id", "left_semi").drop("batch_id")
+def _latest_snapshot(spark: SparkSession, root: str, table: str, ddl: str, before: int | None = None) -> DataFrame:
+    """The newest complete snapshot of `table`, of a batch before `before` if given (empty when none).
+
+    Every batch writes a full snapshot, so only one folder is read.
+    """
+    batches = [
+        int(name.removeprefix("batch_id="))
+        for name in folder_names(spark, f"{root}/{table}")
+        if name.startswith("batch_id=") and is_complete(spark, f"{root}/{table}/{name}")
+    ]
+    batches = [b for b in batches if before is None or b < before]
+    if not batches:
+        return _empty(spark, ddl)
+    return spark.read.schema(ddl).parquet(f"{root}/{table}/batch_id={max(batches)}")
 
 
 def _write(df: DataFrame, root: str, table: str, batch_id: int, partition_by: str | None = None) -> None:
@@ -133,7 +143,7 @@ class DeliveryProcessor:
         lines = batch.join(accepted, ["source_file", "delivered_at"], "left_semi")
 
         checked = check_lines(lines)
-        _write(bad_lines(checked), root, "quarantine", batch_id)
+        _write(bad_lines(checked, "delivered_at"), root, "quarantine", batch_id)
         parsed = parse_history_lines(checked)
         _write(parsed, root, "history", batch_id)
         parsed = spark.read.parquet(f"{root}/history/batch_id={batch_id}").withColumn(
@@ -216,7 +226,7 @@ class DeliveryProcessor:
                 ).cast("bigint").alias("d6"),
             )
         )
-        counts = _latest_snapshot(_prior(spark, root, "counts", batch_id, _COUNT_DDL))
+        counts = _latest_snapshot(spark, root, "counts", _COUNT_DDL, before=batch_id)
         updated = counts.join(delta, "month", "full").select(
             "month",
             (F.coalesce("loans", F.lit(0)) + F.coalesce("dl", F.lit(0))).cast("bigint").alias("loans"),
@@ -231,7 +241,7 @@ class DeliveryProcessor:
         cols = ["month", "delivered_at", "line_no", "delinquency_status", "zero_balance_code",
                 "balance", "source_file"]
         candidates = parsed.where(F.col("month").isNotNull() & F.col("id").isNotNull()).select("id", *cols)
-        previous = _latest_snapshot(_prior(spark, root, "status", batch_id, _STATUS_DDL)).select("id", *cols)
+        previous = _latest_snapshot(spark, root, "status", _STATUS_DDL, before=batch_id).select("id", *cols)
         merged = (
             previous.unionByName(candidates)
             .groupBy("id")
@@ -247,6 +257,7 @@ def read_stream_history(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Every bad line of a first delivery, its reason and when it arrived."""
     return spark.read.parquet(f"{state_dir}/quarantine").drop("batch_id")
 
 
@@ -260,12 +271,12 @@ def read_late_lines(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def read_delinquency_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     """The latest running counts of loans and 60+ day delinquent loans per month."""
-    return _latest_snapshot(spark.read.parquet(f"{state_dir}/counts"))
+    return _latest_snapshot(spark, state_dir, "counts", _COUNT_DDL)
 
 
 def read_latest_status(spark: SparkSession, state_dir: str) -> DataFrame:
     """Each loan's latest status as of the last processed batch."""
-    status = _latest_snapshot(spark.read.parquet(f"{state_dir}/status"))
+    status = _latest_snapshot(spark, state_dir, "status", _STATUS_DDL)
     return status.select(
         "id", "month", "delinquency_status", "zero_balance_code", "balance", "source_file", "line_no"
     )

@@ -57,12 +57,13 @@ def results(spark, state):
 
 def test_stream_results_and_restarts(spark):
     once = results(spark, run(spark, [DELIVERIES]).state_dir)
-    restarted = results(spark, run(spark, [[d] for d in DELIVERIES]).state_dir)
-    assert once == restarted
+    state = run(spark, [[d] for d in DELIVERIES]).state_dir
+    assert once == results(spark, state)
+    assert all("batch_id=3/" in file for file in streaming.read_latest_status(spark, state).inputFiles())
 
     assert len(once["history"]) == 7
     assert all(r[-2] != "Performance_201701_000.txt" or r[0] != 9 for r in once["history"])
-    assert [r[:2] for r in once["quarantine"]] == [("Performance_201701_000.txt", 3)]
+    assert once["quarantine"] == [("Performance_201701_000.txt", 3, "bad|line", "field_count", D1[1])]
     assert [(r[0], r[1], r[2]) for r in once["alerts"]] == [(1, "05/2017", "Performance_201705_000.txt")]
     assert once["late"] == [("Performance_201706_000.txt", 2, 2, dt.date(2017, 2, 1), dt.date(2017, 3, 1))]
     counts = {r[0]: r[1:] for r in once["counts"]}
