@@ -8,8 +8,10 @@ holds the full digest and the row that won it.  A lookup computes bucket and
 slot, then compares all 32 bytes, so a digest that is not in the index is
 recognised as new.  New digests are grouped among themselves.
 
-Null texts count as empty.  Rows with equal winners' texts and no id are
-copies like any others.  Columns other than doc_id and text are not read.
+Null texts count as empty.  A doc_id stands for one document: rows that repeat
+it with the same text stay or go together.  Rows without an id lose to any copy
+that has one; copies of which none has an id all stay.  Columns other than
+doc_id and text are not read.
 """
 
 from __future__ import annotations
@@ -50,7 +52,7 @@ def text_digests(docs: DataFrame) -> DataFrame:
 
 def group_winners(digests: DataFrame) -> DataFrame:
     """Per digest the row with the longest text, then the smallest doc_id, and the group's size."""
-    best = F.max(F.struct("length", (-F.col("doc_id")).alias("minus_id")))
+    best = F.max(F.struct(F.col("doc_id").isNotNull().alias("named"), "length", (-F.col("doc_id")).alias("minus_id")))
     return (
         digests.groupBy("digest")
         .agg(best.alias("best"), F.count("*").alias("group_size"))

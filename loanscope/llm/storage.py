@@ -25,7 +25,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def without(docs: DataFrame, removed: DataFrame) -> DataFrame:
-    """The documents whose doc_id is not in `removed`.
+    """The documents whose doc_id is not in `removed`; those without an id stay.
 
     A counted list of ids that is short enough goes to every executor, so the
     texts stay where they are; a longer one is joined by a shuffle.

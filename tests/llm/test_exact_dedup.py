@@ -36,3 +36,14 @@ def test_new_batches_lose_what_history_has(make_docs):
     history = exact_dedup.group_winners(exact_dedup.text_digests(make_docs(TEXTS)))
     fresh = exact_dedup.new_texts(make_docs(["copy", "new", "n e w", "c", "other"], 1000), history)
     assert {r.doc_id for r in fresh.collect()} == {1002, 1004}
+
+
+def test_missing_and_repeated_ids(spark):
+    rows = [(None, "a  b"), (7, "ab"), (7, "ab"), (9, "a b"), (None, "c"), (None, "c "), (3, "d"), (3, "d")]
+    found = exact_dedup.deduplicate(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.keep_id or 0, r.group_size, r.kept) for r in found.collect()) == [
+        (0, 0, 2, True), (0, 0, 2, True), (0, 9, 4, False),
+        (3, 3, 2, True), (3, 3, 2, True),
+        (7, 9, 4, False), (7, 9, 4, False),
+        (9, 9, 4, True),
+    ]
