@@ -56,7 +56,8 @@ def _ascii_forms() -> dict[int, str]:
 
 
 _FORMS = _ascii_forms()
-_UNUSUAL_CHARACTER = re.compile("[\xa0\xaa\xad\xb2\xb3\xb9\xba\u0250-\U0010ffff]")  # all that is rewritten, and more
+# All that is rewritten, and more; the dotted and dotless i match 'i' when case is ignored.
+_UNUSUAL_CHARACTER = re.compile("[\xa0\xaa\xad\xb2\xb3\xb9\xba\u0130\u0131\u017f\u0250-\U0010ffff]")
 
 _DIGIT_WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
 _REWRITTEN = re.compile(
@@ -69,9 +70,12 @@ _REWRITTEN = re.compile(
     """,
     re.IGNORECASE | re.VERBOSE,
 )
-_AT_OR_DOT = ("dot", "at]", "at)", "at}", "at>", "at ]", "at )", "at }", "at >")
-_ADDRESS_AFTER_AT = re.compile(r"\sat\s+[a-z0-9-]+\.[a-z]", re.IGNORECASE)
-_DIGIT_WORD_IN_RUN = [sign for w in DIGIT_WORDS for sign in (f" {w} ", f" {w},", f"-{w}-")]
+# Every match that is rewritten holds one of these, in lower case.
+_SIGNS = (
+    re.compile(r"[\[({<]\s*(?:at|dot)\s*[\])}>]"),
+    re.compile(r"\s(?:dot\s|at\s+[a-z0-9-]+(?:\s+dot\s|\s*[\[({<]\s*dot|\.[a-z0-9-]))"),
+    re.compile(rf"{_DIGIT_WORD}[\s,-]*{_DIGIT_WORD}"),
+)
 
 
 def _passes_luhn(digits: str) -> bool:
@@ -176,13 +180,10 @@ class Normalised:
 
 
 def _may_be_disguised(text: str) -> bool:
-    """Cheap signs of anything that normalising would rewrite."""
+    """Whether the text has signs of anything that normalising would rewrite; never misses any."""
     lower = text.lower()
-    return (
-        any(sign in lower for sign in _AT_OR_DOT)
-        or any(sign in lower for sign in _DIGIT_WORD_IN_RUN)
-        or " at " in lower and _ADDRESS_AFTER_AT.search(lower) is not None
-        or not text.isascii() and _UNUSUAL_CHARACTER.search(text) is not None
+    return any(sign.search(lower) for sign in _SIGNS) or (
+        not text.isascii() and _UNUSUAL_CHARACTER.search(text) is not None
     )
 
 

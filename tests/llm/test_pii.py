@@ -42,6 +42,9 @@ def test_plain_identifiers_match_their_patterns(characters):
         ("call +one two three four five six seven eight nine", "phone", "+one two three four five six seven eight nine"),
         ("+４４ ２０ 7946 0958 x", "phone", "+４４ ２０ 7946 0958"),
         ("192 dot 168 dot 0 dot 1", "ip", "192 dot 168 dot 0 dot 1"),
+        ("mail alice at\nexample.com", "email", "alice at\nexample.com"),
+        ("call +one,two,three,four,five,six,seven,eight,nine", "phone", "+one,two,three,four,five,six,seven,eight,nine"),
+        ("+one\ntwo\nthree\nfour\nfive\nsix\nseven\neight\nnine", "phone", "+one\ntwo\nthree\nfour\nfive\nsix\nseven\neight\nnine"),
     ],
 )
 def test_disguised_identifiers_are_found_at_their_source(text, kind, found):
@@ -49,6 +52,20 @@ def test_disguised_identifiers_are_found_at_their_source(text, kind, found):
     assert (kind, found) in [(pii.KINDS[k], text[a:b]) for a, k, b in spans]
 
 
+def test_the_pre_test_skips_no_text_that_normalising_rewrites():
+    rng = random.Random(1)
+    # Fragments of disguised identifiers, put together at random for the test.
+    pieces = ["at", "AT", "dot", "Dot", "one", "Two", "sıx", "ſix", "a", "b.c", "7", "é", *" \n\t\u2028\xa0,-+.[](){}<>"]
+    rewritten = 0
+    for _ in range(50_000):
+        text = "".join(rng.choices(pieces, k=rng.randint(2, 9)))
+        if pii.Normalised(text).text != text:
+            rewritten += 1
+            assert pii._may_be_disguised(text), text
+    assert rewritten > 1000
+    assert all(pii._may_be_disguised(chr(c)) for c in pii._FORMS)
+
+
 def test_prose_has_none():
     assert not pii.disguised_spans("He was at home at one, two or three dots. A dot com boom at sea.", [])
 
