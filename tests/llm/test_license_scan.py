@@ -1,4 +1,17 @@
-from loanscope.llm.license_scan import scan_licences
+from loanscope.llm.license_scan import scan_licences, templates
+
+GPL_HEADER = """/* x.c
+ * Copyright (C) 2001 Nobody
+ *
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version {} of the License, or
+ * (at your option) any later version.
+ *
+ * This program comes WITHOUT ANY WARRANTY.  See the
+ * GNU General Public License for more details.
+ */
+int main;"""
 
 
 def test_own_statement_then_nearest_folder(spark):
@@ -25,5 +38,26 @@ def test_own_statement_then_nearest_folder(spark):
     }
 
 
+def test_statements_over_several_lines(spark):
+    mit = dict(templates())["MIT"]
+    full = {license: text for license, text in templates() if len(text) > 1200}
+    essay = "The men who went to the river with a license of the owner could take any of the fish in it. " * 30
+    cases = [
+        (GPL_HEADER.format(2), "GPL-2.0"),
+        (GPL_HEADER.format(3), "GPL-3.0"),
+        ("GNU GENERAL PUBLIC LICENSE\n   Version 2", "GPL-2.0"),
+        (" ".join(mit.split()), "MIT"),
+        (mit, "MIT"),
+        ("Some text goes before it\nLicensed under the Apache\nLicense, Version 2.0\nand more after.", "Apache-2.0"),
+        (essay, None),
+        *((text[400:], license) for license, text in full.items()),
+    ]
+    files = [(2 * i, f"{i}/LICENSE", text) for i, (text, _) in enumerate(cases)]
+    files += [(2 * i + 1, f"{i}/src/code.c", "int main;") for i in range(len(cases))]
+    found = scan_licences(spark.createDataFrame(files, "doc_id long, path string, text string")).collect()
+    assert len(full) == 5
+    assert {r.doc_id: r.license for r in found} == {2 * i + k: c[1] for i, c in enumerate(cases) for k in (0, 1)}
+
+
 def test_no_files(spark):
     assert scan_licences(spark.createDataFrame([], "doc_id long, path string, text string")).count() == 0
