@@ -121,7 +121,7 @@ def chosen_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
     """key and sorted tokens of the sets in `chosen`, read from the one document each names.
 
     A bit table keeps most other texts from being hashed again; the join
-    removes those that slip through it.
+    removes those that slip through it, and other texts under the same id.
     """
     table = docs.sparkSession.sparkContext.broadcast(id_filter(chosen))
 
@@ -131,10 +131,17 @@ def chosen_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
             named = table.value[bit // 64] >> (bit % 64).astype(np.uint64) & np.uint64(1)
             batch = batch.filter(pa.array(named.astype(bool)))
             sets = [np.sort(t.view(np.int64)) for t in document_sets(batch, words)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "tokens"])
+            keys = [set_key(t.view(np.uint64)) if len(t) else None for t in sets]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(keys, pa.int64()), pa.array(sets, pa.list_(pa.int64()))],
+                ["found_id", "found_key", "tokens"],
+            )
 
-    found = docs.withColumn("bit", _bit(F.col("doc_id"))).mapInArrow(read, "doc_id long, tokens array<long>")
-    return chosen.join(found, "doc_id").drop("doc_id").dropDuplicates(["key"])
+    found = docs.withColumn("bit", _bit(F.col("doc_id"))).mapInArrow(
+        read, "found_id long, found_key long, tokens array<long>"
+    )
+    same = (F.col("key") == F.col("found_key")) & F.col("doc_id").eqNullSafe(F.col("found_id"))
+    return chosen.join(found, same).drop("doc_id", "found_id", "found_key").dropDuplicates(["key"])
 
 
 def similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:

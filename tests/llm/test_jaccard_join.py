@@ -37,6 +37,23 @@ def test_components_equal_all_pairs(make_docs, words, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == components_by_pairs(texts, words, percent)
 
 
+def test_repeated_and_missing_ids_keep_their_own_texts(spark):
+    def text(name, last):
+        return " ".join([f"{name}{i}" for i in range(40)] + [last])
+
+    rows = [(None, text("n", "x")), (500, text("n", "y"))]
+    for i in range(8):
+        rows += [(i, text(f"a{i}_", "x")), (i, text(f"b{i}_", "x"))]
+        rows += [(100 + i, text(f"a{i}_", "y")), (200 + i, text(f"b{i}_", "y"))]
+    found = jaccard_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    assert {(r.doc_id, r.component_id) for r in found} == {
+        (None, 500),
+        (500, 500),
+        *((i + first, i) for i in range(8) for first in (0, 100, 200)),
+    }
+
+
 def test_no_documents(make_docs):
     assert jaccard_components(make_docs([])).count() == 0
 
