@@ -6,7 +6,7 @@ joined to it.  Greedy string tiling then covers the item: the longest run of
 words that both have and no tile covers yet is marked in both, again and
 again, until none of `SEED_WORDS` words is left.  Rolling Karp-Rabin hashes
 find each run.  An item is leaked when tiles cover a large enough share of it,
-in whatever order the document has them.
+in whatever order the document has them, or when one tile is long.
 
 The benchmark is taken in blocks of bounded size, each compared with all
 documents in one pass.  Items shorter than a seed must occur whole.  Null or
@@ -30,6 +30,7 @@ from loanscope.llm.words import PUNCTUATION, WHITE_SPACE, byte_values, prefix_ha
 
 SEED_WORDS = 5
 COVERAGE = 0.5
+LONG_TILE = 50  # words copied in one run that count whatever the item's length
 BLOCK_WORDS = 2_000_000
 FILTER_BITS = 24
 
@@ -114,7 +115,7 @@ class BenchmarkBlock:
             item_id, words = self.items[number]
             tiles = tile(words, document, min(SEED_WORDS, len(words)))
             covered = sum(length for _, _, length in tiles) / len(words)
-            if covered >= coverage:
+            if covered >= coverage or max((n for _, _, n in tiles), default=0) >= LONG_TILE:
                 yield item_id, covered, len(tiles)
 
 

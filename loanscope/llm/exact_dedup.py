@@ -1,4 +1,4 @@
-"""Exact deduplication through a minimal perfect hash of repeated texts.
+"""Exact deduplication through a minimal perfect hash of known texts.
 
 Texts are equal when they agree after white space is deleted; their SHA-256
 digest stands for them.  The history of distinct digests is kept as an index
@@ -8,6 +8,11 @@ holds the full digest and the row that won it.  A lookup computes bucket and
 slot, then compares all 32 bytes, so a digest that is not in the index is
 recognised as new.  New digests are grouped among themselves.
 
+A table is deduplicated as if half of its documents were history: the others
+are looked up, those whose text the history has join its groups, and the rest
+form groups of their own.  An index of the groups of several documents then
+tells every document which copy stays.
+
 Null texts count as empty.  A doc_id stands for one document: rows that repeat
 it with the same text stay or go together.  Rows without an id lose to any copy
 that has one; copies of which none has an id all stay.  Columns other than
@@ -52,11 +57,16 @@ def text_digests(docs: DataFrame) -> DataFrame:
 
 def group_winners(digests: DataFrame) -> DataFrame:
     """Per digest the row with the longest text, then the smallest doc_id, and the group's size."""
-    best = F.max(F.struct(F.col("doc_id").isNotNull().alias("named"), "length", (-F.col("doc_id")).alias("minus_id")))
+    return merged_groups(digests.select("digest", F.col("doc_id").alias("keep_id"), "length", F.lit(1).alias("group_size")))
+
+
+def merged_groups(groups: DataFrame) -> DataFrame:
+    """Groups of the same digest as one: digest, keep_id, length and group_size."""
+    best = F.max(F.struct(F.col("keep_id").isNotNull().alias("named"), "length", (-F.col("keep_id")).alias("minus_id")))
     return (
-        digests.groupBy("digest")
-        .agg(best.alias("best"), F.count("*").alias("group_size"))
-        .select("digest", (-F.col("best.minus_id")).alias("keep_id"), "group_size")
+        groups.groupBy("digest")
+        .agg(best.alias("best"), F.sum("group_size").alias("group_size"))
+        .select("digest", (-F.col("best.minus_id")).alias("keep_id"), "best.length", "group_size")
     )
 
 
@@ -132,15 +142,18 @@ def look_up(digests: DataFrame, index: DataFrame, distinct: int) -> DataFrame:
 
 
 def deduplicate(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, keep_id, group_size, kept, text_sha256.
-
-    The history is the table's own repeated digests; documents that it does
-    not hold have a text of their own and keep themselves.
-    """
+    """One row per document: doc_id, keep_id, group_size, kept, text_sha256."""
     digests = stored(text_digests(docs), "text-digests")
-    history = stored(group_winners(digests).where("group_size > 1"), "repeated-digests")
+    earlier = F.xxhash64("doc_id") % 2 == 0
+    history = stored(group_winners(digests.where(earlier)), "known-digests")
     distinct = history.count()
-    found = look_up(digests, build_index(history, distinct), distinct)
+    later = stored(look_up(digests.where(~earlier), build_index(history, distinct), distinct), "looked-up-digests")
+    repeats, fresh = (group_winners(later.where(c)) for c in ("found is not null", "found is null"))
+    groups = merged_groups(history.unionByName(repeats)).unionByName(fresh)
+
+    repeated = stored(groups.where("group_size > 1"), "repeated-digests")
+    distinct = repeated.count()
+    found = look_up(digests, build_index(repeated, distinct), distinct)
     keep_id = F.coalesce("found.keep_id", "doc_id")
     return found.select(
         "doc_id",

@@ -5,7 +5,8 @@ the TF-IDF vectors of their word pairs; a file has the licence of its best
 passage.  Passages are the paragraphs, so that a header counts as one however
 it is wrapped, and runs of one, two and four lines, for short statements amid
 other text; a licence file is also compared whole.  Files without a licence
-take that of the nearest folder above them whose licence file names one.
+also get that of the nearest folder above them whose licence file names one,
+in a column of its own.
 
 Licence files are those whose name begins with LICENSE, LICENCE or COPYING.
 If a folder has several, the closest match counts, then the first path.  Null
@@ -29,40 +30,52 @@ _GPL = (
     "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
     "License as published by the Free Software Foundation; either version {0} of the License, or (at your option) any "
     "later version.",
+    "under the terms of the GNU GPL v{0}",
+    "Identifier: GPL-{0}.0",
 )
-#: What the statements, headers and titles of common licences say.
+#: What the statements, headers and titles of common licences say.  Tags ("SPDX-License-Identifier: MIT") stand
+#: without the words that all of them begin with, so that the tag of another licence resembles none.
 STATEMENTS = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0", "Apache License 2.0"),
+    "Apache-2.0": (
+        "Licensed under the Apache License, Version 2.0",
+        "Apache License 2.0",
+        "Identifier: Apache-2.0",
+    ),
     "MIT": (
         "Released under the MIT License. Permission is hereby granted, free of charge",
         "Released under the MIT License",
         "MIT License",
+        "Identifier: MIT",
     ),
     "GPL-3.0": (*(s.format(3) for s in _GPL), "GNU General Public License Version 3, 29 June 2007"),
     "GPL-2.0": (*(s.format(2) for s in _GPL), "GNU General Public License Version 2, June 1991"),
     "BSD-3-Clause": (
         "Redistribution and use in source and binary forms are permitted under the BSD License",
         "Licensed under the BSD 3-Clause License",
+        "Identifier: BSD-3-Clause",
     ),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
         "Mozilla Public License, version 2.0",
+        "Identifier: MPL-2.0",
     ),
     "CC-BY-4.0": (
         "This work is licensed under a Creative Commons Attribution license, CC BY 4.0",
         "Creative Commons Attribution 4.0 International Public License",
         "Licensed under CC BY 4.0",
+        "Identifier: CC-BY-4.0",
     ),
     "CC-BY-NC-4.0": (
         "Licensed under a Creative Commons Attribution-NonCommercial license, CC BY-NC 4.0",
         "Creative Commons Attribution-NonCommercial 4.0 International Public License",
         "Licensed under CC BY-NC 4.0",
+        "Identifier: CC-BY-NC-4.0",
     ),
 }
 #: Licences whose full text is in the folder licences.
 FULL_TEXTS = ("Apache-2.0", "MIT", "GPL-3.0", "GPL-2.0", "BSD-3-Clause", "MPL-2.0")
 LEAST_COSINE = 0.4
-SPEAKS_OF_LICENCE = r"(?i)licen[cs]e|redistribut|permission is hereby"
+SPEAKS_OF_LICENCE = r"(?i)licen[cs]e|redistribut|permission is hereby|\bgpl\b"
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying)[^/]*$"
 BETWEEN_PARAGRAPHS = r"\n[^\p{L}\p{N}]*\n"
 
@@ -107,12 +120,14 @@ def terms(passage: Column) -> Column:
 
 
 def weighted(passages: DataFrame, idf: DataFrame) -> DataFrame:
-    """passage, term and weight of unit vectors; `passages` holds passage and terms."""
+    """passage, term and TF-IDF weight; `passages` holds passage and terms."""
     counts = passages.select("passage", F.explode("terms").alias("term")).groupBy("passage", "term")
     weights = counts.agg(F.count("*").alias("tf")).join(idf, "term")
-    weights = weights.select("passage", "term", (F.col("tf") * F.col("idf")).alias("weight"))
-    norms = weights.groupBy("passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    return weights.join(norms, "passage").select("passage", "term", (F.col("weight") / F.col("norm")).alias("weight"))
+    return weights.select("passage", "term", (F.col("tf") * F.col("idf")).alias("weight"))
+
+
+def norms(weights: DataFrame) -> DataFrame:
+    return weights.groupBy("passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
 
 
 def passage_licences(files: DataFrame) -> DataFrame:
@@ -121,7 +136,7 @@ def passage_licences(files: DataFrame) -> DataFrame:
     A term's weight falls with the number of passages that have it.
     """
     spark = files.sparkSession
-    found = files.select(F.explode("passages").alias("words")).groupBy(F.md5("words").alias("passage"))
+    found = files.select(F.explode("passages").alias("words")).groupBy(F.unhex(F.md5("words")).alias("passage"))
     found = found.agg(F.count("*").alias("files"), F.first("words").alias("words"))
     found = stored(found.select("passage", "files", terms(F.col("words")).alias("terms")), "licence-passages")
     known = [(license, i, text) for i, (license, text) in enumerate(templates())]
@@ -134,14 +149,17 @@ def passage_licences(files: DataFrame) -> DataFrame:
         F.log(1 + total / F.sum("files")).alias("idf")
     )
     idf = stored(idf, "term-weights")
-    of_template = weighted(known_terms, idf).select(
-        F.col("passage").alias("template"), "term", F.col("weight").alias("other")
+    of_template = weighted(known_terms, idf)
+    of_template = of_template.join(norms(of_template), "passage").select(
+        F.col("passage").alias("template"), "term", (F.col("weight") / F.col("norm")).alias("other")
     )
+    weights = weighted(found, idf)
     cosine = (
-        weighted(found, idf)
-        .join(F.broadcast(of_template), "term")
+        weights.join(F.broadcast(of_template), "term")
         .groupBy("passage", "template")
-        .agg(F.round(F.sum(F.col("weight") * F.col("other")), 9).alias("cosine"))
+        .agg(F.sum(F.col("weight") * F.col("other")).alias("product"))
+        .join(norms(weights), "passage")
+        .withColumn("cosine", F.round(F.col("product") / F.col("norm"), 9))
         .where(F.col("cosine") >= LEAST_COSINE)
         .select("passage", "template.license", "cosine")
     )
@@ -150,13 +168,16 @@ def passage_licences(files: DataFrame) -> DataFrame:
 
 
 def scan_licences(files: DataFrame) -> DataFrame:
-    """Per file: doc_id, path, license, cosine and inherited_from, the folder it comes from if not its own."""
+    """Per file: doc_id, path, its own license and cosine, folder_license and inherited_from, the folder that has it.
+
+    The last two are null for files that state a licence themselves.
+    """
     text, path = F.col("text"), F.col("path")
     found = F.when(text.rlike(SPEAKS_OF_LICENCE) | path.rlike(LICENCE_FILE), passages(text, path))
     files = stored(files.select("doc_id", "path", found.alias("passages")), "licence-files")
     licences = stored(passage_licences(files), "passage-licences")
     own = (
-        files.select("doc_id", "path", F.explode(F.transform("passages", F.md5)).alias("passage"))
+        files.select("doc_id", "path", F.explode(F.transform("passages", lambda p: F.unhex(F.md5(p)))).alias("passage"))
         .join(licences, "passage")
         .groupBy("doc_id", "path")
         .agg(F.max_by(F.struct("license", "cosine"), F.struct("cosine", "license")).alias("own"))
@@ -179,6 +200,7 @@ def scan_licences(files: DataFrame) -> DataFrame:
         .groupBy("folder")
         .agg(F.max_by(F.struct("above", "license"), F.length("above")).alias("inherited"))
     )
+    inherited = stored(inherited, "folder-licences")  # so that its size is known before the join
     same = [files[c].eqNullSafe(own[c]) for c in ("doc_id", "path")]
     return (
         files.join(own, same[0] & same[1], "left")
@@ -187,8 +209,9 @@ def scan_licences(files: DataFrame) -> DataFrame:
         .select(
             "doc_id",
             "path",
-            F.coalesce("own.license", "inherited.license").alias("license"),
+            "own.license",
             "own.cosine",
+            F.when(F.col("own").isNull(), F.col("inherited.license")).alias("folder_license"),
             F.when(F.col("own").isNull(), F.col("inherited.above")).alias("inherited_from"),
         )
     )

@@ -18,7 +18,7 @@ from __future__ import annotations
 import hashlib
 import re
 import unicodedata
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -63,7 +63,7 @@ _DIGIT_WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
 _REWRITTEN = re.compile(
     rf"""
     (?P<nothing>[{INVISIBLE}]+)
-    | \s*[\[({{<]\s*(?P<bracketed>at|dot)\s*[\])}}>]\s*
+    | (?:(?<!\s)\s+)?[\[({{<]\s*(?P<bracketed>at|dot)\s*[\])}}>]\s*
     | (?<=[a-z0-9])\s+(?P<at>at)\s+(?=[a-z0-9-]+(?:\s+dot\s+|\s*[\[({{<]\s*dot\b|\.[a-z0-9-]))
     | (?<=[a-z0-9])\s+(?P<dot>dot)\s+(?=[a-z0-9])
     | \b(?P<digits>{_DIGIT_WORD}(?:[\s,-]*{_DIGIT_WORD})*)\b
@@ -192,10 +192,13 @@ def disguised_spans(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[
     if not _may_be_disguised(text):
         return []
     normalised = Normalised(text)
+    # Spans of one kind don't overlap, so the last one that begins before `end` decides.
+    starts, ends = ([[s[side] for s in plain if s[1] == kind] for kind in range(len(KINDS))] for side in (0, 2))
     added = []
     for start, kind, end in plain_spans(normalised.text):
         start, end = normalised.source(start, end)
-        if not any(k == kind and a < end and start < b for a, k, b in plain):
+        before = bisect_left(starts[kind], end)
+        if not before or ends[kind][before - 1] <= start:
             added.append((start, kind, end))
     return added
 

@@ -19,6 +19,7 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks are th
 from tokenizers import Tokenizer
 
 REMEMBERED = 600_000
+LONGEST_REMEMBERED = 60  # characters; longer pieces are forgotten after their batch
 BATCH_CHARS = 2_000_000
 
 _BREAK = re.compile(r"(?<=\S) ")
@@ -73,6 +74,8 @@ class TextEncoder:
         known = self._known
         for head, pieces in zip(heads, cut):
             yield self._ids(head) + b"".join([known[p] for p in pieces])
+        for piece in [p for p in new if len(p) > LONGEST_REMEMBERED]:
+            del known[piece]
 
     def _piece_ids(self, piece: str) -> bytes:
         word = piece.rstrip(string.punctuation)
@@ -82,7 +85,8 @@ class TextEncoder:
         if ids is None:
             symbols = (" " + word).encode().decode("latin-1").translate(_SYMBOLS)
             ids = b"".join([t.id.to_bytes(4, "little") for t in self._model.tokenize(symbols)])
-            self._known[word] = ids
+            if len(word) <= LONGEST_REMEMBERED:
+                self._known[word] = ids
         if len(word) == len(piece):
             return ids
         # Letters and the punctuation after them are never in one token.

@@ -29,7 +29,7 @@ RULES = (
     ("block", "net/fr/"),
 )
 DAMPING = 0.85
-STEPS = 8
+TOLERANCE = 1e-4  # links are followed until no host's score changes by more
 DISTRUST = 0.5
 LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -70,26 +70,27 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.join(leaving, "source").select("source", "target", (F.col("pages") / F.col("leaving")).alias("share"))
 
 
-def propagate(seeds: DataFrame, links: DataFrame, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
-    """Personalised PageRank: host and score, summed over walks of up to `steps` links.
+def propagate(
+    seeds: DataFrame, links: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE
+) -> DataFrame:
+    """Personalised PageRank: host and score, summed over walks along links until it settles.
 
     `seeds` holds host and weight; `links` source, target and share.  Each
-    step's table is written before the next reads it.
+    step passes on what reached a host in the step before, and its table is
+    written before the next reads it.
     """
-    reached = seeds.select("host", F.col("weight").alias("score"))
-    moving = reached
-    for _ in range(steps):
-        moving = stored(
-            moving.join(links, moving["host"] == links["source"])
-            .groupBy("target")
-            .agg((damping * F.sum(F.col("score") * F.col("share"))).alias("score"))
-            .select(F.col("target").alias("host"), "score"),
-            "host-scores",
+    scores = seeds.select("host", F.col("weight").alias("score"), F.col("weight").alias("change"))
+    while True:
+        passed = scores.join(links, scores["host"] == links["source"]).select(
+            F.col("target").alias("host"), (damping * F.col("change") * F.col("share")).alias("change")
+        )
+        both = scores.select("host", "score", F.lit(0.0).alias("change")).unionByName(
+            passed.select("host", F.col("change").alias("score"), "change")
         )
-        if moving.isEmpty():
-            break
-        reached = reached.unionByName(moving)
-    return reached.groupBy("host").agg(F.sum("score").alias("score"))
+        sums = both.groupBy("host").agg(F.sum("score").alias("score"), F.sum("change").alias("change"))
+        scores = stored(sums, "host-scores")
+        if scores.where(F.col("change") > tolerance).isEmpty():
+            return scores.select("host", "score")
 
 
 def judge_urls(

@@ -23,6 +23,8 @@ import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,7 +88,10 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, roll_byt
     page_id = F.coalesce(F.col("page_id").cast("long"), F.lit(NO_DOC)).alias("page_id")
     pages = pages.select(page_id, F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html"))
     bounds = range_bounds(pages, "page_id", parts)
-    part = F.size(F.filter(F.array(*map(F.lit, bounds.tolist())), lambda bound: bound < F.col("page_id")))
+
+    @F.pandas_udf("int")
+    def part(page_ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(bounds, page_ids, "left").astype(np.int32))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file, records, marked, stored_by = None, 0, None, {}
@@ -117,7 +122,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, roll_byt
     # What a page revisits travels as a row of its own, sorted before the page, so html moves only once.
     written = (
         pages.unionByName(revisits(pages, least_bytes), allowMissingColumns=True)
-        .select(part.alias("part"), "page_id", "url", "html", "digest", "refers_to")
+        .select(part("page_id").alias("part"), "page_id", "url", "html", "digest", "refers_to")
         .repartitionById(len(bounds) + 1, "part")
         .sortWithinPartitions("page_id", "html", "url")
         .mapInArrow(write, "name string, records long, bytes long")

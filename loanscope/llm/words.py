@@ -3,6 +3,7 @@
 A text is handled as its UTF-8 bytes.  A byte table says which bytes separate
 words and folds the others; a word's hash is a polynomial in its folded bytes
 modulo 2**64, read off running sums, so no word is ever cut out as a string.
+Texts are hashed a limited number of bytes at a time, long ones in steps.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import pyarrow as pa
 
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 PUNCTUATION = bytes(b for b in range(0x21, 0x7F) if not chr(b).isalnum())
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -71,13 +72,38 @@ def word_hashes(texts: pa.Array, values: np.ndarray) -> Iterator[np.ndarray]:
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, "right")) - 1)
         bounds = offsets[first : last + 1] - offsets[first]
-        yield from _chunk_hashes(data[offsets[first] : offsets[last]], bounds, values)
+        part = data[offsets[first] : offsets[last]]
+        if len(part) > CHUNK_BYTES:
+            yield mixed(_long_text_sums(part, values))
+        else:
+            starts, _, sums = _word_sums(part, bounds, values)
+            yield from np.split(mixed(sums), np.searchsorted(starts, bounds[1:-1]))
         first = last
 
 
-def _chunk_hashes(data: np.ndarray, bounds: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
+def _long_text_sums(data: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The words' polynomials of one text, taken in steps; a word may run over several."""
+    found, running = [np.empty(0, np.uint64)], 0  # bytes so far of a word that the last step ended in
+    for first in range(0, len(data), CHUNK_BYTES):
+        part = data[first : first + CHUNK_BYTES]
+        starts, ends, sums = _word_sums(part, np.array([0, len(part)]), values)
+        if running and values[part[0]]:
+            known = next(s for s in reversed(found) if len(s))
+            known[-1] += sums[0] * np.uint64(pow(int(_BASE), running, 1 << 64))
+            running = running + len(part) if ends[0] == len(part) - 1 else 0
+            sums = sums[1:]
+        else:
+            running = 0
+        if len(sums) and ends[-1] == len(part) - 1:
+            running = len(part) - int(starts[-1])
+        found.append(sums)
+    return np.concatenate(found)
+
+
+def _word_sums(data: np.ndarray, bounds: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last byte and polynomial of each word; `bounds` are the ends of texts, which end words too."""
     if not len(data):
-        return [np.empty(0, np.uint64)] * (len(bounds) - 1)
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
     value = values[data]
     inside = value != 0
     begins = inside.copy()
@@ -93,8 +119,7 @@ def _chunk_hashes(data: np.ndarray, bounds: np.ndarray, values: np.ndarray) -> l
     ends = np.flatnonzero(stops)
     up, down = _POWERS.upto(len(data) + 1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(value * up[:-1], dtype=np.uint64)])
-    hashes = mixed((sums[ends + 1] - sums[starts]) * down[starts])
-    return np.split(hashes, np.searchsorted(starts, bounds[1:-1]))
+    return starts, ends, (sums[ends + 1] - sums[starts]) * down[starts]
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:

@@ -43,3 +43,10 @@ def test_reordered_passages_are_leaks(spark, make_docs):
     assert clean.columns == docs.columns
     assert {r.doc_id for r in clean.collect()} == {0, 1, 2, 4, 6}
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_a_long_copied_run_is_a_leak_whatever_the_items_length(spark, make_docs):
+    item = [f"word{i}" for i in range(600)]
+    docs = make_docs([" ".join(item[100:150]), " ".join(item[100:149])])
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert [r.doc_id for r in find_leaks(docs, benchmark).collect()] == [0]

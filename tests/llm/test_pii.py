@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 import pytest
 
@@ -75,3 +76,12 @@ def test_odd_rows(make_docs):
     assert [r.n_email for r in rows] == [0, 0, 2, 0]
     assert rows[2].spans == "email:0:5,email:10:15"
     assert pii.find_personal_data(make_docs([])).count() == 0
+
+
+def test_time_grows_with_the_length_of_a_text():
+    blanks = "’" + " " * 1_000_000 + "[at]"
+    addresses = "’ " + "me@example.com, one two " * 100_000
+    begun = time.process_time()
+    assert pii.disguised_spans(blanks, pii.plain_spans(blanks)) == []
+    assert pii.disguised_spans(addresses, pii.plain_spans(addresses)) == []
+    assert time.process_time() - begun < 20

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from loanscope.llm import words
 from loanscope.llm.tokens import TextEncoder
 from loanscope.llm.words import byte_values, shingles, word_hashes
 
@@ -13,14 +14,22 @@ ODD_TEXTS = [None, "", " ", "a  b", "a \n b", " x", " \n\n  a ", "it's  we'll'd
 def test_words_get_equal_hashes_only_when_equal():
     seen = {}
     for text, hashes in zip(ODD_TEXTS, word_hashes(pa.array(ODD_TEXTS), byte_values())):
-        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
-        assert len(words) == len(hashes)
-        for word, found in zip(words, hashes.tolist()):
+        expected = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        assert len(expected) == len(hashes)
+        for word, found in zip(expected, hashes.tolist()):
             folded = re.sub("[A-Z]", lambda m: m[0].lower(), word)
             assert seen.setdefault(folded, found) == found
     assert len(set(seen.values())) == len(seen)
 
 
+def test_long_texts_are_hashed_in_steps(monkeypatch):
+    texts = ["x" * 90 + " y  " + "z" * 30, "one two three four " * 9, " " * 70, "é" * 50 + " end ", "short"]
+    whole = [h.tolist() for h in word_hashes(pa.array(texts), byte_values())]
+    for size in (1, 7, 30, 90, 91):
+        monkeypatch.setattr(words, "CHUNK_BYTES", size)
+        assert [h.tolist() for h in word_hashes(pa.array(texts), byte_values())] == whole
+
+
 def test_short_texts_are_one_shingle():
     one, two = np.array([1], np.uint64), np.array([1, 2, 1, 2, 1], np.uint64)
     assert [len(shingles(w, 4)) for w in (one[:0], one, two[:4], two)] == [0, 1, 1, 2]

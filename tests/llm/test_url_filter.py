@@ -1,3 +1,5 @@
+import numpy as np
+
 from loanscope.llm.url_filter import judge_urls
 
 
@@ -36,5 +38,29 @@ def test_distrust_reaches_those_who_link_to_blocked_hosts(spark):
     assert [found[i].verdict for i in range(5)] == ["block", "allow", "block", "allow", "allow"]
 
 
+def test_scores_equal_those_of_the_linear_system(spark):
+    """A long chain that ends at a blocked host, and hosts that link in a circle and to it."""
+    chain = [(i, i + 1) for i in range(12)]
+    circle = [(20, 21), (21, 22), (22, 20), (20, 12), (21, 12)]
+    pages = [(f"http://h{a}.org/", f'<a href="//h{b}.org/">') for a, b in chain + circle]
+    found = judged(spark, [*pages, ("http://h12.org/", None)], rules=(("block", "h12.org/"), ("allow", "h0.org/")))
+    hosts = sorted({h for edge in chain + circle for h in edge})
+    shares = np.zeros((len(hosts), len(hosts)))
+    for a, b in chain + circle:
+        shares[hosts.index(a), hosts.index(b)] = 1 / sum(s == a for s, _ in chain + circle)
+    seeds = [np.array([float(h == seed) for h in hosts]) for seed in (12, 0)]
+    distrust = np.linalg.solve(np.eye(len(hosts)) - 0.85 * shares, seeds[0])
+    trust = np.linalg.solve(np.eye(len(hosts)) - 0.85 * shares.T, seeds[1])
+    for row in found.values():
+        place = hosts.index(int(row.host[1:-4]))
+        assert abs(row.distrust - distrust[place]) < 1e-3 and abs(row.trust - trust[place]) < 1e-3
+    assert distrust[0] > 0.1
+
+
+def test_very_long_urls_and_pages(spark):
+    found = judged(spark, [("http://a.net/fr/" + "x" * 500_000, "<a href=//b.net/>" * 50_000), ("http://b.net/", "")])
+    assert (found[0].verdict, len(found[0].path)) == ("block", 500_004)
+
+
 def test_no_pages(spark):
     assert judged(spark, []) == {}
