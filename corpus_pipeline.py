@@ -3,6 +3,12 @@
 Every stage takes (spark, docs, data_dir) and returns a DataFrame; all but the
 last return documents with their columns as they were.  Each result is written
 as Parquet and read again by the next stage.
+
+Null and empty texts are documents like any other: the quality stage scores
+them, of several one stays, and one that gets through is packed as its end id.
+A doc_id stands for one document, so rows that share an id go together when
+any of them is removed; rows without an id are never removed as copies.  Empty
+tables pass through, and other columns are neither read nor changed.
 """
 
 from __future__ import annotations
