@@ -18,7 +18,7 @@ from loanscope.operators.merge import (
     MERGE_PERFORMANCE_HISTORY_SQL,
     consolidated_winners,
     consolidated_winners_sql,
-    merge_performance_history,
+    delivered_history,
 )
 
 SERIOUS = 2  # months past due from which a loan counts as seriously delinquent
@@ -102,13 +102,16 @@ GROUP BY s.id, first_month, last_month
 
 
 def missing_history_months(performance: DataFrame, delivery_lines: DataFrame) -> DataFrame:
-    """Runs of months that lie inside a loan's merged history but have no row."""
-    reported = (
-        with_month(merge_performance_history(performance, delivery_lines))
-        .where(F.col("id").isNotNull() & F.col("month").isNotNull())
-        .select("id", "month")
-        .distinct()
+    """Runs of months that lie inside a loan's merged history but have no row.
+
+    A merge replaces rows but removes no loan-month, so those of both sources
+    together are the merged history's.
+    """
+    both = performance.select("id", "reporting_period").unionByName(
+        delivered_history(delivery_lines).select("id", "reporting_period")
     )
+    reported = with_month(both).where(F.col("id").isNotNull() & F.col("month").isNotNull())
+    reported = reported.select("id", "month").distinct()
     following = F.lead("month").over(Window.partitionBy("id").orderBy("month"))
     return (
         reported.withColumn("next", following)

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from loanscope.functions.columns import exact_sum, read_money, trimmed_upper
 from loanscope.operators import sql_text as q
+from loanscope.operators.history import latest_loan_status, with_month
+from loanscope.operators.labels import foreclosed_ids
+from loanscope.operators.merge import consolidated_winners
 from loanscope.operators.rates import loan_vintages
 from loanscope.schemas import COST_COLUMNS, DISPOSITION_CODES, PROCEEDS_COLUMNS
 
@@ -151,3 +154,27 @@ SELECT *, CASE WHEN default_balance <> 0 THEN
   (default_balance + CAST(costs AS DOUBLE) - CAST(proceeds AS DOUBLE)) / default_balance END AS severity
 FROM l
 """
+
+
+def running_loans(acquisition: DataFrame, performance: DataFrame) -> DataFrame:
+    """The current record of each loan reported in the latest month, not ended or foreclosed, and its `unpaid` balance."""
+    latest = with_month(performance).agg(F.max("month")).scalar()
+    status = latest_loan_status(performance).where((F.col("last_month") == latest) & F.col("zero_balance_code").isNull())
+    return (
+        consolidated_winners(acquisition)
+        .join(status.select("id", F.col("current_balance").alias("unpaid")), "id")
+        .join(foreclosed_ids(performance), "id", "left_anti")
+    )
+
+
+def expected_losses(scored: DataFrame, performance: DataFrame) -> DataFrame:
+    """Unpaid balance times foreclosure probability times the severity of all losses so far.
+
+    `scored` holds id, unpaid and probability.
+    """
+    sums = [F.sum(c).cast("double") for c in ("default_balance", "costs", "proceeds")]
+    severity = _severity(*sums).alias("severity")
+    found = loss_severity_per_loan(performance).agg(severity).scalar()
+    return scored.select("id", F.col("unpaid").alias("balance"), "probability", found.alias("severity")).withColumn(
+        "expected_loss", F.col("balance") * F.col("probability") * F.col("severity")
+    )

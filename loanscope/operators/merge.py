@@ -49,7 +49,7 @@ def delivered_history(delivery_lines: DataFrame) -> DataFrame:
     return parse_history_lines(check_lines(latest_deliveries(delivery_lines)))
 
 
-def _winner(df: DataFrame, key: list[str], order: list[Column], keep: list[str]) -> DataFrame:
+def winner(df: DataFrame, key: list[str], order: list[Column], keep: list[str]) -> DataFrame:
     """One row per key: the row with the largest `order` tuple."""
     packed = F.struct(*[o.alias(f"_k{i}") for i, o in enumerate(order)], *[F.col(c) for c in keep])
     best = df.groupBy(*key).agg(F.max(packed).alias("_w"))
@@ -59,7 +59,7 @@ def _winner(df: DataFrame, key: list[str], order: list[Column], keep: list[str])
 def consolidated_winners(acquisition: DataFrame) -> DataFrame:
     """One consolidated record per id: latest quarter file, then the last row in column order."""
     cols = ACQUISITION_COLUMNS + ["source_file"]
-    return _winner(
+    return winner(
         acquisition,
         ["id"],
         [quarter_key(F.col("source_file"))] + [F.col(c) for c in cols],
@@ -70,7 +70,7 @@ def consolidated_winners(acquisition: DataFrame) -> DataFrame:
 def delivered_winners(delivered: DataFrame) -> DataFrame:
     """One delivered record per id: latest arrival, then the larger line number."""
     cols = ACQUISITION_COLUMNS + ["source_file"]
-    return _winner(
+    return winner(
         delivered,
         ["id"],
         [F.col("delivered_at"), F.col("line_no")] + [F.col(c) for c in cols],
@@ -88,7 +88,23 @@ def upsert_acquisition(acquisition: DataFrame, delivery_lines: DataFrame) -> Dat
     new = delivered_acquisition(delivery_lines).where(F.col("id").isNotNull())
     both = acquisition.select(*cols).unionByName(new, allowMissingColumns=True)
     quarter = F.when(F.col("delivered_at").isNull(), quarter_key(F.col("source_file")))
-    return _winner(both, ["id"], [F.col("delivered_at"), F.col("line_no"), quarter] + [F.col(c) for c in cols], cols)
+    return winner(both, ["id"], [F.col("delivered_at"), F.col("line_no"), quarter] + [F.col(c) for c in cols], cols)
+
+
+def history_winners(delivered: DataFrame) -> DataFrame:
+    """The delivered history rows that count, with their month: the last arrival of each loan-month.
+
+    A row without a month or an id restates nothing and stays.
+    """
+    own_group = F.when(
+        F.col("month").isNull() | F.col("id").isNull(), F.struct("source_file", "line_no", "delivered_at")
+    ).alias("_own")
+    return winner(
+        delivered.withColumn("_own", own_group),
+        ["id", "month", "_own"],
+        [F.col("delivered_at"), F.col("line_no")],
+        PERFORMANCE_COLUMNS + ["source_file", "month"],
+    )
 
 
 def merge_performance_history(performance: DataFrame, delivery_lines: DataFrame) -> DataFrame:
@@ -104,15 +120,7 @@ def merge_performance_history(performance: DataFrame, delivery_lines: DataFrame)
     """
     cols = PERFORMANCE_COLUMNS + ["source_file"]
     delivered = materialize(delivered_history(delivery_lines).withColumn("month", month_start("reporting_period")))
-    own_group = F.when(
-        F.col("month").isNull() | F.col("id").isNull(), F.struct("source_file", "line_no", "delivered_at")
-    ).alias("_own")
-    winners = _winner(
-        delivered.withColumn("_own", own_group),
-        ["id", "month", "_own"],
-        [F.col("delivered_at"), F.col("line_no")],
-        cols + ["month"],
-    )
+    winners = history_winners(delivered)
     # The restated loan-months, straight from the delivered rows: a narrow
     # distinct instead of a second pass of the wide winner aggregate.
     replaced = delivered.where(F.col("month").isNotNull()).select("id", "month").distinct()

@@ -131,7 +131,7 @@ DATE_COLUMNS = {
         "disposition_date",
     ],
 }
-WELL_FORMED_DATE = "^(0[1-9]|1[0-2])/[0-9]{4}$"
+WELL_FORMED_DATE = r"^(0[1-9]|1[0-2])/[0-9]{4}\z"
 
 
 def malformed_date_values(tables: dict[str, DataFrame]) -> DataFrame:

@@ -1,40 +1,17 @@
-"""Jobs over delivered raw files: check, parse, report and merge into the
-consolidated tables in `data_dir`."""
+"""Reports that compare delivered raw files with the consolidated tables in `data_dir`."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanscope.operators import deliveries, labels, merge
+from loanscope.operators import deliveries, merge
 from loanscope.sources.tables import load_tables
 
 
-def run_reject_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deliveries.reject_malformed_lines(load_tables(spark, data_dir).delivery_lines)
-
-
-def run_parse_performance_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deliveries.parse_performance_lines(load_tables(spark, data_dir).delivery_lines)
-
-
-def run_assemble_raw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deliveries.assemble_raw_deliveries(load_tables(spark, data_dir).delivery_lines)
-
-
 def run_delivery_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.delivery_file_report(load_tables(spark, data_dir).delivery_lines)
 
 
-def run_upsert_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = load_tables(spark, data_dir)
-    return merge.upsert_acquisition(t.acquisition, t.delivery_lines)
-
-
-def run_merge_performance_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = load_tables(spark, data_dir)
-    return merge.merge_performance_history(t.performance, t.delivery_lines)
-
-
 def run_newly_foreclosed_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return merge.newly_foreclosed_loans(t.acquisition, t.performance, t.delivery_lines)
@@ -43,11 +20,3 @@ def run_newly_foreclosed_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_acquisition_restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return merge.acquisition_restatement_diff(t.acquisition, t.delivery_lines)
-
-
-def run_refresh_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled training table rebuilt from merged loans and merged history."""
-    t = load_tables(spark, data_dir)
-    loans = merge.upsert_acquisition(t.acquisition, t.delivery_lines)
-    history = merge.merge_performance_history(t.performance, t.delivery_lines)
-    return labels.annotate_training_table(loans, history)

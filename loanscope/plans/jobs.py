@@ -1,6 +1,6 @@
-"""End-to-end jobs with their outputs: the assemble, extract, annotate,
-predict and evaluate steps, a refresh after new deliveries, and the whole
-chain as one restartable run.
+"""End-to-end jobs with their outputs: the assemble, extract and annotate
+steps, merges and a refresh after new deliveries, and the whole chain as one
+restartable run.
 
 Paths and the write mode are arguments.  With the default mode an existing
 target fails; pass mode="overwrite" to replace it.  Outputs are written in
@@ -9,6 +9,8 @@ parallel; `files` optionally compacts an output to that many files.
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
@@ -16,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from loanscope.model import pipeline
+from loanscope.functions.columns import month_start
+from loanscope.model import early_warning, evaluation, explanation, pipeline
 from loanscope.model.features import model_columns, numeric_inputs
-from loanscope.operators import deliveries, labels, loan_months, merge
+from loanscope.operators import deliveries, labels, loan_months, losses, merge, past_states, portfolio
 from loanscope.operators.labels import fill_missing
 from loanscope.plans import modeling
 from loanscope.schemas import ACQUISITION_COLUMNS
-from loanscope.session import scratch_folder
+from loanscope.session import materialize, scratch_folder
 from loanscope.sources.deliveries import (
     bad_lines,
     check_lines,
@@ -32,7 +35,7 @@ from loanscope.sources.deliveries import (
 )
 from loanscope.sources.raw_files import scan_acquisition, scan_parquet, scan_performance
 from loanscope.sources.sinks import write_csv, write_parquet
-from loanscope.sources.storage import exists, is_complete, publish, read_current
+from loanscope.sources.storage import exists, file_versions, is_complete, publish, read_current
 from loanscope.sources.tables import load_tables
 
 
@@ -79,6 +82,30 @@ def assemble_deliveries_job(
         checked.unpersist()
 
 
+def check_lines_job(delivery_lines: DataFrame, output_dir: str, mode: str = "errorifexists") -> dict[str, str]:
+    """Delivered lines to a quarantine beside the parsed loans and history (Parquet)."""
+    checked = check_lines(latest_deliveries(delivery_lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return {
+            "quarantine": write_parquet(bad_lines(checked), f"{output_dir}/quarantine", mode=mode),
+            "loans": write_parquet(parse_acquisition_lines(checked), f"{output_dir}/loans", mode=mode),
+            "history": write_parquet(parse_history_lines(checked), f"{output_dir}/history", mode=mode),
+        }
+    finally:
+        checked.unpersist()
+
+
+def upsert_job(
+    acquisition: DataFrame, delivery_lines: DataFrame, output_dir: str, mode: str = "errorifexists"
+) -> dict[str, str]:
+    """Loans merged with their deliveries, beside the good delivered lines that name no loan (Parquet)."""
+    unnamed = merge.delivered_acquisition(delivery_lines).where(F.col("id").isNull())
+    return {
+        "loans": write_parquet(merge.upsert_acquisition(acquisition, delivery_lines), f"{output_dir}/loans", mode=mode),
+        "lines_without_id": write_parquet(unnamed, f"{output_dir}/lines_without_id", mode=mode),
+    }
+
+
 def parse_history_job(delivery_lines: DataFrame, output_dir: str, mode: str = "errorifexists") -> dict[str, str]:
     """Delivered history lines to typed rows and a quarantine (Parquet).
 
@@ -112,27 +139,6 @@ def annotate_job(
     )
 
 
-def predict_job(
-    spark: SparkSession,
-    training_table_path: str,
-    output: str | None = None,
-    mode: str = "errorifexists",
-) -> DataFrame:
-    """Stored training table to held-out predictions, optionally written as Parquet."""
-    frame, model = modeling.fitted(spark, spark.read.parquet(training_table_path))
-    predictions = modeling.predict(frame, model)
-    if output:
-        write_parquet(predictions, output, mode=mode)
-        return spark.read.parquet(output)
-    return predictions
-
-
-def train_evaluate_job(spark: SparkSession, training_table_path: str) -> DataFrame:
-    """Stored training table to the one-row held-out metrics."""
-    frame, model = modeling.fitted(spark, spark.read.parquet(training_table_path))
-    return modeling.evaluate(spark, frame, model)
-
-
 def refresh_training_job(
     acquisition: DataFrame, performance: DataFrame, delivery_lines: DataFrame, base: str
 ) -> str:
@@ -145,6 +151,23 @@ def refresh_training_job(
     return publish(labels.annotate_training_table(loans, history), base)
 
 
+def portfolio_summary_job(performance: DataFrame, delivery_lines: DataFrame, base: str) -> DataFrame:
+    """Bring the stored monthly summary up to date with the delivered history lines.
+
+    The summary of `performance` is stored once below `base`.  Each run takes
+    back and adds only the loan-months that the deliveries change and
+    publishes the result, so a run that is repeated, or was stopped, gives the
+    same summary.
+    """
+    spark, before = performance.sparkSession, f"{base}/before"
+    if not is_complete(spark, before):
+        write_parquet(portfolio.monthly_figures(performance), before, mode="overwrite")
+    delivered = merge.delivered_history(delivery_lines).withColumn("month", month_start("reporting_period"))
+    winners = materialize(merge.history_winners(delivered).drop("month"))
+    publish(portfolio.updated_figures(spark.read.parquet(before), performance, winners), f"{base}/current")
+    return portfolio.as_summary(read_current(spark, f"{base}/current"))
+
+
 def score_loans(model: PipelineModel, loans: DataFrame, keep: list[str]) -> DataFrame:
     """Score loan records with a fitted model: nulls as 0 or '0', unseen levels all zero."""
     rows = fill_missing(loans.select(*keep, *[c for c in ACQUISITION_COLUMNS if c not in keep]))
@@ -152,6 +175,13 @@ def score_loans(model: PipelineModel, loans: DataFrame, keep: list[str]) -> Data
     return pipeline.score(model, numeric_inputs(rows), keep)
 
 
+def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> PipelineModel:
+    """The model as loaded from where it was just saved."""
+    writer = model.write()
+    (writer.overwrite() if overwrite else writer).save(path)
+    return PipelineModel.load(path)
+
+
 def score_new_deliveries_job(
     spark: SparkSession,
     acquisition: DataFrame,
@@ -162,17 +192,64 @@ def score_new_deliveries_job(
 ) -> DataFrame:
     """Fit on consolidated loans, save the model, and score delivered loans with the saved one."""
     frame, model = modeling.fitted(spark, labels.annotate_training_table(acquisition, performance))
-    writer = model.write()
-    (writer.overwrite() if overwrite else writer).save(model_path)
-    saved = PipelineModel.load(model_path)
+    saved = save_model(model, model_path, overwrite)
     new_loans = deliveries.assemble_raw_deliveries(delivery_lines)
     return score_loans(saved, new_loans, ["source_file", "line_no", "id"])
 
 
+def explain_deliveries_job(
+    spark: SparkSession, acquisition: DataFrame, performance: DataFrame, delivery_lines: DataFrame, model_path: str
+) -> DataFrame:
+    """Score delivered loans with a saved model and tell what each input contributed."""
+    frame, model = modeling.fitted(spark, labels.annotate_training_table(acquisition, performance))
+    saved, keep = save_model(model, model_path), ["source_file", "line_no", "id"]
+    new_loans = numeric_inputs(fill_missing(deliveries.assemble_raw_deliveries(delivery_lines), skip=("id",)))
+    return explanation.explained_scores(saved, frame.where("is_train"), new_loans, keep)
+
+
+def early_warning_job(
+    acquisition: DataFrame, performance: DataFrame, output_dir: str, mode: str = "errorifexists"
+) -> dict[str, str]:
+    """Fit on the early-warning panel, save the model, and store scores and their ranking AUC on test rows."""
+    spark = performance.sparkSession
+    panel = materialize(loan_months.early_warning_panel(acquisition, performance))
+    latest = performance.agg(F.max(month_start("reporting_period"))).first()[0]
+    model = early_warning.fit_early_warning(panel, latest)
+    saved = save_model(model, f"{output_dir}/model", mode == "overwrite") if model else None
+    scores = write_parquet(early_warning.score_early_warning(panel, latest, saved), f"{output_dir}/scores", mode=mode)
+    tested = spark.read.parquet(scores).where("part = 'test' and probability is not null")
+    auc = evaluation.roc_auc(tested, "probability", early_warning.OUTCOME)
+    metrics = spark.createDataFrame([(auc,)], "test_auc double")
+    return {"scores": scores, "metrics": write_parquet(metrics, f"{output_dir}/metrics", mode=mode)}
+
+
+def expected_loss_job(
+    spark: SparkSession, acquisition: DataFrame, performance: DataFrame, output_dir: str, mode: str = "errorifexists"
+) -> dict[str, str]:
+    """Store each running loan's expected loss, and the portfolio's total beside it."""
+    _, model = modeling.fitted(spark, labels.annotate_training_table(acquisition, performance))
+    running = losses.running_loans(acquisition, performance)
+    scored = score_loans(model, running.drop("unpaid"), ["id"]).select("id", "probability")
+    found = losses.expected_losses(running.select("id", "unpaid").join(scored, "id"), performance)
+    loans = write_parquet(found, f"{output_dir}/loans", mode=mode)
+    total = spark.read.parquet(loans).agg(F.count("*").alias("loans"), F.sum("expected_loss").alias("expected_loss"))
+    return {"loans": loans, "total": write_parquet(total, f"{output_dir}/total", mode=mode)}
+
+
 def input_fingerprint(*inputs: DataFrame) -> str:
-    """Row counts and order-free hashes of the inputs' whole contents."""
+    """What tells these inputs from others: their files and plans, without reading a row.
+
+    Only inputs that come from no file are read, for their count and an
+    order-free hash of their contents.
+    """
     found = []
     for df in inputs:
+        files = sorted(df.inputFiles())
+        if files:
+            # Expression ids (#12) differ from run to run.
+            plan = re.sub(r"#\d+L?", "", df._jdf.queryExecution().optimizedPlan().toString())
+            found.append(hashlib.sha256("\n".join([plan, *file_versions(df.sparkSession, files)]).encode()).hexdigest())
+            continue
         rows = df.agg(F.count("*").alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
         found.append(f"{rows.n}:{rows.h}")
     return " ".join(found)
@@ -246,9 +323,9 @@ def run_extract_foreclosure_events(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def run_upsert_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loans merged with their deliveries and stored."""
-    t = load_tables(spark, data_dir)
-    return written(merge.upsert_acquisition(t.acquisition, t.delivery_lines), "merged_loans")
+    """Loans merged with their deliveries, stored beside the lines that name no loan."""
+    t, target = load_tables(spark, data_dir), f"{scratch_folder(spark, 'upsert')}/merged"
+    return spark.read.parquet(upsert_job(t.acquisition, t.delivery_lines, target)["loans"])
 
 
 def run_merge_performance_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,8 +360,27 @@ def run_parse_performance_lines(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def run_reject_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Malformed delivered lines with their reasons, stored as a quarantine."""
-    return written(deliveries.reject_malformed_lines(load_tables(spark, data_dir).delivery_lines), "quarantine")
+    """Malformed delivered lines with their reasons, stored beside the parsed ones."""
+    lines, target = load_tables(spark, data_dir).delivery_lines, f"{scratch_folder(spark, 'check')}/checked"
+    return spark.read.parquet(check_lines_job(lines, target)["quarantine"])
+
+
+def run_loan_record_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each loan's record and when it was valid, stored."""
+    t = load_tables(spark, data_dir)
+    return written(past_states.loan_record_versions(t.acquisition, t.delivery_lines), "loan_record_versions")
+
+
+def run_incremental_portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored monthly summary, brought up to date with the deliveries."""
+    t = load_tables(spark, data_dir)
+    return portfolio_summary_job(t.performance, t.delivery_lines, scratch_folder(spark, "portfolio-summary"))
+
+
+def run_stored_distinct_loan_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct loans per quarter, from stored sketches of the months."""
+    sketches = portfolio.monthly_loan_sketches(load_tables(spark, data_dir).performance)
+    return portfolio.quarterly_distinct_loans(written(sketches, "monthly_loan_sketches"))
 
 
 def run_scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,7 +407,7 @@ def run_project_model_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_columns(modeling.training_table(spark, data_dir))
 
 
-def run_job_annotate(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_annotate_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The annotate job writing the training table to the shared folder, read back."""
     t = load_tables(spark, data_dir)
     path = annotate_job(t.acquisition, t.performance, f"{scratch_folder(spark, 'annotate')}/training_table")
@@ -336,3 +432,21 @@ def run_score_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
         t.delivery_lines,
         f"{scratch_folder(spark, 'model')}/foreclosure_model",
     )
+
+
+def run_explain_delivery_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each model input contributed to the scores of delivered loans."""
+    t, target = load_tables(spark, data_dir), f"{scratch_folder(spark, 'model')}/foreclosure_model"
+    return explain_deliveries_job(spark, t.acquisition, t.performance, t.delivery_lines, target)
+
+
+def run_early_warning_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the early-warning model for its test month and the latest month, stored."""
+    t, target = load_tables(spark, data_dir), f"{scratch_folder(spark, 'early-warning')}/early_warning"
+    return spark.read.parquet(early_warning_job(t.acquisition, t.performance, target)["scores"])
+
+
+def run_expected_credit_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected loss of every running loan, stored."""
+    t, target = load_tables(spark, data_dir), f"{scratch_folder(spark, 'expected-loss')}/expected_loss"
+    return spark.read.parquet(expected_loss_job(spark, t.acquisition, t.performance, target)["loans"])

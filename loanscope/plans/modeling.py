@@ -16,7 +16,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from loanscope.model import evaluation, features, pipeline, validation
+from loanscope.model import calibration, evaluation, features, pipeline, validation
 from loanscope.operators import deliveries, labels
 from loanscope.schemas import DATE_PART_COLUMNS, LABEL
 from loanscope.session import materialize
@@ -38,10 +38,6 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.annotate_training_table(t.acquisition, t.performance)
 
 
-def run_annotate_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_table(spark, data_dir)
-
-
 def run_annotate_with_event_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return labels.annotate_with_event_fanout(t.acquisition, t.performance)
@@ -51,10 +47,6 @@ def run_loan_foreclosure_labels(spark: SparkSession, data_dir: str) -> DataFrame
     return labels.loan_labels(load_tables(spark, data_dir).performance)
 
 
-def run_extract_foreclosure_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labels.foreclosure_events(load_tables(spark, data_dir).performance)
-
-
 def run_acquisition_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     acq = load_tables(spark, data_dir).acquisition
     return labels.add_date_parts(acq).select("id", *DATE_PART_COLUMNS)
@@ -217,3 +209,7 @@ def run_out_of_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_tune_foreclosure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.tune(training_table(spark, data_dir))
+
+
+def run_calibrated_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calibration.calibrated_probabilities(training_table(spark, data_dir))

@@ -5,7 +5,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanscope.operators import approx, history, loan_months, losses, quality, rates
+from loanscope.operators import (
+    approx,
+    forecast,
+    history,
+    linkage,
+    loan_months,
+    losses,
+    past_states,
+    profiles,
+    quality,
+    rates,
+    survival,
+)
 from loanscope.sources.tables import load_tables
 
 
@@ -188,3 +200,27 @@ def run_delinquency_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_missing_history_months(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return loan_months.missing_history_months(t.performance, t.delivery_lines)
+
+
+def run_competing_risk_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return survival.competing_risk_curves(t.acquisition, t.performance)
+
+
+def run_loan_status_as_of_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return past_states.loan_status_as_of_delivery(t.performance, t.delivery_lines)
+
+
+def run_delinquency_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.delinquency_forecast(load_tables(spark, data_dir).performance)
+
+
+def run_frequent_risk_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return profiles.frequent_risk_profiles(t.acquisition, t.performance)
+
+
+def run_loan_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return linkage.link_records(t.servicer_tape, t.acquisition)

@@ -27,6 +27,16 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
 
 
+def file_versions(spark: SparkSession, files: list[str]) -> list[str]:
+    """Name, size and time of the last change of each file."""
+    found = []
+    for name in files:
+        fs, p = _fs_path(spark, name)
+        status = fs.getFileStatus(p)
+        found.append(f"{name} {status.getLen()} {status.getModificationTime()}")
+    return found
+
+
 def is_complete(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> bool:
     """True when a Spark write to `path` committed (its success marker exists)."""
     return exists(spark, f"{path.rstrip('/')}/{marker}")

@@ -31,6 +31,10 @@ class LoanTables:
     def delivery_lines(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "delivery_lines")
 
+    @property
+    def servicer_tape(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "servicer_tape")
+
 
 def load_tables(spark: SparkSession, data_dir: str) -> LoanTables:
     return LoanTables(spark, data_dir)

@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.errors import AnalysisException
 
+from loanscope.operators import deliveries, labels, merge, quality
 from loanscope.plans import jobs
 from loanscope.sources import scan_acquisition, scan_header_csv, write_csv
 from loanscope.sources.storage import publish, read_current
@@ -99,8 +100,6 @@ def test_one_carriage_return_is_removed(spark):
 
 
 def test_assemble_deliveries_writes_loans_events_and_quarantine(spark, sf001):
-    from loanscope.operators import deliveries
-
     lines = load_tables(spark, sf001).delivery_lines
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/assembled"
     paths = jobs.assemble_deliveries_job(lines, out)
@@ -114,13 +113,12 @@ def test_assemble_deliveries_writes_loans_events_and_quarantine(spark, sf001):
 
 
 def test_refresh_publishes_the_merged_training_table(spark, sf001):
-    from loanscope.plans import deliveries as delivery_jobs
-
     t = load_tables(spark, sf001)
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/training"
     jobs.refresh_training_job(t.acquisition, t.performance, t.delivery_lines, base)
     current = read_current(spark, base)
-    expected = delivery_jobs.run_refresh_training_table(spark, sf001)
+    loans = merge.upsert_acquisition(t.acquisition, t.delivery_lines)
+    expected = labels.annotate_training_table(loans, merge.merge_performance_history(t.performance, t.delivery_lines))
     assert current.count() == expected.count()
     assert current.exceptAll(expected).count() == 0
 
@@ -155,3 +153,39 @@ def test_parsed_history_fails_on_an_existing_target_and_reruns_whole(spark, sf00
     again = jobs.parse_history_job(lines, target, mode="overwrite")
     assert spark.read.parquet(again["history"]).count() == count > 0
     assert spark.read.parquet(again["quarantine"]).count() > 0
+
+
+def test_checked_and_merged_lines_are_stored_beside_what_is_set_aside(spark, sf001, scratch):
+    lines = load_tables(spark, sf001).delivery_lines
+    paths = jobs.check_lines_job(lines, f"{scratch}/checked")
+    counts = {name: spark.read.parquet(path).count() for name, path in paths.items()}
+    assert counts == {
+        "quarantine": deliveries.reject_malformed_lines(lines).count(),
+        "loans": deliveries.assemble_raw_deliveries(lines).count(),
+        "history": deliveries.parse_performance_lines(lines).count(),
+    }
+
+    # Made-up lines for the test: one names a loan, two don't.
+    tail = "|R|A BANK|3.99|200000|360|11/2016|01/2017|80|80|1|30|700|N|P|SF|1|P|CA|007|12.7|FRM|NA"
+    rows = [("Acquisition_2016Q4_000.txt", i, text + tail, datetime.datetime(2017, 1, 1)) for i, text in enumerate(["7", "NA", ""])]
+    made = spark.createDataFrame(rows, lines.schema)
+    loans = load_tables(spark, sf001).acquisition.limit(0)
+    paths = jobs.upsert_job(loans, made, f"{scratch}/merged")
+    assert [r.id for r in spark.read.parquet(paths["loans"]).collect()] == [7]
+    assert sorted(r.line_no for r in spark.read.parquet(paths["lines_without_id"]).collect()) == [1, 2]
+
+
+def test_a_line_break_after_a_date_is_malformed(spark, sf001):
+    t = load_tables(spark, sf001)
+    rows = t.acquisition.limit(3).selectExpr("* except (origination_date)", "'03/2012\n' as origination_date")
+    found = quality.malformed_date_values({"acquisition": rows, "performance": t.performance.limit(0)}).collect()
+    assert ("origination_date", "03/2012\n", 3) in [(r.column_name, r.value, r.rows) for r in found]
+
+
+def test_inputs_are_told_apart_without_reading_them(spark, sf001):
+    t = load_tables(spark, sf001)
+    same = jobs.input_fingerprint(t.acquisition, t.performance)
+    assert same == jobs.input_fingerprint(t.acquisition, t.performance)
+    assert same != jobs.input_fingerprint(t.acquisition.where("id > 5"), t.performance)
+    made = [spark.createDataFrame([(i,)], "x int") for i in (1, 1, 2)]
+    assert [jobs.input_fingerprint(df) == jobs.input_fingerprint(made[0]) for df in made] == [True, True, False]

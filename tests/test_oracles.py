@@ -4,7 +4,19 @@ import pytest
 
 from helpers import assert_same
 from loanscope.model import features
-from loanscope.operators import deliveries, history, labels, loan_months, losses, merge, quality, rates
+from loanscope.operators import (
+    deliveries,
+    history,
+    labels,
+    loan_months,
+    losses,
+    merge,
+    past_states,
+    portfolio,
+    quality,
+    rates,
+    survival,
+)
 from loanscope.plans import deliveries as delivery_jobs
 from loanscope.plans import jobs, modeling, reports
 
@@ -47,25 +59,29 @@ CASES = {
     "seller_name_normalization": (reports, quality.SELLER_NAME_NORMALIZATION_SQL),
     "preview_loans": (reports, quality.PREVIEW_LOANS_SQL),
     "train_test_membership": (reports, quality.TRAIN_TEST_MEMBERSHIP_SQL),
-    "annotate_training_table": (modeling, labels.ANNOTATE_TRAINING_TABLE_SQL),
+    "annotate_training_table": (jobs, labels.ANNOTATE_TRAINING_TABLE_SQL),
     "annotate_with_event_fanout": (modeling, labels.ANNOTATE_WITH_EVENT_FANOUT_SQL),
     "loan_foreclosure_labels": (modeling, labels.LOAN_FORECLOSURE_LABELS_SQL),
-    "extract_foreclosure_events": (modeling, labels.EXTRACT_FORECLOSURE_EVENTS_SQL),
+    "extract_foreclosure_events": (jobs, labels.EXTRACT_FORECLOSURE_EVENTS_SQL),
     "acquisition_date_parts": (modeling, labels.ACQUISITION_DATE_PARTS_SQL),
     "model_feature_casts": (modeling, features.MODEL_FEATURE_CASTS_SQL),
     "category_vocabulary": (modeling, features.CATEGORY_VOCABULARY_SQL),
     "detect_categorical_features": (modeling, features.DETECT_CATEGORICAL_FEATURES_SQL),
     "feature_standardization_stats": (modeling, features.FEATURE_STANDARDIZATION_STATS_SQL),
     "one_hot_feature_vectors": (modeling, features.ONE_HOT_FEATURE_VECTORS_SQL),
-    "reject_malformed_lines": (delivery_jobs, deliveries.REJECT_MALFORMED_LINES_SQL),
-    "parse_performance_lines": (delivery_jobs, deliveries.PARSE_PERFORMANCE_LINES_SQL),
-    "assemble_raw_deliveries": (delivery_jobs, deliveries.ASSEMBLE_RAW_DELIVERIES_SQL),
+    "reject_malformed_lines": (jobs, deliveries.REJECT_MALFORMED_LINES_SQL),
+    "parse_performance_lines": (jobs, deliveries.PARSE_PERFORMANCE_LINES_SQL),
+    "assemble_raw_deliveries": (jobs, deliveries.ASSEMBLE_RAW_DELIVERIES_SQL),
     "delivery_file_report": (delivery_jobs, deliveries.DELIVERY_FILE_REPORT_SQL),
-    "upsert_acquisition": (delivery_jobs, merge.UPSERT_ACQUISITION_SQL),
-    "merge_performance_history": (delivery_jobs, merge.MERGE_PERFORMANCE_HISTORY_SQL),
+    "competing_risk_curves": (reports, survival.COMPETING_RISK_CURVES_SQL),
+    "loan_status_as_of_delivery": (reports, past_states.LOAN_STATUS_AS_OF_DELIVERY_SQL),
+    "loan_record_versions": (jobs, past_states.LOAN_RECORD_VERSIONS_SQL),
+    "incremental_portfolio_summary": (jobs, portfolio.INCREMENTAL_PORTFOLIO_SUMMARY_SQL),
+    "upsert_acquisition": (jobs, merge.UPSERT_ACQUISITION_SQL),
+    "merge_performance_history": (jobs, merge.MERGE_PERFORMANCE_HISTORY_SQL),
     "newly_foreclosed_loans": (delivery_jobs, merge.NEWLY_FORECLOSED_LOANS_SQL),
     "acquisition_restatement_diff": (delivery_jobs, merge.ACQUISITION_RESTATEMENT_DIFF_SQL),
-    "refresh_training_table": (delivery_jobs, merge.REFRESH_TRAINING_TABLE_SQL),
+    "refresh_training_table": (jobs, merge.REFRESH_TRAINING_TABLE_SQL),
 }
 
 

@@ -1,6 +1,6 @@
 """Physical plans: pushdown, pruning, no Python in the hot path, pre-aggregated joins."""
 
-from loanscope.operators import history, labels
+from loanscope.operators import history, labels, loan_months
 from loanscope.sources.tables import load_tables
 
 
@@ -30,3 +30,10 @@ def test_history_rows_aggregate_map_side(spark, sf001):
 def test_roll_rates_scan_history_once(spark, sf001):
     plan = plan_of(history.delinquency_roll_rates(load_tables(spark, sf001).performance))
     assert plan.count("FileScan") == 1
+
+
+def test_missing_months_move_only_loans_and_months(spark, sf001):
+    t = load_tables(spark, sf001)
+    plan = plan_of(loan_months.missing_history_months(t.performance, t.delivery_lines))
+    assert "ReadSchema: struct<id:bigint,reporting_period:string>" in plan
+    assert "servicer_name" not in "".join(line for line in plan.splitlines() if "Exchange" in line)
