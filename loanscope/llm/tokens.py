@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import string
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -29,6 +30,7 @@ _OTHER_SPACES = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f
 # The byte-level alphabet: printable bytes stand for themselves, the others are numbered from 256.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _SYMBOLS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_SPACE = chr(_SYMBOLS[ord(" ")])
 
 
 def _cut(text: str) -> list[str]:
@@ -83,8 +85,9 @@ class TextEncoder:
             return self._ids(" " + piece)
         ids = self._known.get(word)
         if ids is None:
-            symbols = (" " + word).encode().decode("latin-1").translate(_SYMBOLS)
-            ids = b"".join([t.id.to_bytes(4, "little") for t in self._model.tokenize(symbols)])
+            # ASCII letters are their own symbols.
+            symbols = _SPACE + word if word.isascii() else (" " + word).encode().decode("latin-1").translate(_SYMBOLS)
+            ids = array("I", [t.id for t in self._model.tokenize(symbols)]).tobytes()
             if len(word) <= LONGEST_REMEMBERED:
                 self._known[word] = ids
         if len(word) == len(piece):

@@ -89,7 +89,7 @@ def _long_text_sums(data: np.ndarray, values: np.ndarray) -> np.ndarray:
         starts, ends, sums = _word_sums(part, np.array([0, len(part)]), values)
         if running and values[part[0]]:
             known = next(s for s in reversed(found) if len(s))
-            known[-1] += sums[0] * np.uint64(pow(int(_BASE), running, 1 << 64))
+            known[-1:] += sums[:1] * np.uint64(pow(int(_BASE), running, 1 << 64))
             running = running + len(part) if ends[0] == len(part) - 1 else 0
             sums = sums[1:]
         else:
