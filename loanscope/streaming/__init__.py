@@ -7,6 +7,7 @@ from loanscope.streaming.processor import (
     read_late_lines,
     read_latest_status,
     read_quarantine,
+    read_silent_loans,
     read_stream_history,
 )
 
@@ -17,5 +18,6 @@ __all__ = [
     "read_late_lines",
     "read_latest_status",
     "read_quarantine",
+    "read_silent_loans",
     "read_stream_history",
 ]

@@ -11,7 +11,8 @@ delivered_at) in a landing folder.  A file-source stream picks them up and
 * a watermark two months behind the latest month seen before a delivery
   drops late lines (recorded) and keeps distinct (month, loan) pairs, from
   which running monthly counts are updated;
-* each loan's latest status is merged into a status table.
+* each loan's latest status is merged into a status table;
+* a running loan that stops being reported raises one alert.
 
 Every output of batch N is written to `<table>/batch_id=N` with overwrite, and
 every read of earlier state takes only `batch_id < N`, so a batch replayed
@@ -23,9 +24,10 @@ the results do not depend on how arrivals are cut into micro-batches.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -36,8 +38,10 @@ from loanscope.sources.storage import exists, folder_names, is_complete
 
 # Lines older than the latest month seen, less this many months, are late.
 WATERMARK_MONTHS = 2
-
-_TABLES = ("deliveries", "history", "quarantine", "alerts", "late", "pairs", "counts", "status")
+# A running loan is silent once its last report lies so many months back.
+SILENT_MONTHS = 3
+# Tables of one row per loan are divided into so many parts by a hash of the id.
+PARTS = 64
 
 
 def _empty(spark: SparkSession, ddl: str) -> DataFrame:
@@ -69,6 +73,41 @@ def _latest_snapshot(spark: SparkSession, root: str, table: str, ddl: str, befor
     return spark.read.schema(ddl).parquet(f"{root}/{table}/batch_id={max(batches)}")
 
 
+def _part() -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(PARTS)).cast("int")
+
+
+def _newest_parts(
+    spark: SparkSession, root: str, table: str, ddl: str, before: int | None = None, parts: list[int] | None = None
+) -> DataFrame:
+    """The current rows of a table of loans: each part from the last batch that wrote it.
+
+    `before` leaves later batches out, `parts` the parts not named.
+    """
+    names = [n for n in folder_names(spark, f"{root}/{table}") if n.startswith("batch_id=")]
+    newest = {}
+    for batch in sorted((int(n.removeprefix("batch_id=")) for n in names), reverse=True):
+        folder = f"{root}/{table}/batch_id={batch}"
+        if (before is None or batch < before) and is_complete(spark, folder):
+            for name in folder_names(spark, folder):
+                if name.startswith("part="):
+                    newest.setdefault(int(name.removeprefix("part=")), f"{folder}/{name}")
+    paths = [path for part, path in newest.items() if parts is None or part in parts]
+    return spark.read.schema(ddl).parquet(*paths) if paths else _empty(spark, ddl)
+
+
+def _write_changed_parts(
+    spark: SparkSession, root: str, table: str, batch_id: int, ddl: str, new: DataFrame, merge: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Merge `new` rows into the parts their loans are in, and write only those.
+
+    `merge` reduces old and new rows together to one row per loan.
+    """
+    parts = [r[0] for r in new.select(_part().alias("part")).distinct().collect()]
+    both = _newest_parts(spark, root, table, ddl, batch_id, parts).unionByName(new)
+    _write(merge(both).withColumn("part", _part()).repartition("part"), root, table, batch_id, partition_by="part")
+
+
 def _write(df: DataFrame, root: str, table: str, batch_id: int, partition_by: str | None = None) -> None:
     writer = df.write.mode("overwrite")
     if partition_by:
@@ -84,6 +123,8 @@ _STATUS_DDL = (
     "id bigint, month date, delinquency_status string, zero_balance_code string, balance double, "
     "source_file string, line_no bigint, delivered_at timestamp"
 )
+_ACTIVITY_DDL = "id bigint, last_month date, closed boolean"
+_SILENT_DDL = "id bigint, last_month date, latest_month date, alerted_at timestamp"
 
 
 @dataclass
@@ -153,6 +194,7 @@ class DeliveryProcessor:
         self._alerts(spark, root, parsed, batch_id)
         delivery_months = self._watermark(spark, root, parsed, accepted, prior_deliveries, batch_id)
         self._status(spark, root, parsed, batch_id)
+        self._silence(spark, root, parsed, batch_id)
         # Registered last: the batch's deliveries with the latest month each carried.
         _write(delivery_months, root, "deliveries", batch_id)
 
@@ -241,14 +283,78 @@ class DeliveryProcessor:
         cols = ["month", "delivered_at", "line_no", "delinquency_status", "zero_balance_code",
                 "balance", "source_file"]
         candidates = parsed.where(F.col("month").isNotNull() & F.col("id").isNotNull()).select("id", *cols)
-        previous = _latest_snapshot(spark, root, "status", _STATUS_DDL, before=batch_id).select("id", *cols)
-        merged = (
-            previous.unionByName(candidates)
-            .groupBy("id")
-            .agg(F.max(F.struct(*cols)).alias("s"))
-            .select("id", *[F.col(f"s.{c}").alias(c) for c in cols])
+
+        def latest(rows: DataFrame) -> DataFrame:
+            best = rows.groupBy("id").agg(F.max(F.struct(*cols)).alias("s"))
+            return best.select("id", *[F.col(f"s.{c}").alias(c) for c in cols])
+
+        _write_changed_parts(spark, root, "status", batch_id, _STATUS_DDL, candidates, latest)
+
+    def _silence(self, spark, root, parsed: DataFrame, batch_id: int) -> None:
+        """Alert once for each loan that neither ended nor was reported for `SILENT_MONTHS`.
+
+        Every delivery moves the latest month seen, `latest`.  A loan's reports
+        follow one another in a window; between two of them the first delivery
+        that leaves the last reported month far enough behind raises the alert.
+        """
+        rows = parsed.where(F.col("month").isNotNull() & F.col("id").isNotNull())
+        prior = _latest_snapshot(spark, root, "latest_month", "latest date", before=batch_id).agg(F.max("latest")).first()[0]
+        # One row per delivery.
+        order = Window.orderBy("delivered_at", "source_file")
+        seen = F.max("latest").over(order.rowsBetween(Window.unboundedPreceding, 0))
+        marks = rows.groupBy("delivered_at", "source_file").agg(F.max("month").alias("latest")).select(
+            "delivered_at",
+            "source_file",
+            F.row_number().over(order).alias("place"),
+            F.greatest(seen, F.lit(prior).cast("date")).alias("latest"),
         )
-        _write(merged, root, "status", batch_id)
+        marks = marks.persist()
+        _write(marks.select("latest").unionByName(spark.createDataFrame([(prior,)], "latest date")), root, "latest_month", batch_id)
+
+        kept = rows.join(F.broadcast(marks), ["delivered_at", "source_file"]).where(
+            F.col("month") >= F.add_months("latest", -WATERMARK_MONTHS)
+        )
+        reports = kept.groupBy("id", "place").agg(
+            F.max("month").alias("last_month"), F.bool_or(is_foreclosure("zero_balance_code")).alias("closed")
+        )
+        known = _newest_parts(spark, root, "activity", _ACTIVITY_DDL, batch_id).withColumn("place", F.lit(0))
+        by_loan = Window.partitionBy("id").orderBy("place")
+        upto = by_loan.rowsBetween(Window.unboundedPreceding, 0)
+        deliveries = marks.agg(F.array_sort(F.collect_list(F.struct("place", "latest", "delivered_at")))).scalar()
+        last = F.col("last_month")
+        late = F.filter(
+            "deliveries",
+            lambda d: (d.place >= F.col("place"))
+            & (d.place < F.coalesce("next", d.place + 1))
+            & (F.add_months(last, SILENT_MONTHS) <= d.latest),
+        )
+        silent = (
+            known.unionByName(reports)
+            .select(
+                "id",
+                "place",
+                F.max("last_month").over(upto).alias("last_month"),
+                F.max("closed").over(upto).alias("closed"),
+                F.lead("place").over(by_loan).alias("next"),
+            )
+            .where(~F.col("closed"))
+            .withColumn("deliveries", deliveries)
+            .select("id", "last_month", F.get(late, F.lit(0)).alias("first"))
+            .where("first is not null")
+            .groupBy("id", "last_month")
+            .agg(F.min("first").alias("first"))
+        )
+        raised = _prior(spark, root, "silent", batch_id, _SILENT_DDL).select("id", "last_month")
+        alerts = silent.join(raised, ["id", "last_month"], "left_anti").select(
+            "id", "last_month", F.col("first.latest").alias("latest_month"), F.col("first.delivered_at").alias("alerted_at")
+        )
+        _write(alerts, root, "silent", batch_id)
+
+        def latest_report(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("id").agg(F.max("last_month").alias("last_month"), F.bool_or("closed").alias("closed"))
+
+        _write_changed_parts(spark, root, "activity", batch_id, _ACTIVITY_DDL, reports.drop("place"), latest_report)
+        marks.unpersist()
 
 
 def read_stream_history(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -265,6 +371,11 @@ def read_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
     return spark.read.parquet(f"{state_dir}/alerts").drop("batch_id")
 
 
+def read_silent_loans(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Running loans that stopped being reported: the last month they were, and what raised the alert."""
+    return spark.read.parquet(f"{state_dir}/silent").drop("batch_id")
+
+
 def read_late_lines(spark: SparkSession, state_dir: str) -> DataFrame:
     return spark.read.parquet(f"{state_dir}/late").drop("batch_id")
 
@@ -276,7 +387,7 @@ def read_delinquency_counts(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def read_latest_status(spark: SparkSession, state_dir: str) -> DataFrame:
     """Each loan's latest status as of the last processed batch."""
-    status = _latest_snapshot(spark, state_dir, "status", _STATUS_DDL)
+    status = _newest_parts(spark, state_dir, "status", _STATUS_DDL)
     return status.select(
         "id", "month", "delinquency_status", "zero_balance_code", "balance", "source_file", "line_no"
     )

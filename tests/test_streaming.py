@@ -52,6 +52,7 @@ def results(spark, state):
         "late": rows(streaming.read_late_lines(spark, state)),
         "counts": rows(streaming.read_delinquency_counts(spark, state)),
         "status": rows(streaming.read_latest_status(spark, state)),
+        "silent": rows(streaming.read_silent_loans(spark, state)),
     }
 
 
@@ -59,7 +60,8 @@ def test_stream_results_and_restarts(spark):
     once = results(spark, run(spark, [DELIVERIES]).state_dir)
     state = run(spark, [[d] for d in DELIVERIES]).state_dir
     assert once == results(spark, state)
-    assert all("batch_id=3/" in file for file in streaming.read_latest_status(spark, state).inputFiles())
+    # The third delivery has all loans, and the fourth is a repeat, so no part is older or newer.
+    assert all("batch_id=2/" in file for file in streaming.read_latest_status(spark, state).inputFiles())
 
     assert len(once["history"]) == 7
     assert all(r[-2] != "Performance_201701_000.txt" or r[0] != 9 for r in once["history"])
@@ -73,6 +75,7 @@ def test_stream_results_and_restarts(spark):
         dt.date(2017, 5, 1): (2, 1),
         dt.date(2017, 6, 1): (1, 1),
     }
+    assert once["silent"] == []
     status = {r[0]: (r[1], r[2]) for r in once["status"]}
     assert status == {1: (dt.date(2017, 6, 1), "4"), 2: (dt.date(2017, 5, 1), "0"), 3: (dt.date(2017, 3, 1), "2")}
 
@@ -85,3 +88,26 @@ def test_replayed_batch_rewrites_only_its_own_output(spark):
     first = results(spark, proc.state_dir)
     proc.process_batch(frame(spark, DELIVERIES[2:]), 1)
     assert results(spark, proc.state_dir) == first
+
+
+def test_loans_that_stop_being_reported_raise_one_alert_per_last_month(spark):
+    def delivery(month, loans, code="NA"):
+        lines = [perf_line(i, f"{month:02d}/2017").replace("|N|NA|", f"|N|{code if i == 4 else 'NA'}|") for i in loans]
+        return ((f"Performance_2017{month:02d}_000.txt", dt.datetime(2017, month + 1, 20)), lines)
+
+    # Loan 2 stops in January and again in May, loan 3 in February, loan 4 ends in January.
+    deliveries = [delivery(1, [1, 2, 3, 4], "01"), delivery(2, [1, 3]), delivery(3, [1]), delivery(4, [1])]
+    deliveries += [delivery(5, [1, 2]), delivery(6, [1]), delivery(7, [1]), delivery(8, [1]), delivery(9, [1])]
+    expected = [(2, 1, 4), (2, 5, 8), (3, 2, 5)]
+    for groups in ([deliveries], [[d] for d in deliveries[:4]] + [deliveries[4:]]):
+        found = streaming.read_silent_loans(spark, run(spark, groups).state_dir).collect()
+        assert sorted((r.id, r.last_month.month, r.latest_month.month) for r in found) == expected
+        assert all(r.alerted_at == dt.datetime(2017, r.latest_month.month + 1, 20) for r in found)
+
+
+def test_a_batch_rewrites_only_the_parts_of_its_loans(spark):
+    first = ((D1[0], D1[1]), [perf_line(i, "01/2017") for i in range(200)])
+    second = ((D2[0], D2[1]), [perf_line(7, "02/2017")])
+    files = streaming.read_latest_status(spark, run(spark, [[first], [second]]).state_dir).inputFiles()
+    assert len({f.split("part=")[1].split("/")[0] for f in files if "batch_id=1/" in f}) == 1
+    assert len({f.split("part=")[1].split("/")[0] for f in files if "batch_id=0/" in f}) > 40
