@@ -30,7 +30,6 @@ _OTHER_SPACES = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f
 # The byte-level alphabet: printable bytes stand for themselves, the others are numbered from 256.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _SYMBOLS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
-_SPACE = chr(_SYMBOLS[ord(" ")])
 
 
 def _cut(text: str) -> list[str]:
@@ -50,6 +49,7 @@ class TextEncoder:
         self._model = self._tokenizer.model
         self.id_bytes = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
         self._known: dict[str, bytes] = {}  # the ids of a space and the piece
+        self._begin: dict[str, bytes] = {}  # the ids of words that begin a line
         self._short: dict[str, bytes] = {}  # the ids of short texts, mostly punctuation
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
@@ -70,37 +70,48 @@ class TextEncoder:
         if len(self._known) + len(new) > REMEMBERED:
             # Pieces that this batch has as well are the common ones.
             self._known = {piece: self._known[piece] for piece in new & self._known.keys()}
-        new.difference_update(self._known)
+        # Unlike difference_update, this goes through the new pieces, not all known ones.
+        new = new.difference(self._known)
         for piece in new:
             self._known[piece] = self._piece_ids(piece)
         known = self._known
         for head, pieces in zip(heads, cut):
-            yield self._ids(head) + b"".join([known[p] for p in pieces])
+            yield self._ids(head) + b"".join(map(known.__getitem__, pieces))
         for piece in [p for p in new if len(p) > LONGEST_REMEMBERED]:
             del known[piece]
 
     def _piece_ids(self, piece: str) -> bytes:
-        word = piece.rstrip(string.punctuation)
+        """The ids of a space and the piece."""
+        first, *others = piece.split("\n")
+        if others and not any(not line or line[0].isspace() or line[-1].isspace() for line in (first, *others)):
+            # A line break between other characters is always a token of its own.
+            lines = [self._line_ids(first, self._known, " "), *[self._line_ids(line, self._begin, "") for line in others]]
+            return self._ids("\n").join(lines)
+        return self._line_ids(piece, self._known, " ")
+
+    def _line_ids(self, line: str, known: dict[str, bytes], before: str) -> bytes:
+        """The ids of `before` and a line without spaces inside; `known` has those of words after `before`."""
+        word = line.rstrip(string.punctuation)
         if not word.isalpha():
-            return self._ids(" " + piece)
-        ids = self._known.get(word)
+            return self._ids(before + line)
+        ids = known.get(word)
         if ids is None:
             # ASCII letters are their own symbols.
-            symbols = _SPACE + word if word.isascii() else (" " + word).encode().decode("latin-1").translate(_SYMBOLS)
-            ids = array("I", [t.id for t in self._model.tokenize(symbols)]).tobytes()
+            symbols = word if word.isascii() else word.encode().decode("latin-1").translate(_SYMBOLS)
+            ids = array("I", [t.id for t in self._model.tokenize(before.translate(_SYMBOLS) + symbols)]).tobytes()
             if len(word) <= LONGEST_REMEMBERED:
-                self._known[word] = ids
-        if len(word) == len(piece):
+                known[word] = ids
+        if len(word) == len(line):
             return ids
         # Letters and the punctuation after them are never in one token.
-        return ids + self._ids(piece[len(word) :])
+        return ids + self._ids(line[len(word) :])
 
     def _ids(self, text: str) -> bytes:
         ids = self._short.get(text)
         if ids is None:
             found = self._tokenizer.encode(text, add_special_tokens=False).ids
             ids = b"".join([i.to_bytes(4, "little") for i in found])
-            if len(text) <= 3 and len(self._short) < 100_000:
+            if len(text) <= 8 and len(self._short) < 100_000:
                 self._short[text] = ids
         return ids
 
