@@ -27,7 +27,7 @@ def loan_profiles(acquisition: DataFrame, performance: DataFrame) -> DataFrame:
     items = [F.when(value != "", F.concat(F.lit(f"{name}="), value)) for name, value in values.items()]
     loans = consolidated_winners(acquisition).select("id", F.array_sort(F.array_compact(F.array(*items))).alias("items"))
     flagged = foreclosed_ids(performance).withColumn("foreclosed", F.lit(1))
-    return loans.join(flagged, "id", "left").groupBy("items").agg(
+    return loans.join(flagged.hint("merge"), "id", "left").groupBy("items").agg(
         F.count("*").alias("loans"), F.count("foreclosed").alias("foreclosed")
     )
 
@@ -49,7 +49,7 @@ def frequent_risk_profiles(acquisition: DataFrame, performance: DataFrame, least
     sets = sets.select(F.array_sort("items").alias("profile"), F.col("freq").alias("foreclosed_loans"))
     rows = found.select("items", "loans", F.explode("items").alias("first"))
     return (
-        rows.join(sets.withColumn("first", F.col("profile")[0]), "first")
+        rows.join(F.broadcast(sets.withColumn("first", F.col("profile")[0])), "first")
         .where(F.size(F.array_except("profile", "items")) == 0)
         .groupBy("profile", "foreclosed_loans")
         .agg(F.sum("loans").alias("loans"))
