@@ -124,10 +124,10 @@ def merge_performance_history(performance: DataFrame, delivery_lines: DataFrame)
     # The restated loan-months, straight from the delivered rows: a narrow
     # distinct instead of a second pass of the wide winner aggregate.
     replaced = delivered.where(F.col("month").isNotNull()).select("id", "month").distinct()
-    consolidated = performance.select(*cols).dropDuplicates().withColumn(
-        "month", month_start("reporting_period")
-    )
-    kept = consolidated.join(replaced, ["id", "month"], "left_anti")
+    # One shuffle by loan-month serves the distinct and the join.
+    by_month = performance.select(*cols, month_start("reporting_period").alias("month")).repartition("id", "month")
+    consolidated = by_month.dropDuplicates()
+    kept = consolidated.join(replaced.hint("merge"), ["id", "month"], "left_anti")
     return kept.select(*cols).unionByName(winners.select(*cols))
 
 
@@ -144,8 +144,8 @@ def newly_foreclosed_loans(
     known = performance.where(is_foreclosure("foreclosure_date")).select("id").distinct()
     acquired = acquisition.select("id").distinct().withColumn("_in", F.lit(True))
     return (
-        first.join(known, "id", "left_anti")
-        .join(acquired, "id", "left")
+        first.join(known.hint("merge"), "id", "left_anti")
+        .join(acquired.hint("merge"), "id", "left")
         .select(
             "id",
             F.col("f.delivered_at").alias("first_delivered_at"),
@@ -168,7 +168,7 @@ def acquisition_restatement_diff(acquisition: DataFrame, delivery_lines: DataFra
     old = consolidated_winners(acquisition)
     new = delivered_winners(delivered_acquisition(delivery_lines).where(F.col("id").isNotNull()))
     fields = [(n, k) for n, k in ACQUISITION_FIELDS if n != "id"]
-    pairs = old.alias("o").join(new.alias("n"), "id")
+    pairs = old.alias("o").join(new.alias("n").hint("merge"), "id")
     entries = F.array(
         *[
             F.struct(

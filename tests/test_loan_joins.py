@@ -7,6 +7,7 @@ from loanscope.sources.tables import load_tables
 
 JOINS = {
     "profiles": lambda t: profiles.loan_profiles(t.acquisition, t.performance),
+    "merge": lambda t: merge.merge_performance_history(t.performance, t.delivery_lines),
 }
 
 
