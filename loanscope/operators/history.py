@@ -8,7 +8,7 @@ reaches the shuffle as a handful of pre-aggregated rows, not as raw history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -27,6 +27,17 @@ def with_month(performance: DataFrame) -> DataFrame:
     return performance.withColumn("month", month_start("reporting_period"))
 
 
+def row_digest(rows: DataFrame) -> Column:
+    """A SHA-256 of all columns: equal for exact repeats of a row and for nothing else.
+
+    A distinct over it and the few columns that a report needs finds the same
+    rows as one over all columns, and holds a fraction of the bytes.
+    """
+    # Adding 0.0 makes a negative zero equal to zero, as grouping does.
+    values = [(F.col(c) + F.lit(0.0)).alias(c) if kind == "double" else F.col(c) for c, kind in rows.dtypes]
+    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+
+
 def history_rows_per_loan(performance: DataFrame) -> DataFrame:
     """Rows and distinct reporting months per loan id."""
     per_month = (
@@ -127,14 +138,31 @@ GROUP BY m.id, last.last_month
 """
 
 
+def distinct_loan_months(performance: DataFrame) -> DataFrame:
+    """Month, id, balance, `d60` and `fc` of every distinct history row with a readable month."""
+    return (
+        with_month(performance)
+        .where(F.col("month").isNotNull())
+        .select(
+            "month",
+            "id",
+            "balance",
+            (whole_number("delinquency_status") >= 2).cast("int").alias("d60"),
+            is_foreclosure("foreclosure_date").cast("int").alias("fc"),
+            row_digest(performance).alias("row"),
+        )
+        .dropDuplicates()
+        .drop("row")
+    )
+
+
 def monthly_portfolio_summary(performance: DataFrame) -> DataFrame:
     """Per month: active loans, distinct rows, unpaid balance, 60+ and foreclosing loans.
 
     Exact repeats are dropped first (a map-side combined distinct), then
     rows fold per (loan, month) and per month, avoiding distinct aggregates.
     """
-    rows = with_month(performance).where(F.col("month").isNotNull()).dropDuplicates()
-    per_loan = rows.groupBy("month", "id").agg(
+    per_loan = distinct_loan_months(performance).groupBy("month", "id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("balance").cast("decimal(30,6)")).alias("bal"),
         F.max((whole_number("delinquency_status") >= 2).cast("int")).alias("d60"),

@@ -15,3 +15,9 @@ JOINS = {
 def test_loans_are_not_broadcast(spark, sf001, name):
     plan = JOINS[name](load_tables(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     assert "Join" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_exact_repeats_are_told_from_other_rows(spark):
+    rows = [("a", None, 0.0), ("a", None, -0.0), (None, "a", 0.0), ("a", "", 0.0), ("a", None, None), ("a", None, None)]
+    found = spark.createDataFrame(rows, "x string, y string, z double")
+    assert found.select(history.row_digest(found)).distinct().count() == found.distinct().count() == 4
