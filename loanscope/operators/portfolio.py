@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanscope.functions.columns import is_foreclosure, month_start, whole_number
+from loanscope.functions.columns import month_start
 from loanscope.operators import sql_text as q
+from loanscope.operators.history import distinct_loan_months
 from loanscope.operators.merge import MERGE_PERFORMANCE_HISTORY_SQL
 
 FIGURES = ["loans", "history_rows", "total_balance", "loans_60_plus", "loans_foreclosing"]
@@ -19,12 +20,11 @@ def monthly_figures(history: DataFrame) -> DataFrame:
     Every figure is a sum over loan-months, so figures of separate sets of
     loan-months can be added and taken away.
     """
-    rows = history.withColumn("month", month_start("reporting_period")).where("month is not null").dropDuplicates()
-    per_loan = rows.groupBy("month", "id").agg(
+    per_loan = distinct_loan_months(history).groupBy("month", "id").agg(
         F.count("*").alias("rows"),
         F.sum(F.col("balance").cast("decimal(30,6)")).alias("balance"),
-        F.max((whole_number("delinquency_status") >= 2).cast("int")).alias("late"),
-        F.max(is_foreclosure("foreclosure_date").cast("int")).alias("foreclosing"),
+        F.max("d60").alias("late"),
+        F.max("fc").alias("foreclosing"),
     )
     named = F.col("id").isNotNull()
     return per_loan.groupBy("month").agg(
@@ -44,7 +44,7 @@ def updated_figures(stored: DataFrame, performance: DataFrame, winners: DataFram
     """
     changed = winners.select("id", month_start("reporting_period").alias("month")).dropna().distinct()
     month = month_start("reporting_period")
-    restated = performance.withColumn("month", month).join(changed, ["id", "month"], "left_semi").drop("month")
+    restated = performance.withColumn("month", month).join(changed.hint("merge"), ["id", "month"], "left_semi").drop("month")
     taken = monthly_figures(restated).select("month", *[(-F.col(c)).alias(c) for c in FIGURES])
     parts = stored.unionByName(monthly_figures(winners)).unionByName(taken)
     # A month without any balance has none, as opposed to one of 0.
