@@ -85,7 +85,7 @@ def annotate_training_table(acquisition: DataFrame, performance: DataFrame) -> D
     labelled = foreclosed_ids(performance).withColumn("_fc", F.lit(1))
     joined = (
         add_date_parts(acquisition.select(*ACQUISITION_COLUMNS))
-        .join(labelled, "id", "left")
+        .join(labelled.hint("merge"), "id", "left")
         .withColumn(LABEL, F.coalesce(F.col("_fc"), F.lit(0)))
         .select(*ACQUISITION_COLUMNS, *DATE_PART_COLUMNS, LABEL)
     )
@@ -113,7 +113,7 @@ def annotate_with_event_fanout(
             F.sum(1 - foreclosure_flag("foreclosure_date")).cast("bigint").alias("_n0"),
         )
     )
-    base = add_date_parts(acquisition.select(*ACQUISITION_COLUMNS)).join(counts, "id", "left")
+    base = add_date_parts(acquisition.select(*ACQUISITION_COLUMNS)).join(counts.hint("merge"), "id", "left")
     n1 = F.coalesce(F.col("_n1"), F.lit(0))
     n0 = F.coalesce(F.col("_n0"), F.lit(0))
     # Chunks of (status, repeat): a loan without events is one row with status 0.

@@ -9,6 +9,7 @@ JOINS = {
     "profiles": lambda t: profiles.loan_profiles(t.acquisition, t.performance),
     "merge": lambda t: merge.merge_performance_history(t.performance, t.delivery_lines),
     "summary": lambda t: portfolio.updated_figures(portfolio.monthly_figures(t.performance), t.performance, t.performance),
+    "training": lambda t: labels.annotate_training_table(t.acquisition, t.performance),
 }
 
 
