@@ -17,7 +17,7 @@ every document scores 1.  Other columns are not read.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from operator import eq
 
 import numpy as np
@@ -26,8 +26,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanscope.session import materialize
+
 REJECT_BELOW = 0.3
-TRAINING_ROWS = 20_000  # at most so many labelled documents are learned from
+BLOCK_ROWS = 4096  # about so many labelled documents are paired with one another
+RARE_ROWS = 32  # of either kind, about so many at least are in each block
 PAIRS_PER_DOCUMENT = 8
 CUT_QUANTILE = 0.001
 RIDGE = 1e-3
@@ -85,58 +88,135 @@ class QualityModel:
     def __init__(self, centre: np.ndarray, scale: np.ndarray, weights: np.ndarray, cut: float):
         self.centre, self.scale, self.weights, self.cut = centre, scale, weights, cut
 
+    def standardised(self, features: np.ndarray) -> np.ndarray:
+        return np.clip((features - self.centre) / self.scale, -8, 8)
+
     def worths(self, features: np.ndarray) -> np.ndarray:
-        return np.clip((features - self.centre) / self.scale, -8, 8) @ self.weights
+        return self.standardised(features) @ self.weights
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         log_odds = self.worths(features) - self.cut + np.log(REJECT_BELOW / (1 - REJECT_BELOW))
         return 1 / (1 + np.exp(-np.clip(log_odds, -500, 500)))
 
 
-def fit(features: np.ndarray, good: np.ndarray, quantile: float = CUT_QUANTILE) -> QualityModel:
-    """Learn the worths from pairs of a good and a bad document by Newton's method."""
-    if not good.any() or good.all():
-        return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES), -np.inf)
-    centre, scale = features.mean(axis=0), features.std(axis=0) + 1e-6
-    x = np.clip((features - centre) / scale, -8, 8)
+def _pair_sums(x: np.ndarray, good: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Gradient and curvature of the loss, summed over pairs of a good and a bad document, and the number of pairs."""
     rng = np.random.default_rng(7)
-    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    pairs = PAIRS_PER_DOCUMENT * len(features)
-    differences = x[rng.choice(better, pairs)] - x[rng.choice(worse, pairs)]
-    weights = np.zeros(x.shape[1])
+    pairs = PAIRS_PER_DOCUMENT * len(x)
+    differences = x[rng.choice(np.flatnonzero(good), pairs)] - x[rng.choice(np.flatnonzero(~good), pairs)]
+    lost = 1 / (1 + np.exp(np.clip(differences @ weights, -500, 500)))
+    return differences.T @ lost, (differences * (lost * (1 - lost))[:, None]).T @ differences, pairs
+
+
+def _newton(sums: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
+    """The weights that minimise the mean loss over the pairs that `sums` goes through."""
+    weights = np.zeros(FEATURES)
     for _ in range(30):
-        lost = 1 / (1 + np.exp(np.clip(differences @ weights, -500, 500)))
-        gradient = RIDGE * weights - differences.T @ lost / pairs
-        curvature = (differences * (lost * (1 - lost))[:, None]).T @ differences / pairs + RIDGE * np.eye(len(weights))
-        step = np.linalg.solve(curvature, gradient)
+        slope, bend, pairs = sums(weights)
+        step = np.linalg.solve(bend / pairs + RIDGE * np.eye(FEATURES), RIDGE * weights - slope / pairs)
         weights = weights - step
         if np.abs(step).max() < 1e-6:
             break
-    worths = x @ weights
-    cut = (np.quantile(worths[good], quantile) + np.quantile(worths[~good], 1 - quantile)) / 2
-    return QualityModel(centre, scale, weights, float(cut))
+    return weights
+
+
+def _one_kind() -> QualityModel:
+    return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES), -np.inf)
+
+
+def fit(features: np.ndarray, good: np.ndarray, quantile: float = CUT_QUANTILE) -> QualityModel:
+    """Learn the worths of documents held in memory; `train` does the same for any number."""
+    if not good.any() or good.all():
+        return _one_kind()
+    model = QualityModel(features.mean(axis=0), features.std(axis=0) + 1e-6, np.zeros(FEATURES), 0.0)
+    x = model.standardised(features)
+    model.weights = _newton(lambda weights: _pair_sums(x, good, weights))
+    worths = x @ model.weights
+    model.cut = float((np.quantile(worths[good], quantile) + np.quantile(worths[~good], 1 - quantile)) / 2)
+    return model
 
 
-def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel:
-    """Fit on at most `rows` labelled documents, those with the smallest hashes of their ids."""
+def _described(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """labelled, quality and features of every labelled document; texts stay where they are."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             features = [text_features(t) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(features, pa.list_(pa.float64()))], ["quality", "features"])
-
-    chosen = (
-        labels.select(F.col("doc_id").alias("labelled"), F.col("quality").cast("int").alias("quality"))
-        .dropna()
-        .orderBy(F.xxhash64("labelled"), "labelled", "quality")
-        .limit(rows)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(features, pa.list_(pa.float64()))], ["doc_id", "features"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    found = docs.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, features array<double>")
+    marks = labels.select(F.col("doc_id").alias("labelled"), (F.col("quality").cast("int") == 1).alias("good")).dropna()
+    return found.join(marks, F.col("doc_id") == F.col("labelled")).select("labelled", "good", "features")
+
+
+def _blocks(found: DataFrame, good: int, bad: int) -> DataFrame:
+    """Documents in blocks of about `BLOCK_ROWS`, one row each, within which pairs are made.
+
+    A document is in the block of its id's hash.  Where one kind is rare, its
+    documents are in several blocks, so that all others meet some of them.
+    """
+    blocks = -(-(good + bad) // BLOCK_ROWS)
+    copies = F.when(F.col("good"), min(blocks, -(-RARE_ROWS * blocks // good))).otherwise(min(blocks, -(-RARE_ROWS * blocks // bad)))
+    place = F.explode(F.sequence(F.lit(0), copies - 1))
+    return (
+        found.select("good", "features", F.pmod(F.xxhash64("labelled"), F.lit(blocks)).alias("first"), place.alias("place"))
+        .groupBy(((F.col("first") + F.col("place")) % blocks).alias("block"))
+        .agg(F.array_sort(F.collect_list(F.struct("good", "features"))).alias("documents"))
+        .select("documents.good", "documents.features")
     )
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
-    found = texts.select("quality", "text").mapInArrow(describe, "quality int, features array<double>").toPandas()
-    if found.empty:
-        return fit(np.empty((0, FEATURES)), np.empty(0, bool))
-    found = found.iloc[np.lexsort(np.stack(found["features"]).T)]  # the same order on any partitioning
-    return fit(np.stack(found["features"]), found["quality"].to_numpy() == 1)
+
+
+def _summed(rows: DataFrame, sums: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of what `sums` gives for the features and marks of each row's documents."""
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            for good, features in zip(batch.column(0), batch.column(1), strict=True):
+                x = features.values.flatten().to_numpy().reshape(-1, FEATURES)
+                part = sums(x, good.values.to_numpy(zero_copy_only=False))
+                total = part if total is None else total + part
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([total], pa.list_(pa.float64()))], ["sums"])
+
+    return np.sum([r.sums for r in rows.mapInArrow(of_task, "sums array<double>").collect()], axis=0)
+
+
+def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit on every labelled document.
+
+    Features are stored once, in blocks.  Each of Newton's steps goes through
+    the pairs of all blocks and brings only their sums together.
+    """
+    found = materialize(_described(docs, labels))
+    mean = [F.avg(F.col("features")[i]).alias(f"m{i}") for i in range(FEATURES)]
+    spread = [F.stddev_pop(F.col("features")[i]).alias(f"s{i}") for i in range(FEATURES)]
+    seen = found.agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"), *mean, *spread).first()
+    if not seen.good or not seen.bad:
+        return _one_kind()
+    moments = np.array(seen[2:])
+    model = QualityModel(moments[:FEATURES], moments[FEATURES:] + 1e-6, np.zeros(FEATURES), 0.0)
+    blocks = materialize(_blocks(found, seen.good, seen.bad))
+
+    def all_pairs(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        def of_block(features: np.ndarray, good: np.ndarray) -> np.ndarray:
+            slope, bend, pairs = _pair_sums(model.standardised(features), good, weights)
+            return np.concatenate([slope, bend.ravel(), [pairs]])
+
+        total = _summed(blocks, of_block)
+        return total[:FEATURES], total[FEATURES:-1].reshape(FEATURES, FEATURES), int(total[-1])
+
+    model.weights = _newton(all_pairs)
+
+    @F.pandas_udf("double")
+    def worth(features: pd.Series) -> pd.Series:
+        return pd.Series(model.worths(np.stack(features)))
+
+    # A rank is off by a hundred-thousandth of the documents at most.
+    low, high = (F.percentile_approx(F.when(kind, F.col("worth")), at, 100_000) for kind, at in ((F.col("good"), CUT_QUANTILE), (~F.col("good"), 1 - CUT_QUANTILE)))
+    model.cut = found.select("good", worth("features").alias("worth")).agg((low + high) / 2).first()[0]
+    return model
 
 
 def score(text: Column, model: QualityModel) -> Column:

@@ -42,3 +42,21 @@ def test_odd_rows(spark, make_docs):
     kept = quality.good_documents(docs, labels)
     assert kept.columns == docs.columns
     assert 2 in {r.doc_id for r in kept.collect()} and 3 not in {r.doc_id for r in kept.collect()}
+
+
+def test_every_labelled_document_is_learned_from(spark):
+    n, texts = 21_000, ("fine words here", "### $$$")
+    docs = spark.range(n).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, texts[0]).otherwise(texts[1]).alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("quality"))
+    model = quality.train(docs, labels)
+    one, other = (quality.text_features(t) for t in texts)
+    assert np.allclose(model.centre, one / 3 + other * 2 / 3, atol=1e-9)
+    assert model.worths(one[None])[0] > model.cut > model.worths(other[None])[0]
+
+
+def test_a_rare_kind_meets_all_others(spark):
+    found = spark.range(10_000).select(
+        F.col("id").alias("labelled"), (F.col("id") < 3).alias("good"), F.array(F.col("id").cast("double")).alias("features")
+    )
+    blocks = quality._blocks(found, 3, 9_997).select(F.array_contains("good", True).alias("both"), F.size("good").alias("n")).collect()
+    assert all(b.both for b in blocks) and sum(b.n for b in blocks) == 9_997 + 3 * len(blocks)
