@@ -61,8 +61,12 @@ def write_delimited(
     sep: str = "|",
     null_value: str = "NA",
     files: int | None = None,
+    rows_per_file: int = 0,
 ) -> str:
-    """Headerless delimited text in the raw delivery format (`NA` for null)."""
+    """Headerless delimited text in the raw delivery format (`NA` for null).
+
+    `rows_per_file` starts a new file after so many rows, without a shuffle.
+    """
     (
         compact(df, files)
         .write.mode(mode)
@@ -71,6 +75,7 @@ def write_delimited(
         .option("nullValue", null_value)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("maxRecordsPerFile", rows_per_file)
         .csv(path)
     )
     return path
