@@ -458,9 +458,9 @@ def loan_age_mismatches(acquisition: DataFrame, performance: DataFrame) -> DataF
         .groupBy("id", "month", "loan_age")
         .agg(F.count(F.lit(1)).alias("n"))
         .withColumn("k", F.year("month") * 12 + F.month("month") - 1 - F.col("loan_age"))
-        .join(orig_ids, "id", "left_semi")
+        .join(orig_ids.hint("merge"), "id", "left_semi")
     )
-    matched = rows.join(orig.withColumn("_ok", F.lit(1)), ["id", "k"], "left")
+    matched = rows.join(orig.withColumn("_ok", F.lit(1)).hint("merge"), ["id", "k"], "left")
     return (
         matched.groupBy("id")
         .agg(

@@ -10,6 +10,7 @@ JOINS = {
     "merge": lambda t: merge.merge_performance_history(t.performance, t.delivery_lines),
     "summary": lambda t: portfolio.updated_figures(portfolio.monthly_figures(t.performance), t.performance, t.performance),
     "training": lambda t: labels.annotate_training_table(t.acquisition, t.performance),
+    "age": lambda t: history.loan_age_mismatches(t.acquisition, t.performance),
 }
 
 
