@@ -21,6 +21,7 @@ from loanscope.functions.columns import (
     whole_number,
 )
 from loanscope.operators import sql_text as q
+from loanscope.operators.history import row_digest
 from loanscope.operators.labels import foreclosed_ids
 from loanscope.schemas import PREPAID_CODE
 
@@ -228,7 +229,7 @@ def prepayment_rate_by_vintage(acquisition: DataFrame, performance: DataFrame) -
     )
     return (
         loan_vintages(acquisition)
-        .join(prepaid, "id", "left")
+        .join(prepaid.hint("merge"), "id", "left")
         .groupBy("vintage")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("loans"),
@@ -297,7 +298,7 @@ def cumulative_default_curve(acquisition: DataFrame, performance: DataFrame) ->
     loans = vint.groupBy("vintage").agg(F.count(F.lit(1)).cast("bigint").alias("loans"))
     fc = (
         months_to_foreclosure(acquisition, performance)
-        .join(vint, "id")
+        .join(vint.hint("merge"), "id")
         .select("vintage", F.greatest(F.col("months"), F.lit(0)).alias("months"))
         .groupBy("vintage", "months")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -380,14 +381,14 @@ def balance_runoff_by_vintage(acquisition: DataFrame, performance: DataFrame) ->
     """Outstanding loans and unpaid balance per origination year and month."""
     vint = loan_vintages(acquisition).where(F.col("vintage").isNotNull())
     per_loan = (
-        performance.withColumn("month", month_start("reporting_period"))
+        performance.select("id", month_start("reporting_period").alias("month"), "balance", row_digest(performance).alias("row"))
         .where(F.col("month").isNotNull())
         .dropDuplicates()
         .groupBy("id", "month")
         .agg(F.sum(F.col("balance").cast("decimal(30,6)")).alias("bal"))
     )
     return (
-        per_loan.join(vint, "id")
+        per_loan.join(vint.hint("merge"), "id")
         .groupBy("vintage", "month")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("loans"),
@@ -425,7 +426,7 @@ def early_payment_defaults_by_vintage(
     return (
         loan_vintages(acquisition)
         .where(F.col("vintage").isNotNull())
-        .join(epd, "id", "left")
+        .join(epd.hint("merge"), "id", "left")
         .groupBy("vintage")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("loans"),

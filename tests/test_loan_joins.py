@@ -11,6 +11,7 @@ JOINS = {
     "summary": lambda t: portfolio.updated_figures(portfolio.monthly_figures(t.performance), t.performance, t.performance),
     "training": lambda t: labels.annotate_training_table(t.acquisition, t.performance),
     "age": lambda t: history.loan_age_mismatches(t.acquisition, t.performance),
+    "runoff": lambda t: rates.balance_runoff_by_vintage(t.acquisition, t.performance),
 }
 
 
