@@ -38,7 +38,7 @@ FROM v GROUP BY id HAVING sum(n) > 1
 def orphan_history_ids(acquisition: DataFrame, performance: DataFrame) -> DataFrame:
     """History ids with no acquisition record, with their row counts."""
     counts = performance.groupBy("id").agg(F.count(F.lit(1)).cast("bigint").alias("history_rows"))
-    return counts.join(acquisition.select("id").distinct(), "id", "left_anti")
+    return counts.join(acquisition.select("id").distinct().hint("merge"), "id", "left_anti")
 
 
 ORPHAN_HISTORY_IDS_SQL = """
@@ -51,7 +51,7 @@ def loans_without_history(acquisition: DataFrame, performance: DataFrame) -> Dat
     """Acquired loans with no history row at all."""
     counts = acquisition.groupBy("id").agg(F.count(F.lit(1)).cast("bigint").alias("acquisition_rows"))
     # Distinct history ids: the map side folds a hot id before the shuffle.
-    return counts.join(performance.select("id").distinct(), "id", "left_anti")
+    return counts.join(performance.select("id").distinct().hint("merge"), "id", "left_anti")
 
 
 LOANS_WITHOUT_HISTORY_SQL = """

@@ -12,6 +12,7 @@ JOINS = {
     "training": lambda t: labels.annotate_training_table(t.acquisition, t.performance),
     "age": lambda t: history.loan_age_mismatches(t.acquisition, t.performance),
     "runoff": lambda t: rates.balance_runoff_by_vintage(t.acquisition, t.performance),
+    "orphans": lambda t: quality.orphan_history_ids(t.acquisition, t.performance),
 }
 
 
