@@ -88,7 +88,7 @@ def loan_status_as_of_delivery(performance: DataFrame, delivery_lines: DataFrame
     arrivals = months.groupBy("id", "delivered_at").agg(F.max(latest).alias("latest"))
     earlier = Window.partitionBy("id").orderBy(F.col("delivered_at").asc_nulls_first())
     known = arrivals.select("id", "delivered_at", F.max("latest").over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("known"))
-    return lines.join(known.where("delivered_at is not null"), ["id", "delivered_at"], "left").select(
+    return lines.join(known.where("delivered_at is not null").hint("merge"), ["id", "delivered_at"], "left").select(
         "source_file",
         "line_no",
         "id",
