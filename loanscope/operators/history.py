@@ -165,8 +165,8 @@ def monthly_portfolio_summary(performance: DataFrame) -> DataFrame:
     per_loan = distinct_loan_months(performance).groupBy("month", "id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("balance").cast("decimal(30,6)")).alias("bal"),
-        F.max((whole_number("delinquency_status") >= 2).cast("int")).alias("d60"),
-        F.max(is_foreclosure("foreclosure_date").cast("int")).alias("fc"),
+        F.max("d60").alias("d60"),
+        F.max("fc").alias("fc"),
     )
     return per_loan.groupBy("month").agg(
         F.count(F.lit(1)).cast("bigint").alias("loans"),
@@ -272,7 +272,7 @@ def delinquency_roll_rates_by_vintage(acquisition: DataFrame, performance: DataF
         _transitions(performance)
         .groupBy("id", "from_bucket", "to_bucket")
         .agg(F.count(F.lit(1)).alias("n"))
-        .join(vint, "id")
+        .join(vint.hint("merge"), "id")
         .groupBy("vintage", "from_bucket", "to_bucket")
         .agg(F.sum("n").cast("bigint").alias("transitions"))
     )
@@ -338,7 +338,7 @@ def duplicate_history_keys(performance: DataFrame) -> DataFrame:
     versions = (
         with_month(performance)
         .where(F.col("month").isNotNull())
-        .groupBy(*performance.columns, "month")
+        .groupBy("id", "month", row_digest(performance).alias("row"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
     return (
