@@ -390,8 +390,13 @@ def run_scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_job(spark: SparkSession, source: str, target: str, mode: str = "errorifexists") -> str:
-    """Rewrite the Parquet files below `source` as one file in `target`."""
-    return write_parquet(spark.read.parquet(source), target, mode=mode, files=1)
+    """Rewrite the Parquet files below `source` as one file in `target`.
+
+    One task has to write the file.  It reads the compressed files itself:
+    nothing comes before that could run in parallel, and a shuffle would only
+    hand it the same rows uncompressed.
+    """
+    return write_parquet(spark.read.parquet(source).coalesce(1), target, mode=mode)
 
 
 def run_compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
