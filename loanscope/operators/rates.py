@@ -33,7 +33,7 @@ def rate_by_group(
     pairs = acquisition.select(group.alias(name), "id").distinct()
     flagged = flagged_ids.withColumn("_f", F.lit(1))
     return (
-        pairs.join(flagged, "id", "left")
+        pairs.join(flagged.hint("merge"), "id", "left")
         .groupBy(name)
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("loans"),
@@ -169,7 +169,7 @@ def foreclosure_rate_by_segment(acquisition: DataFrame, performance: DataFrame)
     """
     base = acquisition.select(*[trimmed_upper(c).alias(c) for c in _SEGMENTS], "id").distinct()
     flagged = foreclosed_ids(performance).withColumn("_f", F.lit(1))
-    rows = base.join(flagged, "id", "left")
+    rows = base.join(flagged.hint("merge"), "id", "left")
     sets = [["channel"], ["loan_purpose"], ["occupancy_status"], _SEGMENTS, []]
     agg = rows.groupingSets(sets, *_SEGMENTS).agg(
         F.count_distinct("id").cast("bigint").alias("loans"),
@@ -261,7 +261,7 @@ def months_to_foreclosure(acquisition: DataFrame, performance: DataFrame) -> Dat
         .agg(F.min(month_start("first_payment_date")).alias("first_payment_month"))
         .where(F.col("first_payment_month").isNotNull())
     )
-    return fp.join(fc, "id").select(
+    return fp.join(fc.hint("merge"), "id").select(
         "id",
         "first_payment_month",
         "foreclosure_month",
@@ -355,7 +355,7 @@ def state_monthly_delinquency(acquisition: DataFrame, performance: DataFrame) ->
         )
     )
     return (
-        per_loan.join(states, "id")
+        per_loan.join(states.hint("merge"), "id")
         .groupBy("property_state", "month")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("loans"),

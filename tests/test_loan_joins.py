@@ -14,6 +14,7 @@ JOINS = {
     "runoff": lambda t: rates.balance_runoff_by_vintage(t.acquisition, t.performance),
     "orphans": lambda t: quality.orphan_history_ids(t.acquisition, t.performance),
     "known": lambda t: past_states.loan_status_as_of_delivery(t.performance, t.delivery_lines),
+    "states": lambda t: rates.state_monthly_delinquency(t.acquisition, t.performance),
 }
 
 
