@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 INPUTS = ["delinquency_status", "balance", "worst_status_12m", "borrower_credit_score", "ltv", "dti"]
 OUTCOME = "bad_within_12m"
+ROWS_PER_TASK = 500_000  # the fit keeps at most so many rows in one partition
 
 
 def with_inputs(panel: DataFrame) -> DataFrame:
@@ -25,11 +26,14 @@ def fit_early_warning(panel: DataFrame, latest: datetime.date) -> PipelineModel
     """A logistic model of the panel rows whose year had passed a year before `latest`; None without both outcomes."""
     rows = panel.where(F.col("month") <= F.add_months(F.lit(latest), -24))
     rows = with_inputs(rows.where(F.col(OUTCOME).isNotNull())).withColumn("label", F.col(OUTCOME).cast("double"))
-    if rows.select("label").distinct().count() < 2:
+    counts = [r["count"] for r in rows.groupBy("label").count().collect()]
+    if len(counts) < 2:
         return None
     columns = [f"{c}_{kind}" for c in INPUTS for kind in ("known", "missing")]
     stages = [VectorAssembler(inputCols=columns, outputCol="features"), LogisticRegression(regParam=1e-4)]
-    return Pipeline(stages=stages).fit(rows.select(*columns, "label"))
+    # Stored panels compress so well that one task would read many millions of rows.
+    tasks = max(panel.sparkSession.sparkContext.defaultParallelism, -(-sum(counts) // ROWS_PER_TASK))
+    return Pipeline(stages=stages).fit(rows.select(*columns, "label").repartition(tasks))
 
 
 def score_early_warning(panel: DataFrame, latest: datetime.date, model: PipelineModel | None) -> DataFrame:

@@ -159,7 +159,7 @@ def early_warning_panel(acquisition: DataFrame, performance: DataFrame) -> DataF
     latest = with_month(performance).agg(F.max("month")).scalar()
     observed = F.add_months("month", 12) <= latest
     loans = consolidated_winners(acquisition).select("id", "borrower_credit_score", "ltv", "dti")
-    return months.join(loans, "id", "left").select(
+    return months.join(loans.hint("merge"), "id", "left").select(
         "id",
         "month",
         F.col("status").alias("delinquency_status"),
