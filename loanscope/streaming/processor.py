@@ -160,7 +160,8 @@ class DeliveryProcessor:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark, root = self.spark, self.state_dir
-        batch = batch.persist()
+        # Lines compress well: without this a few tasks would check them all.
+        batch = batch.repartition("source_file", "line_no").persist()
         try:
             self._process(spark, root, batch, batch_id)
         finally:
@@ -204,7 +205,7 @@ class DeliveryProcessor:
             parsed.where(is_foreclosure("foreclosure_date") & F.col("id").isNotNull())
             .groupBy("id")
             .agg(F.min(F.struct("delivered_at", "source_file", "line_no", "foreclosure_date")).alias("f"))
-            .join(raised, "id", "left_anti")
+            .join(raised.hint("merge"), "id", "left_anti")
             .select(
                 "id",
                 "f.foreclosure_date",
@@ -259,7 +260,7 @@ class DeliveryProcessor:
             prior_pairs = prior_pairs.where(F.col("month") >= F.lit(low))
         prior_pairs = prior_pairs.groupBy("month", "id").agg(F.max("d60").alias("pd60"))
         delta = (
-            pairs.join(prior_pairs, ["month", "id"], "left")
+            pairs.join(prior_pairs.hint("merge"), ["month", "id"], "left")
             .groupBy("month")
             .agg(
                 F.sum(F.when(F.col("pd60").isNull(), 1).otherwise(0)).cast("bigint").alias("dl"),
@@ -345,7 +346,7 @@ class DeliveryProcessor:
             .agg(F.min("first").alias("first"))
         )
         raised = _prior(spark, root, "silent", batch_id, _SILENT_DDL).select("id", "last_month")
-        alerts = silent.join(raised, ["id", "last_month"], "left_anti").select(
+        alerts = silent.join(raised.hint("merge"), ["id", "last_month"], "left_anti").select(
             "id", "last_month", F.col("first.latest").alias("latest_month"), F.col("first.delivered_at").alias("alerted_at")
         )
         _write(alerts, root, "silent", batch_id)
