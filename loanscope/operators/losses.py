@@ -89,7 +89,7 @@ def loss_severity_by_vintage(acquisition: DataFrame, performance: DataFrame) ->
         F.sum("costs").alias("costs"),
         F.sum("proceeds").alias("proceeds"),
     )
-    rows = per_loan.join(loan_vintages(acquisition), "id")
+    rows = per_loan.join(loan_vintages(acquisition).hint("merge"), "id")
     per_vintage = rows.groupBy("vintage").agg(
         F.count(F.lit(1)).cast("bigint").alias("loans"),
         F.sum("balance").cast("double").alias("default_balance"),
@@ -130,7 +130,7 @@ def loss_severity_by_state(acquisition: DataFrame, performance: DataFrame) -> Da
         .where(F.col("property_state").isNotNull())
         .distinct()
     )
-    per_state = per_loan.join(states, "id").groupBy("property_state").agg(
+    per_state = per_loan.join(states.hint("merge"), "id").groupBy("property_state").agg(
         F.count(F.lit(1)).cast("bigint").alias("loans"),
         F.sum("balance").cast("double").alias("default_balance"),
         F.sum("costs").cast("decimal(22,2)").alias("costs"),
@@ -162,8 +162,8 @@ def running_loans(acquisition: DataFrame, performance: DataFrame) -> DataFrame:
     status = latest_loan_status(performance).where((F.col("last_month") == latest) & F.col("zero_balance_code").isNull())
     return (
         consolidated_winners(acquisition)
-        .join(status.select("id", F.col("current_balance").alias("unpaid")), "id")
-        .join(foreclosed_ids(performance), "id", "left_anti")
+        .join(status.select("id", F.col("current_balance").alias("unpaid")).hint("merge"), "id")
+        .join(foreclosed_ids(performance).hint("merge"), "id", "left_anti")
     )
 
 

@@ -31,10 +31,10 @@ def loan_endings(acquisition: DataFrame, performance: DataFrame) -> DataFrame:
         .where(F.col("last_month").isNotNull())
     )
     started = acquisition.groupBy("id").agg(F.min(month_start("first_payment_date")).alias("start"))
-    loans = loan_vintages(acquisition).join(started, "id").where("vintage is not null and start is not null")
+    loans = loan_vintages(acquisition).join(started.hint("merge"), "id").where("vintage is not null and start is not null")
     end = F.coalesce(F.least("foreclosure", "prepayment"), "last_month")
     foreclosed = F.coalesce(F.col("foreclosure") <= F.coalesce("prepayment", "foreclosure"), F.lit(False))
-    return loans.join(history, "id").select(
+    return loans.join(history.hint("merge"), "id").select(
         "vintage",
         F.greatest(months_between_starts(end, F.col("start")), F.lit(0)).alias("age"),
         foreclosed.cast("int").alias("foreclosed"),

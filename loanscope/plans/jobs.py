@@ -230,7 +230,7 @@ def expected_loss_job(
     _, model = modeling.fitted(spark, labels.annotate_training_table(acquisition, performance))
     running = losses.running_loans(acquisition, performance)
     scored = score_loans(model, running.drop("unpaid"), ["id"]).select("id", "probability")
-    found = losses.expected_losses(running.select("id", "unpaid").join(scored, "id"), performance)
+    found = losses.expected_losses(running.select("id", "unpaid").join(scored.hint("merge"), "id"), performance)
     loans = write_parquet(found, f"{output_dir}/loans", mode=mode)
     total = spark.read.parquet(loans).agg(F.count("*").alias("loans"), F.sum("expected_loss").alias("expected_loss"))
     return {"loans": loans, "total": write_parquet(total, f"{output_dir}/total", mode=mode)}
