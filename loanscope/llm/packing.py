@@ -119,20 +119,21 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = E
     """The pieces of all documents, each with its rank among those of its length and task."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task = text_encoder(tokenizer), TaskContext.get().partitionId()
+        task = TaskContext.get().partitionId()
         end, seen = end_id.to_bytes(4, "little"), [0] * (capacity + 1)
-        for batch in batches:
-            rows = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
-                ids = memoryview(ids + end)
-                start = 0
-                for piece, length in enumerate(piece_lengths(len(ids) // 4, capacity)):
-                    crc = zlib.crc32(ids[4 * start : 4 * (start + length)])
-                    rows.append((doc_id, piece, start, length, crc, task, seen[length]))
-                    seen[length] += 1
-                    start += length
-            columns = zip(*rows) if rows else [[] for _ in PIECES]
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, PIECES)], schema=PIECES)
+        with text_encoder(tokenizer) as encoder:
+            for batch in batches:
+                rows = []
+                for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
+                    ids = memoryview(ids + end)
+                    start = 0
+                    for piece, length in enumerate(piece_lengths(len(ids) // 4, capacity)):
+                        crc = zlib.crc32(ids[4 * start : 4 * (start + length)])
+                        rows.append((doc_id, piece, start, length, crc, task, seen[length]))
+                        seen[length] += 1
+                        start += length
+                columns = zip(*rows) if rows else [[] for _ in PIECES]
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, PIECES)], schema=PIECES)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long, task long, rank long"

@@ -51,20 +51,21 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_DOC)).alias("doc_id"), F.col("text"))
     bounds = range_bounds(rows, "doc_id", parts)
-    width = text_encoder(tokenizer).id_bytes
+    with text_encoder(tokenizer) as encoder:
+        width = encoder.id_bytes
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer)
         end = end_id.to_bytes(4, "little")
-        for batch in batches:
-            ids = [
-                np.frombuffer(found + end, "<u4").astype(f"<u{width}").tobytes()
-                for found in encoder.encode(batch.column(1).to_pylist())
-            ]
-            part = np.searchsorted(bounds, batch.column(0).to_numpy(), "left").astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(part), batch.column(0), pa.array(ids, pa.binary())], ["part", "doc_id", "ids"]
-            )
+        with text_encoder(tokenizer) as encoder:
+            for batch in batches:
+                ids = [
+                    np.frombuffer(found + end, "<u4").astype(f"<u{width}").tobytes()
+                    for found in encoder.encode(batch.column(1).to_pylist())
+                ]
+                part = np.searchsorted(bounds, batch.column(0).to_numpy(), "left").astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(part), batch.column(0), pa.array(ids, pa.binary())], ["part", "doc_id", "ids"]
+                )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stream, offsets, doc_ids, part = None, [0], [], None

@@ -8,20 +8,25 @@ encoding each text in one go, several times faster.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 import string
 from array import array
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
+from threading import Timer
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks are the parallelism
 
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 REMEMBERED = 600_000
 LONGEST_REMEMBERED = 60  # characters; longer pieces are forgotten after their batch
 BATCH_CHARS = 2_000_000
+IDLE_SECONDS = 2.0  # after so long without a task, a worker gives back what its encoders remember
 
 _BREAK = re.compile(r"(?<=\S) ")
 _ASCII_SPACES = [c + " " for c in " \n\t\r\v\f\x1c\x1d\x1e\x1f"]
@@ -117,6 +122,34 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
-    """One encoder per Python worker and file, kept for the tasks that follow."""
+def _kept_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
+
+
+def _give_back() -> None:
+    """Drop the kept encoders and return the memory that this frees to the system."""
+    _kept_encoder.cache_clear()
+    gc.collect()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+_release = Timer(IDLE_SECONDS, _give_back)
+
+
+@contextmanager
+def text_encoder(path: str) -> Iterator[TextEncoder]:
+    """One encoder per Python worker and file, kept for the tasks that follow at once.
+
+    Workers outlive a job, and what an encoder remembers grows to some 200 MB
+    that later jobs in the same worker would have to do without.
+    """
+    global _release
+    _release.cancel()
+    try:
+        yield _kept_encoder(path)
+    finally:
+        _release.cancel()
+        _release = Timer(IDLE_SECONDS, _give_back)
+        _release.daemon = True
+        _release.start()

@@ -1,10 +1,11 @@
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from loanscope.llm import words
+from loanscope.llm import tokens, words
 from loanscope.llm.tokens import TextEncoder
 from loanscope.llm.words import byte_values, shingles, word_hashes
 
@@ -41,3 +42,16 @@ def test_pieces_give_the_ids_of_whole_texts(tokenizer):
     whole.encode_special_tokens = True
     for ids, text in zip(TextEncoder(tokenizer).encode(ODD_TEXTS), ODD_TEXTS):
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids
+
+
+def test_encoders_are_kept_between_tasks_and_given_back_when_idle(tokenizer, monkeypatch):
+    with tokens.text_encoder(tokenizer) as first:
+        pass
+    monkeypatch.setattr(tokens, "IDLE_SECONDS", 0.1)
+    with tokens.text_encoder(tokenizer) as second:
+        time.sleep(0.3)
+        with tokens.text_encoder(tokenizer) as third:
+            assert first is second is third
+    time.sleep(0.5)
+    with tokens.text_encoder(tokenizer) as fresh:
+        assert fresh is not first
