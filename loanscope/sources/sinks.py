@@ -62,10 +62,12 @@ def write_delimited(
     null_value: str = "NA",
     files: int | None = None,
     rows_per_file: int = 0,
+    compression: str = "none",
 ) -> str:
     """Headerless delimited text in the raw delivery format (`NA` for null).
 
     `rows_per_file` starts a new file after so many rows, without a shuffle.
+    A compressed file is read by one task, so give both for large tables.
     """
     (
         compact(df, files)
@@ -76,6 +78,7 @@ def write_delimited(
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("maxRecordsPerFile", rows_per_file)
+        .option("compression", compression)
         .csv(path)
     )
     return path

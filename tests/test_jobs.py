@@ -6,10 +6,13 @@ import tempfile
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from loanscope.operators import deliveries, labels, merge, quality
 from loanscope.plans import jobs
+from loanscope.schemas import ACQUISITION_SCHEMA
 from loanscope.sources import scan_acquisition, scan_header_csv, write_csv
+from loanscope.sources.sinks import write_delimited
 from loanscope.sources.storage import publish, read_current
 from loanscope.sources.tables import load_tables
 
@@ -85,6 +88,21 @@ def test_compacting_keeps_rows_in_one_file(spark, sf001):
     assert jobs.run_scan_parquet(spark, sf001).count() == jobs.run_project_model_columns(spark, sf001).count()
 
 
+def test_compressed_raw_files_scan_back_whole(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.range(5000).selectExpr("id", *[f"cast(null as {f.dataType.simpleString()}) {f.name}" for f in ACQUISITION_SCHEMA[1:]])
+    rows = rows.withColumns({"channel": F.lit(""), "seller": F.lit(" É | \"x\" ")}).coalesce(1)
+    sizes = {}
+    for kind in ("none", "gzip"):
+        write_delimited(rows, f"{work}/{kind}", rows_per_file=2000, compression=kind)
+        files = [f for f in os.listdir(f"{work}/{kind}") if f.startswith("part-")]
+        assert len(files) == 3
+        sizes[kind] = sum(os.path.getsize(f"{work}/{kind}/{f}") for f in files)
+        found = scan_acquisition(spark, f"{work}/{kind}/part-*")
+        assert sorted(map(str, found.collect())) == sorted(map(str, rows.collect()))
+    assert sizes["gzip"] < sizes["none"] / 5
+
+
 def test_numbers_are_read_strictly(spark):
     from loanscope.functions import date_part
 
