@@ -2,8 +2,9 @@
 
 The byte-level pattern never lets a token cross a space that follows a
 non-space character, so texts are cut at those spaces and the pieces encoded.
-Most pieces recur; their ids are remembered, which gives the same ids as
-encoding each text in one go, several times faster.
+Each distinct piece of a batch is encoded once, and the ids of words are
+remembered, which gives the same ids as encoding each text in one go, several
+times faster.
 """
 
 from __future__ import annotations
@@ -20,28 +21,33 @@ from threading import Timer
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks are the parallelism
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-REMEMBERED = 600_000
-LONGEST_REMEMBERED = 60  # characters; longer pieces are forgotten after their batch
-BATCH_CHARS = 2_000_000
+REMEMBERED = 600_000  # words
+LONGEST_REMEMBERED = 60  # characters
+BATCH_CHARS = 4_000_000
 IDLE_SECONDS = 2.0  # after so long without a task, a worker gives back what its encoders remember
 
 _BREAK = re.compile(r"(?<=\S) ")
-_ASCII_SPACES = [c + " " for c in " \n\t\r\v\f\x1c\x1d\x1e\x1f"]
-_OTHER_SPACES = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000] ")
+# A space after another white-space character; texts with one are not cut at every space.
+_RUN = "[\t-\r\x1c- \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000] "
 
 # The byte-level alphabet: printable bytes stand for themselves, the others are numbered from 256.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _SYMBOLS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
-def _cut(text: str) -> list[str]:
-    """The text cut at each space that follows a non-space character."""
-    if any(s in text for s in _ASCII_SPACES) or not text.isascii() and _OTHER_SPACES.search(text):
-        return _BREAK.split(text)
-    return text.split(" ")
+def _cut(texts: list[str]) -> pa.ListArray:
+    """Each text cut at the spaces that follow a non-space character."""
+    column = pa.array(texts, pa.large_string())
+    pieces, runs = pc.split_pattern(column, " "), pc.match_substring_regex(column, _RUN)
+    if not pc.any(runs).as_py():
+        return pieces
+    others = [_BREAK.split(text) if run else [] for text, run in zip(texts, runs.to_pylist())]
+    return pc.if_else(runs, pa.array(others, pieces.type), pieces)
 
 
 class TextEncoder:
@@ -53,7 +59,7 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
         self.id_bytes = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self._known: dict[str, bytes] = {}  # the ids of a space and the piece
+        self._known: dict[str, bytes] = {}  # the ids of a space and the word
         self._begin: dict[str, bytes] = {}  # the ids of words that begin a line
         self._short: dict[str, bytes] = {}  # the ids of short texts, mostly punctuation
 
@@ -69,21 +75,24 @@ class TextEncoder:
         yield from self._encode_batch(waiting)
 
     def _encode_batch(self, texts: list[str]) -> Iterator[bytes]:
-        cut = [_cut(t) for t in texts]
-        heads = [pieces.pop(0) for pieces in cut]  # no space stands before the first piece
-        new = set().union(*cut)
-        if len(self._known) + len(new) > REMEMBERED:
-            # Pieces that this batch has as well are the common ones.
-            self._known = {piece: self._known[piece] for piece in new & self._known.keys()}
-        # Unlike difference_update, this goes through the new pieces, not all known ones.
-        new = new.difference(self._known)
-        for piece in new:
-            self._known[piece] = self._piece_ids(piece)
-        known = self._known
-        for head, pieces in zip(heads, cut):
-            yield self._ids(head) + b"".join(map(known.__getitem__, pieces))
-        for piece in [p for p in new if len(p) > LONGEST_REMEMBERED]:
-            del known[piece]
+        cut = _cut(texts)
+        pieces, first = cut.flatten(), cut.offsets.to_numpy()[:-1]
+        heads = pieces.take(pa.array(first)).to_pylist()  # no space stands before the first piece
+        others = np.ones(len(pieces), bool)
+        others[first] = False
+        coded = pieces.filter(pa.array(others)).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array([self._known.get(piece) or self._piece_ids(piece) for piece in distinct], pa.large_binary())
+        found = ids.take(coded.indices)
+        sizes = np.append(0, pc.binary_length(found).to_numpy())
+        ends = np.cumsum(sizes)[np.append(first, len(pieces)) - np.arange(len(texts) + 1)].tolist()
+        data = memoryview(found.buffers()[2] or b"")
+        for head, start, end in zip(heads, ends, ends[1:]):
+            yield self._ids(head) + data[start:end]
+        if len(self._known) + len(self._begin) > REMEMBERED:
+            # Words that this batch has as well are the common ones.
+            self._known = {word: self._known[word] for word in self._known.keys() & distinct}
+            self._begin.clear()
 
     def _piece_ids(self, piece: str) -> bytes:
         """The ids of a space and the piece."""

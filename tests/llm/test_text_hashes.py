@@ -44,6 +44,35 @@ def test_pieces_give_the_ids_of_whole_texts(tokenizer):
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids
 
 
+def test_batches_of_any_size_give_the_same_ids(tokenizer, monkeypatch):
+    texts = [*ODD_TEXTS, "one two, three.\nFour", "one  two\xa0 three", "", "two"]
+    whole = list(TextEncoder(tokenizer).encode(texts))
+    assert list(TextEncoder(tokenizer).encode([])) == []
+    for size in (1, 10, 30):
+        monkeypatch.setattr(tokens, "BATCH_CHARS", size)
+        assert list(TextEncoder(tokenizer).encode(texts)) == whole
+
+
+def test_words_stay_known_whatever_punctuation_follows(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 50)
+    monkeypatch.setattr(tokens, "BATCH_CHARS", 1)
+    encoder, encoded = TextEncoder(tokenizer), []
+    model = encoder._model
+
+    class CountingModel:
+        def tokenize(self, symbols):
+            encoded.append(symbols)
+            return model.tokenize(symbols)
+
+    encoder._model = CountingModel()
+    known = ["word" + letter for letter in "abcdefghijklmnopqrst"]
+    texts = [" ".join(["-", *[word + end * times for word in known]]) for end in "!?.," for times in (1, 2, 3)]
+    whole = Tokenizer.from_file(tokenizer)
+    for ids, text in zip(encoder.encode(texts), texts):
+        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert len(encoded) == len(known)
+
+
 def test_encoders_are_kept_between_tasks_and_given_back_when_idle(tokenizer, monkeypatch):
     with tokens.text_encoder(tokenizer) as first:
         pass
