@@ -19,7 +19,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -33,12 +32,16 @@ COVERAGE = 0.5
 LONG_TILE = 50  # words copied in one run that count whatever the item's length
 BLOCK_WORDS = 2_000_000
 FILTER_BITS = 24
+SLICE_ROWS = 100
 
 FOUND = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("coverage", pa.float64()), ("tiles", pa.int32())])
 
 
 def text_words(texts: pa.Array) -> Iterator[np.ndarray]:
-    return word_hashes(pc.utf8_lower(texts), byte_values(WHITE_SPACE + PUNCTUATION))
+    """The hashes of each text's words; only a few texts are lower-cased at a time."""
+    values = byte_values(WHITE_SPACE + PUNCTUATION)
+    for first in range(0, len(texts), SLICE_ROWS):
+        yield from word_hashes(pc.utf8_lower(texts.slice(first, SLICE_ROWS)), values)
 
 
 def tile(item: np.ndarray, document: np.ndarray, least: int = SEED_WORDS) -> list[tuple[int, int, int]]:
@@ -95,7 +98,7 @@ class BenchmarkBlock:
             hashes, owner = hashes[order], owner[order]
             known = np.zeros(1 << FILTER_BITS, bool)
             known[hashes >> np.uint64(64 - FILTER_BITS)] = True
-            self._index[size] = hashes, owner, known
+            self._index[size] = hashes, owner, np.packbits(known, bitorder="little")
 
     def candidates(self, document: np.ndarray) -> set[int]:
         """The items that share a seed with the document."""
@@ -103,7 +106,8 @@ class BenchmarkBlock:
         sums = prefix_hashes(document)
         for size, (hashes, owner, known) in self._index.items():
             seeds = run_hashes(sums, size)
-            seeds = np.unique(seeds[known[seeds >> np.uint64(64 - FILTER_BITS)]])
+            bit = seeds >> np.uint64(64 - FILTER_BITS)
+            seeds = np.unique(seeds[(known[bit >> np.uint64(3)] >> (bit & np.uint64(7))) & np.uint64(1) != 0])
             first, last = np.searchsorted(hashes, seeds, "left"), np.searchsorted(hashes, seeds, "right")
             for a, b in zip(first[last > first], last[last > first]):
                 found.update(owner[a:b].tolist())
@@ -154,10 +158,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
 
 
 def has_no_leak(text: Column, block: Broadcast, coverage: float) -> Column:
-    @F.pandas_udf("boolean")
-    def clean(texts: pd.Series) -> pd.Series:
-        words = text_words(pa.array(texts, pa.string(), from_pandas=True))
-        return pd.Series([next(block.value.leaks(w, coverage), None) is None for w in words], dtype=bool)
+    @F.arrow_udf("boolean")
+    def clean(texts: pa.Array) -> pa.Array:
+        return pa.array([next(block.value.leaks(w, coverage), None) is None for w in text_words(texts)], pa.bool_())
 
     return clean(text)
 

@@ -121,7 +121,8 @@ def chosen_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
     """key and sorted tokens of the sets in `chosen`, read from the one document each names.
 
     A bit table keeps most other texts from being hashed again; the join
-    removes those that slip through it, and other texts under the same id.
+    removes those that slip through it.  Equal keys mean equal sets, so it
+    compares nothing else, and the sets move only once.
     """
     table = docs.sparkSession.sparkContext.broadcast(id_filter(chosen))
 
@@ -133,15 +134,11 @@ def chosen_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
             sets = [np.sort(t.view(np.int64)) for t in document_sets(batch, words)]
             keys = [set_key(t.view(np.uint64)) if len(t) else None for t in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(keys, pa.int64()), pa.array(sets, pa.list_(pa.int64()))],
-                ["found_id", "found_key", "tokens"],
+                [pa.array(keys, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["key", "tokens"]
             )
 
-    found = docs.withColumn("bit", _bit(F.col("doc_id"))).mapInArrow(
-        read, "found_id long, found_key long, tokens array<long>"
-    )
-    same = (F.col("key") == F.col("found_key")) & F.col("doc_id").eqNullSafe(F.col("found_id"))
-    return chosen.join(found, same).drop("doc_id", "found_id", "found_key").dropDuplicates(["key"])
+    found = docs.withColumn("bit", _bit(F.col("doc_id"))).mapInArrow(read, "key long, tokens array<long>")
+    return chosen.drop("doc_id").join(found, "key").dropDuplicates(["key"])
 
 
 def similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
@@ -275,7 +272,8 @@ def jaccard_components(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     likely = stored(possible(sizes, unlike_others(shingle_rows(docs, words, FIRST_SHARE)), percent), "likely-sets")
     sets = stored(chosen_sets(docs, likely, words), "likely-set-tokens")
     own = unlike_others(sets.select(F.explode("tokens").alias("token"), "key"))
-    sets = stored(with_rare_tokens(possible(sets, own, percent), percent), "near-sets")
+    sets = stored(possible(sets, own, percent), "possible-sets")
+    sets = stored(with_rare_tokens(sets, percent), "near-sets")
 
     near = connected_components(typical_links(sets, percent)).withColumnRenamed("node", "key")
     near = stored(sets.select("key").join(near, "key", "left").withColumn("component", F.coalesce("component", "key")), "near")

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from loanscope.llm.storage import stored
 from loanscope.llm.tokens import text_encoder
+from loanscope.llm.words import in_slices
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
@@ -122,7 +123,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = E
         task = TaskContext.get().partitionId()
         end, seen = end_id.to_bytes(4, "little"), [0] * (capacity + 1)
         with text_encoder(tokenizer) as encoder:
-            for batch in batches:
+            for batch in in_slices(batches):
                 rows = []
                 for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
                     ids = memoryview(ids + end)

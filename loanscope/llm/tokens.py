@@ -26,7 +26,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-REMEMBERED = 600_000  # words
+REMEMBERED = 300_000  # words
 LONGEST_REMEMBERED = 60  # characters
 BATCH_CHARS = 4_000_000
 IDLE_SECONDS = 2.0  # after so long without a task, a worker gives back what its encoders remember
@@ -65,6 +65,7 @@ class TextEncoder:
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text in order; null counts as empty."""
+        pa.default_memory_pool().release_unused()  # Arrow keeps what cutting earlier texts took
         waiting, chars = [], 0
         for text in texts:
             waiting.append(text or "")
@@ -83,16 +84,17 @@ class TextEncoder:
         coded = pieces.filter(pa.array(others)).dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids = pa.array([self._known.get(piece) or self._piece_ids(piece) for piece in distinct], pa.large_binary())
+        if len(self._known) + len(self._begin) > REMEMBERED:
+            # Words that this batch has as well are the common ones.  This comes before the first
+            # text is given out, as a caller may not come back after the last one.
+            self._known = {word: self._known[word] for word in self._known.keys() & distinct}
+            self._begin.clear()
         found = ids.take(coded.indices)
         sizes = np.append(0, pc.binary_length(found).to_numpy())
         ends = np.cumsum(sizes)[np.append(first, len(pieces)) - np.arange(len(texts) + 1)].tolist()
         data = memoryview(found.buffers()[2] or b"")
         for head, start, end in zip(heads, ends, ends[1:]):
             yield self._ids(head) + data[start:end]
-        if len(self._known) + len(self._begin) > REMEMBERED:
-            # Words that this batch has as well are the common ones.
-            self._known = {word: self._known[word] for word in self._known.keys() & distinct}
-            self._begin.clear()
 
     def _piece_ids(self, piece: str) -> bytes:
         """The ids of a space and the piece."""

@@ -1,8 +1,10 @@
+import pickle
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from loanscope.llm.decontamination import clean_documents, find_leaks, tile
+from loanscope.llm.decontamination import BenchmarkBlock, clean_documents, find_leaks, text_words, tile
 
 
 def tiles_by_definition(item, document, least):
@@ -50,3 +52,13 @@ def test_a_long_copied_run_is_a_leak_whatever_the_items_length(spark, make_docs)
     docs = make_docs([" ".join(item[100:150]), " ".join(item[100:149])])
     benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
     assert [r.doc_id for r in find_leaks(docs, benchmark).collect()] == [0]
+
+
+def test_workers_hold_few_texts_and_a_small_index():
+    texts = pa.array(["Some Words " * 1000] * 2000)
+    before = pa.total_allocated_bytes()
+    words = text_words(texts)
+    first = next(words)
+    assert pa.total_allocated_bytes() - before < texts.nbytes / 10
+    assert len(first) == 2000 and sum(1 for _ in words) == 1999
+    assert len(pickle.dumps(BenchmarkBlock([1], [first]))) < 4_000_000

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from loanscope.llm import jaccard_join
 from loanscope.llm.components import connected_components
 from loanscope.llm.jaccard_join import jaccard_components
 
@@ -65,3 +66,16 @@ def test_long_chains_are_one_component(spark):
         100: 100,
         101: 100,
     }
+
+
+def test_chosen_sets_are_shuffled_once(spark, make_docs):
+    docs = make_docs(["one two three", "one two three", "four five six", None]).select("doc_id", "text")
+    chosen = jaccard_join.shingle_counts(docs, 2).where("key is not null and doc_id != 1")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sets = jaccard_join.chosen_sets(docs, chosen, 2)
+        assert sets._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+        assert sorted(len(r.tokens) for r in sets.collect()) == [2, 2]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
